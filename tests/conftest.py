@@ -35,3 +35,10 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
+        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
