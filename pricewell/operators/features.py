@@ -235,7 +235,9 @@ def temporal_split(training: DataFrame, frac: float = 0.8) -> DataFrame:
     w = Window.orderBy("order_date")
     ranked = dates.withColumn("_i", F.row_number().over(w) - 1)
     n = dates.select(F.count(F.lit(1))).scalar()
-    split = ranked.filter(F.col("_i") == F.floor(n * F.lit(frac))).select(
+    # Exact decimal product, so 0.8 * n never lands just below an integer.
+    cut = F.floor(n.cast("decimal(20,0)") * F.lit(frac).cast("decimal(10,6)"))
+    split = ranked.filter(F.col("_i") == cut).select(
         F.max("order_date")).scalar()
     return training.select(
         "order_date", "product_id", "sales_region",
@@ -258,9 +260,11 @@ def cross_price_features(panel: DataFrame) -> DataFrame:
     """Every family's price and log price on each panel row of the same date and region."""
     keys = ["order_date", "sales_region"]
     wide = _wide(panel, keys, {"price": "avg_price", "ln_price": "ln_price"})
+    # Date and region are never null on panel rows, so a plain equi-join on
+    # the names keeps one copy of each key.
     return (panel.select(*keys, "product_family", "quantity")
-            .join(wide, [panel[k].eqNullSafe(wide[k]) for k in keys], "left")
-            .select(*[panel[k] for k in keys], "product_family", "quantity",
+            .join(wide, keys, "left")
+            .select(*keys, "product_family", "quantity",
                     *[c for c in wide.columns if c not in keys]))
 
 

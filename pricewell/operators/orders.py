@@ -18,12 +18,13 @@ SALES_ORDER_COLUMNS = [
 def current_lines(raw: DataFrame) -> DataFrame:
     """One raw row per (order_id, order_line_id): the latest load wins.
 
-    Exact repeated rows collapse into one. A row hash breaks ties between
-    different rows loaded at the same time, so reruns pick the same row.
+    Exact repeated rows collapse into one. Different rows loaded at the same
+    time are ordered by their remaining columns, so reruns pick the same row.
     """
-    tiebreak = F.xxhash64(*[F.col(c) for c in raw.columns])
-    return latest_per_key(raw, ["order_id", "order_line_id"],
-                          [F.col("load_timestamp").desc_nulls_last(), tiebreak.desc()])
+    keys = ["order_id", "order_line_id"]
+    rest = [F.col(c).desc_nulls_last() for c in raw.columns
+            if c not in keys and c != "load_timestamp"]
+    return latest_per_key(raw, keys, [F.col("load_timestamp").desc_nulls_last(), *rest])
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:

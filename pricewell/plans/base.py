@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewell.operators.margins import margin_lines
 from pricewell.operators.orders import clean_order_lines
+from pricewell.sources.schemas import column_names
 from pricewell.sources.tables import Tables
 
 
@@ -44,7 +45,11 @@ def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
 
-CLEAN_SQL = """
+# Rows of one line loaded at the same time are ordered by their other columns.
+_TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in column_names("erp_order_line")
+                      if c not in ("order_id", "order_line_id", "load_timestamp"))
+
+CLEAN_SQL = f"""
 clean AS (
   SELECT order_id, order_line_id, order_date, ship_date, customer_id, product_id,
          ship_from_site AS site_id, quantity_mt, unit_price, total_amount AS total_revenue,
@@ -54,7 +59,7 @@ clean AS (
          'COMPLETED' AS order_status, customer_segment AS line_customer_segment
   FROM erp_order_line
   QUALIFY row_number() OVER (PARTITION BY order_id, order_line_id
-                             ORDER BY load_timestamp DESC NULLS LAST) = 1)
+                             ORDER BY load_timestamp DESC NULLS LAST, {_TIEBREAK}) = 1)
 """
 
 RUN_RATES_SQL = """

@@ -89,6 +89,11 @@ def schema(name: str) -> StructType:
     return StructType.fromDDL(DDL[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a table, read from its DDL text (no session needed)."""
+    return [part.strip().split(" ", 1)[0] for part in DDL[name].split(", ")]
+
+
 def key_column(name: str) -> str:
     """First column of a table, its primary key where it has one."""
     return schema(name).fieldNames()[0]
