@@ -8,6 +8,7 @@ skew-join rule, and small shuffle partitions are coalesced.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -74,3 +75,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Grouped Python stages (``mapInPandas``, Pandas UDFs) call into this
+    package on the executors. Once per application the package is zipped on
+    the driver and handed to ``addPyFile``, which copies it to every
+    executor, whatever the workers' working directory or path.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="pricewell-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "pricewell"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir),
+                                  base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
