@@ -41,6 +41,19 @@ def latest_order_date(t: Tables):
     return clean_lines(t).select(F.max("order_date")).scalar()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate result and cut its lineage.
+
+    Used for the calendar- and catalog-bounded tables (training rows,
+    baselines, elasticity matrices) that a job reads several times. The
+    reliable checkpoint goes to the shared folder, so a lost executor does
+    not force the whole upstream plan to run again.
+    """
+    from pricewell.session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 
