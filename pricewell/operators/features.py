@@ -155,13 +155,19 @@ def group_distribution(margins: DataFrame, accuracy: int = 10000) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     bounds = quart.select(*keys, (F.col("q1") - 1.5 * iqr).alias("_lo"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    whisk = (long.join(F.broadcast(bounds), [long[k].eqNullSafe(bounds[k]) for k in keys])
-             .select(*[long[k] for k in keys], "v", "_lo", "_hi")
-             .groupBy(*keys)
+
+    def same_keys(a: str, b: str) -> Column:
+        return (F.col(f"{a}.product_family").eqNullSafe(F.col(f"{b}.product_family"))
+                & (F.col(f"{a}.measure") == F.col(f"{b}.measure")))
+
+    # One row of bounds per family and measure: a catalog-bounded side, broadcast.
+    whisk = (long.alias("l").join(F.broadcast(bounds.alias("b")), same_keys("l", "b"))
+             .groupBy(F.col("l.product_family").alias("product_family"),
+                      F.col("l.measure").alias("measure"))
              .agg(F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
                   F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker")))
-    return quart.join(whisk, [quart[k].eqNullSafe(whisk[k]) for k in keys]).select(
-        *[quart[k] for k in keys], "count", "min", "q1", "median", "q3", "max",
+    return quart.alias("q").join(whisk.alias("w"), same_keys("q", "w")).select(
+        *[F.col(f"q.{k}").alias(k) for k in keys], "count", "min", "q1", "median", "q3", "max",
         "lower_whisker", "upper_whisker")
 
 

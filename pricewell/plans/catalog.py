@@ -6,7 +6,8 @@ command line (``python -m pricewell``) runs a job by name and writes it out.
 
 from __future__ import annotations
 
-from pricewell.plans import cost_jobs, margin_jobs, market_jobs
+from pricewell.plans import (cost_jobs, elasticity_jobs, margin_jobs, market_jobs, model_jobs,
+                             ops_jobs, pricing_jobs, report_jobs, stream_jobs)
 
 JOBS = {
     "load_order_lines": margin_jobs.load_order_lines_result,
@@ -50,4 +51,52 @@ JOBS = {
     "run_costs": cost_jobs.run_costs,
     "carbon_intensity": cost_jobs.carbon_intensity,
     "plant_cost_rollup": cost_jobs.plant_cost_rollup,
+    "market_index": market_jobs.market_index_result,
+    "ingest_market_feed": stream_jobs.ingest_market_feed,
+    "refresh_search_index": stream_jobs.refresh_search_index,
+    "load_reference_tables": ops_jobs.load_reference_tables,
+    "row_count_audit": ops_jobs.row_count_audit,
+    "metric_query": ops_jobs.metric_query,
+    "build_training_data": model_jobs.build_training_data,
+    "family_panel": model_jobs.family_panel,
+    "portfolio_baseline": model_jobs.portfolio_baseline,
+    "dataset_overview": model_jobs.dataset_overview,
+    "missing_profile": model_jobs.missing_profile,
+    "describe_numeric": model_jobs.describe_numeric,
+    "group_distribution": model_jobs.group_distribution,
+    "family_price_trend": model_jobs.family_price_trend,
+    "correlation_matrix": model_jobs.correlation_matrix,
+    "pearson_test": model_jobs.pearson_test,
+    "sample_rows": model_jobs.sample_rows,
+    "temporal_split": model_jobs.temporal_split,
+    "cross_price_features": model_jobs.cross_price_features,
+    "family_price_pivot": model_jobs.family_price_pivot,
+    "demand_trendline": model_jobs.demand_trendline,
+    "estimate_own_elasticity": elasticity_jobs.estimate_own_elasticity,
+    "estimate_cross_elasticity": elasticity_jobs.estimate_cross_elasticity,
+    "breusch_pagan": elasticity_jobs.breusch_pagan,
+    "model_diagnostics": elasticity_jobs.model_diagnostics,
+    "classify_elasticity": elasticity_jobs.classify_elasticity,
+    "regional_elasticity": elasticity_jobs.regional_elasticity,
+    "model_metadata": elasticity_jobs.model_metadata,
+    "top_substitutes": elasticity_jobs.top_substitutes,
+    "evaluate_price_scenarios": pricing_jobs.evaluate_price_scenarios,
+    "optimize_portfolio_prices": pricing_jobs.optimize_portfolio_prices,
+    "constraint_sensitivity": pricing_jobs.constraint_sensitivity,
+    "scenario_summary": pricing_jobs.scenario_summary,
+    "response_curves": pricing_jobs.response_curves,
+    "profit_surface": pricing_jobs.profit_surface,
+    "pareto_frontier": pricing_jobs.pareto_frontier,
+    "pass_through": pricing_jobs.pass_through,
+    "margin_at_risk": pricing_jobs.margin_at_risk,
+    "price_recommendations": pricing_jobs.price_recommendations,
+    "lagged_correlation": ops_jobs.lagged_correlation,
+    "forecast_demand": ops_jobs.forecast_demand,
+    "forecast_accuracy": ops_jobs.forecast_accuracy,
+    "demand_drivers": ops_jobs.demand_drivers,
+    "recent_reports": report_jobs.recent_reports,
+    "report_coverage": report_jobs.report_coverage,
+    "pick_lists": report_jobs.pick_lists,
+    "search_reports": report_jobs.search_reports,
+    "vector_search": report_jobs.vector_search,
 }

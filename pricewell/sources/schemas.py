@@ -96,4 +96,4 @@ def column_names(name: str) -> list[str]:
 
 def key_column(name: str) -> str:
     """First column of a table, its primary key where it has one."""
-    return schema(name).fieldNames()[0]
+    return column_names(name)[0]
