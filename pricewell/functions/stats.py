@@ -151,12 +151,15 @@ def chi2_sf(x, k) -> np.ndarray:
 
 
 def t_quantile(q: float, df) -> np.ndarray:
-    """Quantile of Student's t (q > 0.5) by bisection on the two-sided tail."""
+    """Quantile of Student's t (q > 0.5) by bisection on the two-sided tail, elementwise.
+
+    Sixty halvings of [0, 1e4] reach below 1e-14 in absolute terms.
+    """
     df = np.asarray(df, float)
     target = 2.0 * (1.0 - q)
     lo = np.zeros_like(df)
     hi = np.full_like(df, 1e4)
-    for _ in range(200):
+    for _ in range(60):
         mid = (lo + hi) / 2.0
         p = t_two_sided_p(mid, df)
         lo = np.where(p > target, mid, lo)

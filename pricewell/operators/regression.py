@@ -97,10 +97,23 @@ def solve_moments(n: int, sx: np.ndarray, sy: float, sxx: np.ndarray, sxy: np.nd
     se = np.sqrt(sigma2 * var_diag)
     with np.errstate(divide="ignore", invalid="ignore"):
         t = coef / se
-    pval = t_two_sided_p(t, np.full(p, float(dof))) if dof > 0 else np.full(p, np.nan)
-    t_crit = float(t_quantile(0.975, np.array([float(dof)]))[0]) if dof > 0 else np.nan
     return {"n": int(n), "rank": rank, "intercept": intercept, "coef": coef, "se": se,
-            "tstat": t, "pvalue": pval, "t_crit": t_crit, "ssr": ssr, "sst": s_yy}
+            "tstat": t, "dof": dof, "ssr": ssr, "sst": s_yy}
+
+
+def add_inference(fits: list[dict]) -> None:
+    """Two-sided p-values and the 97.5 % t quantile of many fits in one vectorized pass."""
+    if not fits:
+        return
+    dof = np.array([float(f["dof"]) for f in fits])
+    ok = dof > 0
+    crit = np.full(len(fits), np.nan)
+    if ok.any():
+        crit[ok] = t_quantile(0.975, dof[ok])
+    for f, c in zip(fits, crit):
+        f["t_crit"] = c
+        f["pvalue"] = (t_two_sided_p(f["tstat"], np.full(len(f["tstat"]), float(f["dof"])))
+                       if f["dof"] > 0 else np.full(len(f["tstat"]), np.nan))
 
 
 def _nullable(a: np.ndarray) -> list:
@@ -113,12 +126,17 @@ def _solver(keys: list[str], p: int):
     def solve(batches):
         for pdf in batches:
             out = []
-            for r in pdf.to_dict("records"):
+            records = pdf.to_dict("records")
+            fits = []
+            for r in records:
                 sxx = np.zeros((p, p))
                 for (i, j), v in zip(pairs, r["_sxx"]):
                     sxx[i, j] = sxx[j, i] = 0.0 if v is None else v
-                fit = solve_moments(int(r["_n"]), np.asarray(r["_sx"], float), float(r["_sy"]),
-                                    sxx, np.asarray(r["_sxy"], float), float(r["_syy"]))
+                fits.append(solve_moments(int(r["_n"]), np.asarray(r["_sx"], float),
+                                          float(r["_sy"]), sxx, np.asarray(r["_sxy"], float),
+                                          float(r["_syy"])))
+            add_inference(fits)
+            for r, fit in zip(records, fits):
                 rec = {k: r[k] for k in keys}
                 rec.update({
                     "n": fit["n"], "rank": fit["rank"],

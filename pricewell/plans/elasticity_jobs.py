@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators import elasticity as el
-from pricewell.plans.base import tables
+from pricewell.plans.base import stage, tables
 from pricewell.plans.model_jobs import training
 from pricewell.session import shared_dir
 from pricewell.sources.tables import Tables
@@ -33,7 +33,9 @@ def cross_store(spark: SparkSession) -> str:
 
 
 def own_parts(t: Tables) -> tuple[DataFrame, DataFrame]:
-    design = el.own_design(training(t))
+    """Regressor rows and fits. The training rows (one per date, product and
+    region) are staged once, since the design reads them three times."""
+    design = el.own_design(stage(training(t)))
     return design, el.own_fits(design)
 
 
