@@ -257,3 +257,12 @@ def merge_price_sources(prices: DataFrame, primary: str = "Feed A") -> DataFrame
                              F.col("record_id").desc()])
     return chosen.select("index_code", "price_date", "price_value", "price_unit", "region",
                          F.col("source").alias("chosen_source"))
+
+
+def recent_index_prices(index: DataFrame, pattern: str = "%crude%", k: int = 7) -> DataFrame:
+    """Newest ``k`` rows across the series whose name matches ``pattern`` (case-insensitive)."""
+    return (index.filter(F.lower(F.col("index_name")).like(pattern.lower()))
+            .orderBy(F.col("price_date").desc(), F.col("index_code"))
+            .limit(k)
+            .select("index_code", "index_name", "price_date", "price_value",
+                    "price_change_pct_1d", "price_change_pct_7d", "price_avg_30d"))

@@ -397,3 +397,31 @@ def scenario_summary(sensitivity: DataFrame) -> DataFrame:
                       "regions_total", "regions_infeasible", "total_optimal_profit",
                       "total_baseline_profit",
                       F.try_divide(100 * (opt - basep), F.abs(basep)).alias("uplift_pct"))
+
+
+def optimization_impact(optimal: DataFrame) -> DataFrame:
+    """Change of price, volume and margin per family at the optimum, and the market's uplift.
+
+    ``optimal`` is the result of :func:`optimize_portfolio_prices`. The
+    per-market totals come from a window over the market's few families.
+    """
+    base_margin = (F.col("current_price") - F.col("_cost")) * F.col("current_volume")
+    w = Window.partitionBy("sales_region")
+    feasible = optimal.filter(F.col("status") == "OPTIMAL")
+    # Cost per tonne is recovered from the predicted margin at the optimum.
+    j = feasible.withColumn("_cost", F.col("optimal_price")
+                            - F.col("predicted_margin") / F.col("predicted_volume"))
+    out = (j.withColumn("_base_margin", base_margin)
+           .withColumn("_base_rev", F.col("current_price") * F.col("current_volume"))
+           .withColumn("_opt_rev", F.col("optimal_price") * F.col("predicted_volume")))
+    bp, op = F.sum("_base_margin").over(w), F.sum("predicted_margin").over(w)
+    br, orv = F.sum("_base_rev").over(w), F.sum("_opt_rev").over(w)
+    return out.select(
+        "sales_region", "product_family", "current_price", "optimal_price", "price_change_pct",
+        F.try_divide(100 * (F.col("predicted_volume") - F.col("current_volume")),
+                     F.col("current_volume")).alias("volume_change_pct"),
+        F.col("_base_margin").alias("baseline_margin"), "predicted_margin",
+        (F.col("predicted_margin") - F.col("_base_margin")).alias("margin_change"),
+        F.try_divide(100 * (op - bp), F.abs(bp)).alias("portfolio_profit_uplift_pct"),
+        F.try_divide(100 * (orv - br), F.abs(br)).alias("portfolio_revenue_uplift_pct"),
+        "price_action")

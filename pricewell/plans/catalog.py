@@ -99,4 +99,6 @@ JOBS = {
     "pick_lists": report_jobs.pick_lists,
     "search_reports": report_jobs.search_reports,
     "vector_search": report_jobs.vector_search,
+    "recent_index_prices": market_jobs.recent_index_prices,
+    "optimization_impact": pricing_jobs.optimization_impact,
 }

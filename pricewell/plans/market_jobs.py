@@ -215,3 +215,16 @@ QUALIFY row_number() OVER (PARTITION BY index_code, price_date
                            ORDER BY coalesce(source = 'Feed A', false) DESC,
                                     load_timestamp DESC NULLS LAST, record_id DESC) = 1
 """
+
+
+def recent_index_prices(spark: SparkSession, base_dir: str, pattern: str = "%crude%",
+                        k: int = 7) -> DataFrame:
+    return mk.recent_index_prices(mk.market_index(tables(spark, base_dir).market_price), pattern, k)
+
+
+RECENT_INDEX_PRICES_SQL = with_ctes(MARKET_INDEX_SQL) + """
+SELECT index_code, index_name, price_date, price_value, price_change_pct_1d, price_change_pct_7d,
+       price_avg_30d
+FROM market_index WHERE lower(index_name) LIKE '%crude%'
+ORDER BY price_date DESC, index_code LIMIT 7
+"""

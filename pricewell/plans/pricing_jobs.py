@@ -85,3 +85,8 @@ def margin_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
     return rk.price_recommendations(_guidance(t), _own_e(t))
+
+
+def optimization_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    base, matrix = inputs(tables(spark, base_dir))
+    return pr.optimization_impact(pr.optimize_portfolio_prices(base, matrix))

@@ -24,3 +24,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_mid, job, sql, keys, ordered):
     check(job(spark, sf_mid), sql, sf_mid, keys=keys, ordered=ordered)
+
+
+def test_recent_index_prices(spark, sf_mid):
+    check(mj.recent_index_prices(spark, sf_mid), mj.RECENT_INDEX_PRICES_SQL, sf_mid, ordered=True)

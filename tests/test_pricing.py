@@ -154,3 +154,19 @@ def test_real_portfolio_is_optimal_within_bounds(spark, sf_mid):
     lo = np.maximum(0.9 * ok.current_price, 0)
     assert (ok.optimal_price >= lo - 1e-6).all()
     assert (ok.optimal_price <= 1.1 * ok.current_price + 1e-6).all()
+
+
+def test_optimization_impact_adds_up(spark):
+    base, matrix = _frames(spark)
+    opt = pr.optimize_portfolio_prices(base, matrix)
+    out = pr.optimization_impact(opt).toPandas()
+    for region, g in out.groupby("sales_region"):
+        fams = list(BASE[region])
+        rows = g.set_index("product_family").loc[fams]
+        p = rows.optimal_price.to_numpy(float)
+        p0 = np.array([BASE[region][f][0] for f in fams])
+        profit = _profit(p, region)[0]
+        base_profit = _profit(p0, region)[0]
+        assert rows.portfolio_profit_uplift_pct.iloc[0] == pytest.approx(
+            100 * (profit - base_profit) / abs(base_profit), rel=1e-6)
+        assert np.allclose(rows.margin_change, rows.predicted_margin - rows.baseline_margin)
