@@ -36,7 +36,9 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sort(df: pd.DataFrame, keys) -> pd.DataFrame:
-    cols = list(keys) if keys else list(df.columns)
+    # Keys first, then every other column, so rows that share the keys still
+    # line up the same way on both sides.
+    cols = list(keys or []) + [c for c in df.columns if c not in (keys or [])]
     tmp = df.copy()
     sort_cols = []
     for c in cols:
