@@ -14,16 +14,24 @@ SALES_ORDER_COLUMNS = [
     "contract_id", "order_status",
 ]
 
+# Columns that order different rows of one line loaded at the same time.
+TIEBREAK_COLUMNS = [
+    "order_date", "ship_date", "customer_id", "product_id", "quantity_mt", "unit_price",
+    "total_amount", "discount_pct", "rebate_amount", "freight_cost", "sales_region",
+    "sales_channel", "customer_segment", "contract_id", "ship_from_site", "currency",
+]
+
 
 def current_lines(raw: DataFrame) -> DataFrame:
     """One raw row per (order_id, order_line_id): the latest load wins.
 
     Exact repeated rows collapse into one. Different rows loaded at the same
-    time are ordered by their remaining columns, so reruns pick the same row.
+    time are ordered by their business columns, so reruns pick the same row.
+    The free-text columns (names, ship-to text, incoterms) take no part in
+    the order, so a job that does not need them never reads them.
     """
     keys = ["order_id", "order_line_id"]
-    rest = [F.col(c).desc_nulls_last() for c in raw.columns
-            if c not in keys and c != "load_timestamp"]
+    rest = [F.col(c).desc_nulls_last() for c in TIEBREAK_COLUMNS]
     return latest_per_key(raw, keys, [F.col("load_timestamp").desc_nulls_last(), *rest])
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators.margins import margin_lines
-from pricewell.operators.orders import clean_order_lines
-from pricewell.sources.schemas import column_names
+from pricewell.operators.orders import TIEBREAK_COLUMNS, clean_order_lines
 from pricewell.sources.tables import Tables
 
 
@@ -59,8 +58,7 @@ def with_ctes(*ctes: str) -> str:
 
 
 # Rows of one line loaded at the same time are ordered by their other columns.
-_TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in column_names("erp_order_line")
-                      if c not in ("order_id", "order_line_id", "load_timestamp"))
+_TIEBREAK = ", ".join(f"{c} DESC NULLS LAST" for c in TIEBREAK_COLUMNS)
 
 CLEAN_SQL = f"""
 clean AS (
