@@ -102,3 +102,12 @@ def normalize_key(name: Column | str) -> Column:
 def display_name(key: Column | str) -> Column:
     """'POLY_OLEFINS' -> 'Poly Olefins'."""
     return F.initcap(F.regexp_replace(col(key), "_", " "))
+
+
+def json_results(text: Column | str, item_schema: str) -> Column:
+    """The ``results`` array of a JSON response as an array of structs.
+
+    Use with ``inline`` to turn the hits into rows:
+    ``df.select(F.inline(json_results("response", "report_id bigint, score double")))``.
+    """
+    return F.from_json(col(text), f"results array<struct<{item_schema}>>").getField("results")

@@ -73,7 +73,10 @@ def cost_to_serve(products: DataFrame, sites: DataFrame, mapping: DataFrame,
                         "destination_region", "transport_mode",
                         F.col("cost_per_mt").alias("freight_per_mt"))
     run = latest_site_runs(runs)
-    grid = (checked_broadcast(prod).crossJoin(F.broadcast(site))
+    # Manufacturing sites are a handful of reference rows: they travel as one
+    # packed scalar value and are unpacked on every product row.
+    site_list = site.agg(F.collect_list("site_id")).scalar()
+    grid = (prod.select("product_id", "target_margin_pct", F.explode(site_list).alias("site_id"))
             .join(checked_broadcast(fm), "product_id", "left")
             .join(checked_broadcast(px), "feedstock_index_code", "left")
             .join(checked_broadcast(run), ["product_id", "site_id"], "left")

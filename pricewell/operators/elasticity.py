@@ -101,6 +101,20 @@ def own_elasticity(fits: DataFrame) -> DataFrame:
         s["aic"].alias("aic"), "training_start_date", "training_end_date")
 
 
+def own_inference(fits: DataFrame) -> DataFrame:
+    """Overall F test and information criteria of each own-price fit."""
+    from pricewell.functions.stats import f_p_value
+    s = fit_summary(F.col("n"), F.col("rank"), F.col("ssr"), F.col("sst"))
+    d1 = (F.col("rank") - 1).cast("double")
+    d2 = (F.col("n") - F.col("rank")).cast("double")
+    f_stat = F.when((d1 > 0) & (d2 > 0) & (F.col("ssr") > 0),
+                    ((F.col("sst") - F.col("ssr")) / d1) / (F.col("ssr") / d2))
+    return fits.select("product_id", f_stat.alias("f_stat"),
+                       F.when(f_stat.isNotNull(), f_p_value(f_stat, d1, d2)).alias("f_pvalue"),
+                       s["loglik"].alias("log_likelihood"), s["aic"].alias("aic"),
+                       s["bic"].alias("bic"))
+
+
 def breusch_pagan(design: DataFrame, fits: DataFrame) -> DataFrame:
     """Regress each product's squared residuals on its regressors: LM = n R^2.
 

@@ -266,3 +266,32 @@ def recent_index_prices(index: DataFrame, pattern: str = "%crude%", k: int = 7)
             .limit(k)
             .select("index_code", "index_name", "price_date", "price_value",
                     "price_change_pct_1d", "price_change_pct_7d", "price_avg_30d"))
+
+
+def attach_indicators(df: DataFrame, corrected: DataFrame, codes: dict[str, str],
+                      date_col: str = "order_date", mode: str = "month") -> DataFrame:
+    """Attach monthly indicator values to rows by calendar month.
+
+    ``mode="month"`` takes the value of the row's own month (null when that
+    month has none). ``mode="asof"`` carries the latest earlier month
+    forward: the months are few (one row per month), so a month spine is
+    filled with ``last(..., ignorenulls=True)`` over an ordered window and
+    broadcast.
+    """
+    per_month = (corrected.filter(F.col("index_code").isin(*codes))
+                 .groupBy(F.trunc("price_date", "month").alias("_month"))
+                 .pivot("index_code", list(codes))
+                 .agg(F.max_by("price_value", "price_date")))
+    per_month = per_month.select("_month", *[F.col(c).alias(name) for c, name in codes.items()])
+    if mode == "asof":
+        months = df.select(F.trunc(date_col, "month").alias("_month")).distinct()
+        spine = months.unionByName(per_month.select("_month")).distinct()
+        # One row per calendar month: a calendar-bounded window.
+        w = Window.orderBy("_month").rowsBetween(Window.unboundedPreceding, 0)
+        filled = spine.join(per_month, "_month", "left").select(
+            "_month", *[F.last(name, ignorenulls=True).over(w).alias(name) for name in codes.values()])
+        per_month = filled
+    elif mode != "month":
+        raise ValueError("mode must be 'month' or 'asof'")
+    return (df.withColumn("_month", F.trunc(date_col, "month"))
+            .join(F.broadcast(per_month), "_month", "left").drop("_month"))

@@ -135,10 +135,15 @@ def response_curves(base: DataFrame, matrix: DataFrame, lo: float = 0.7, hi: flo
 def profit_surface(base: DataFrame, matrix: DataFrame, lo: float = 0.85, hi: float = 1.15,
                    n: int = SURFACE_POINTS) -> DataFrame:
     """Two families' prices on an n x n grid for every ordered pair a < b of a market."""
-    fams = base.select("sales_region", "product_family")
-    pairs = (fams.withColumnRenamed("product_family", "family_a")
-             .join(fams.withColumnRenamed("product_family", "family_b"), "sales_region")
-             .filter(F.col("family_a") < F.col("family_b")))
+    # A market holds at most the family catalog, so its ordered family pairs
+    # are built from the packed family list of the market, not by a join.
+    fams = base.groupBy("sales_region").agg(F.array_sort(F.collect_list("product_family"))
+                                            .alias("_f"))
+    pair_list = F.filter(
+        F.flatten(F.transform("_f", lambda a: F.transform(
+            "_f", lambda b: F.struct(a.alias("family_a"), b.alias("family_b"))))),
+        lambda p: p.getField("family_a") < p.getField("family_b"))
+    pairs = fams.select("sales_region", F.inline(pair_list))
     f = _factors(lo, hi, n)
     grid = (pairs.select("sales_region", "family_a", "family_b",
                          F.inline(f).alias("i", "factor_a"))
@@ -424,4 +429,12 @@ def optimization_impact(optimal: DataFrame) -> DataFrame:
         (F.col("predicted_margin") - F.col("_base_margin")).alias("margin_change"),
         F.try_divide(100 * (op - bp), F.abs(bp)).alias("portfolio_profit_uplift_pct"),
         F.try_divide(100 * (orv - br), F.abs(br)).alias("portfolio_revenue_uplift_pct"),
-        "price_action")
+        binding_constraints().alias("binding_constraints"), "price_action")
+
+
+def binding_constraints() -> Column:
+    """Names of the bounds an optimal price sits on (within the binding tolerance)."""
+    return F.array_compact(F.array(
+        F.when(F.col("is_margin_binding"), F.lit("MIN_MARGIN")),
+        F.when(F.col("is_at_floor") & ~F.col("is_margin_binding"), F.lit("PRICE_FLOOR")),
+        F.when(F.col("is_at_ceiling"), F.lit("PRICE_CEILING"))))

@@ -47,3 +47,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def slice_rows(df: DataFrame, where: dict | None = None, not_null: Sequence[str] = (),
+               positive: Sequence[str] = ()) -> DataFrame:
+    """Optional filters: equality, ``IN`` for lists, case-sensitive ``LIKE`` for
+    strings holding ``%`` or ``_``, ``IS NULL`` for None; then not-null and
+    positivity checks. Every condition is a native predicate, so it reaches
+    the Parquet scan where the column allows."""
+    out = df
+    for name, value in (where or {}).items():
+        c = F.col(name)
+        if value is None:
+            out = out.filter(c.isNull())
+        elif isinstance(value, (list, tuple, set, frozenset)):
+            out = out.filter(c.isin(*value))
+        elif isinstance(value, str) and ("%" in value or "_" in value):
+            out = out.filter(c.like(value))
+        else:
+            out = out.filter(c == value)
+    for name in not_null:
+        out = out.filter(F.col(name).isNotNull())
+    for name in positive:
+        out = out.filter(F.col(name) > 0)
+    return out

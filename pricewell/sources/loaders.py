@@ -27,6 +27,18 @@ AUDIT_TABLES = ("product_master", "customer_master", "plant_site", "feedstock_ma
 QUARANTINE_SCHEMA = "reject_reason string, row_json string, table_name string"
 
 
+def apply_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Fill columns a load did not supply with their defaults (literals or Columns).
+
+    Columns already present keep their values; ``F.current_date()`` and
+    ``F.localtimestamp()`` serve as created-date and load-time defaults.
+    """
+    from pyspark.sql import Column
+    missing = {k: (v if isinstance(v, Column) else F.lit(v)) for k, v in defaults.items()
+               if k not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 def tag_rejects(df: DataFrame, table: str) -> DataFrame:
     """Adds ``reject_reason`` (null for accepted rows).
 
