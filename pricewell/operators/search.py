@@ -86,7 +86,11 @@ def search(chunks: DataFrame, post: DataFrame, queries: DataFrame, k: int = 10,
     wanted = checked_broadcast(qterms.select("term").distinct())
     hits = post.join(wanted, "term", "left_semi")
     dfreq = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    lengths = doc_lengths(chunks)
+    # Document lengths come from the postings, so the text is tokenized once;
+    # a chunk without terms has length 0.
+    lengths = (chunks.select("report_id")
+               .join(post.groupBy("report_id").agg(F.sum("tf").alias("_dl")), "report_id", "left")
+               .select("report_id", F.coalesce(F.col("_dl"), F.lit(0)).alias("dl")))
     n_docs = lengths.select(F.count(F.lit(1))).scalar()
     avgdl = lengths.select(F.avg("dl")).scalar()
     docs = chunks.select("report_id", F.upper(F.col("chemical_name")).alias("_chem"),
