@@ -92,3 +92,19 @@ def test_own_inference_f_test(spark, sf_mid):
     assert inf.loc[pid, "f_stat"] == pytest.approx(f, rel=1e-9)
     assert inf.loc[pid, "f_pvalue"] == pytest.approx(float(f_sf(f, d1, d2)), rel=1e-9)
     assert inf.loc[pid, "bic"] > inf.loc[pid, "aic"] - 1e-9 or np.isnan(inf.loc[pid, "bic"])
+
+
+def test_versioned_store_replaces_one_version_and_picks_newest_by_time(spark, tmp_path):
+    from pricewell.sources.writers import append_versioned, latest_version, read_version
+    store = str(tmp_path / "store")
+    rows = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "k string, v double")
+    ts = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
+    # "z_old" sorts after "a_new" but was stored earlier.
+    append_versioned(rows, store, "z_old", ts)
+    append_versioned(rows.withColumn("v", F.col("v") * 10), store, "a_new",
+                     ts + F.expr("INTERVAL 1 HOUR"))
+    # Rerunning a version replaces that version only.
+    append_versioned(rows.limit(1), store, "z_old", ts)
+    assert read_version(spark, store, "z_old").count() == 1
+    newest = latest_version(spark.read.parquet(store)).toPandas()
+    assert set(newest.model_version) == {"a_new"} and sorted(newest.v) == [10.0, 20.0]
