@@ -77,10 +77,14 @@ def cost_to_serve(products: DataFrame, sites: DataFrame, mapping: DataFrame,
     # packed scalar value and are unpacked on every product row.
     site_list = site.agg(F.collect_list("site_id")).scalar()
     grid = (prod.select("product_id", "target_margin_pct", F.explode(site_list).alias("site_id"))
-            .join(checked_broadcast(fm), "product_id", "left")
-            .join(checked_broadcast(px), "feedstock_index_code", "left")
-            .join(checked_broadcast(run), ["product_id", "site_id"], "left")
-            .join(checked_broadcast(lane), "site_id", "left"))
+            # Mappings and lanes are fixed reference tables and the latest run
+            # per product and site is bounded by the catalog: all broadcast.
+            # The latest price per series is left to adaptive execution, which
+            # broadcasts it at run time when its measured size is small.
+            .join(F.broadcast(fm), "product_id", "left")
+            .join(px, "feedstock_index_code", "left")
+            .join(F.broadcast(run), ["product_id", "site_id"], "left")
+            .join(F.broadcast(lane), "site_id", "left"))
     feed = F.col("feedstock_price") * F.col("conversion_factor")
     mfg = F.col("feedstock_cost") + F.col("energy_per_mt") + F.col("conversion_per_mt")
     cts = F.col("manufacturing_cost") + F.col("freight_per_mt")
@@ -195,7 +199,8 @@ def price_quotes(requests: DataFrame, customers: DataFrame, guidance: DataFrame,
     chosen = active_terms(requests, terms)
     region = checked_broadcast(customers.select(
         "customer_id", F.col("primary_region").alias("region")))
-    g = checked_broadcast(guidance.select(
+    # Guidance has one row per product and region: catalog-bounded.
+    g = F.broadcast(guidance.select(
         "product_id", F.col("destination_region").alias("region"), "avg_price_30d",
         "target_price"))
     quoted = F.coalesce(F.col("avg_price_30d"), F.col("target_price"))

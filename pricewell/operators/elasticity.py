@@ -19,7 +19,6 @@ from pricewell.functions.columns import significance_stars
 from pricewell.functions.stats import chi2_p_value
 from pricewell.operators.features import FAMILIES
 from pricewell.operators.regression import fit_summary, fitted, grouped_ols
-from pricewell.operators.relational import checked_broadcast
 
 CONTROLS = (("fuel_cpi", "cpi_z"), ("indust_prod", "ip_z"))
 MONTHS = tuple(range(1, 13))
@@ -64,7 +63,8 @@ def own_design(training: DataFrame) -> DataFrame:
         stats = stats.withColumn(f"_sd_{src}", F.when(keep, sd))
     rows = training.select("product_id", "order_date", "month", "ln_price", "ln_quantity",
                            *[src for src, _ in CONTROLS])
-    j = rows.join(checked_broadcast(stats), "product_id")
+    # One row of statistics per product.
+    j = rows.join(F.broadcast(stats), "product_id")
     cols = [F.col("product_id"), F.col("ln_quantity"), F.col("ln_price"),
             F.col("training_start_date"), F.col("training_end_date")]
     for src, z in CONTROLS:
@@ -121,7 +121,7 @@ def breusch_pagan(design: DataFrame, fits: DataFrame) -> DataFrame:
     The coefficients (one row per product) are broadcast back to the rows;
     the auxiliary regression is a second moment aggregation.
     """
-    coefs = checked_broadcast(fits.select("product_id", "intercept", "coef"))
+    coefs = F.broadcast(fits.select("product_id", "intercept", "coef"))
     resid = (design.join(coefs, "product_id")
              .withColumn("_u", F.pow(F.col("ln_quantity")
                                      - fitted(F.col("intercept"), F.col("coef"), OWN_X), 2)))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pricewell.functions.columns import calendar_features, clip_log, safe_ratio
 from pricewell.functions.stats import pearson_p
-from pricewell.operators.relational import checked_broadcast
 
 # Product families, in the order their wide columns appear.
 FAMILIES = ("POLYOLEFINS", "AROMATICS", "GLYCOLS", "SOLVENTS", "INTERMEDIATES", "SPECIALTIES")
@@ -53,7 +52,8 @@ def training_data(clean: DataFrame, products: DataFrame, variable_cost: DataFram
         F.countDistinct("customer_id").alias("customer_count"))
     w = Window.partitionBy("product_id", "sales_region").orderBy("order_date")
     fam = F.broadcast(products.select("product_id", "product_family"))
-    vc = checked_broadcast(variable_cost.select(
+    # One row per product.
+    vc = F.broadcast(variable_cost.select(
         "product_id", F.col("avg_cost_to_serve").alias("variable_cost")))
     fuel = monthly_indicator(corrected, "IND_FUEL_CPI", "fuel_cpi")
     prod = monthly_indicator(corrected, "IND_INDPROD", "indust_prod").withColumnRenamed(

@@ -78,7 +78,7 @@ def margin_lines(clean: DataFrame, customers: DataFrame, products: DataFrame,
     cust = checked_broadcast(customers.select("customer_id", "customer_segment"))
     prod = F.broadcast(products.select("product_id", "product_family",
                                        "standard_cost_per_mt", "target_margin_pct"))
-    costs = checked_broadcast(latest_product_costs(runs))
+    costs = F.broadcast(latest_product_costs(runs))
     j = (clean.join(cust, "customer_id", "left")
          .join(prod, "product_id", "left")
          .join(costs, "product_id", "left"))

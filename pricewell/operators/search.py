@@ -99,7 +99,7 @@ def search(chunks: DataFrame, post: DataFrame, queries: DataFrame, k: int = 10,
     tf = F.col("tf")
     norm = tf + k1 * (1 - b + b * F.col("dl") / avgdl)
     scored = (hits.join(checked_broadcast(qterms), "term")
-              .join(checked_broadcast(dfreq), "term")
+              .join(F.broadcast(dfreq), "term")
               .join(docs.select("report_id", "_chem", "dl"), "report_id")
               .filter(F.col("chemical_filter").isNull() | (F.col("_chem") == F.col("chemical_filter")))
               .groupBy("query", "report_id")

@@ -17,7 +17,7 @@ from pricewell.operators import pricing as pr
 from pricewell.operators import risk as rk
 from pricewell.plans.base import margins, stage, tables
 from pricewell.plans.cost_jobs import _guidance
-from pricewell.plans.elasticity_jobs import cross_matrix, own_result
+from pricewell.plans.elasticity_jobs import own_result
 from pricewell.plans.model_jobs import training
 from pricewell.sources.tables import Tables
 

@@ -10,7 +10,6 @@ import pytest
 
 from pricewell.operators import pricing as pr
 from pricewell.plans import pricing_jobs as pj
-from pricewell.plans.base import tables
 
 FAMS = ["A", "B", "C"]
 BASE = {  # region -> family -> (P0, Q0, C)
