@@ -92,7 +92,8 @@ def cumulative_term_volume(lines: DataFrame) -> DataFrame:
             .drop("_q", "_prior", "_today"))
 
 
-def contract_price_check(lines: DataFrame, terms: DataFrame, corrected: DataFrame) -> DataFrame:
+def priced_contract_lines(lines: DataFrame, terms: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Contracted lines with the contract price they should have carried."""
     chosen = active_terms(lines, terms).filter(F.col("pricing_basis") == "CONTRACT")
     keys = (chosen.filter(F.col("contract_type") == "INDEX_LINKED")
             .select(F.col("base_index_code").alias("index_code"),
@@ -111,9 +112,31 @@ def contract_price_check(lines: DataFrame, terms: DataFrame, corrected: DataFram
     discount = first_match([(cum >= F.col("volume_tier_2_mt"), F.col("volume_tier_2_discount")),
                             (cum >= F.col("volume_tier_1_mt"), F.col("volume_tier_1_discount"))],
                            0.0)
-    out = (cumulative_term_volume(priced.withColumn("_base", base))
-           .withColumn("tier_discount_pct", discount.cast("double"))
-           .withColumn("contract_price", clamped * (1 - F.col("tier_discount_pct") / 100))
-           .withColumn("price_gap", F.col("unit_price") - F.col("contract_price")))
-    return out.select("order_id", "order_line_id", "term_id", "unit_price", "contract_price",
-                      "tier_discount_pct", "price_gap")
+    return (cumulative_term_volume(priced.withColumn("_base", base))
+            .withColumn("tier_discount_pct", discount.cast("double"))
+            .withColumn("contract_price", clamped * (1 - F.col("tier_discount_pct") / 100))
+            .withColumn("price_gap", F.col("unit_price") - F.col("contract_price")))
+
+
+def contract_price_check(lines: DataFrame, terms: DataFrame, corrected: DataFrame) -> DataFrame:
+    return priced_contract_lines(lines, terms, corrected).select(
+        "order_id", "order_line_id", "term_id", "unit_price", "contract_price",
+        "tier_discount_pct", "price_gap")
+
+
+def contract_leakage(priced: DataFrame) -> DataFrame:
+    """Revenue lost per customer and contract where lines were invoiced below contract price.
+
+    One row per customer and contract with contracted lines, ranked by the
+    lost amount (largest first; ties by customer and contract).
+    """
+    below = F.col("unit_price") < F.col("contract_price")
+    lost = (F.col("contract_price") - F.col("unit_price")) * F.col("quantity_mt")
+    agg = priced.groupBy("customer_id", "contract_id").agg(
+        F.count(F.lit(1)).alias("lines_checked"),
+        F.count_if(below).cast("bigint").alias("lines_below_contract"),
+        F.sum("quantity_mt").alias("contracted_volume"),
+        F.coalesce(F.sum(F.when(below, lost)), F.lit(0.0)).alias("leaked_revenue"))
+    # One row per customer and contract; the ranking sort is range-partitioned.
+    w = Window.orderBy(F.col("leaked_revenue").desc(), "customer_id", "contract_id")
+    return agg.withColumn("leakage_rank", F.row_number().over(w))

@@ -114,3 +114,17 @@ def plant_cost_rollup(costs: DataFrame) -> DataFrame:
         "plant_id", "product_id", "month_start", "fixed_cost", "variable_cost", "volume_mt",
         safe_ratio("fixed_cost", "volume_mt").alias("fixed_per_mt"),
         safe_ratio("variable_cost", "volume_mt").alias("variable_per_mt"))
+
+
+def site_capacity_utilization(runs: DataFrame, sites: DataFrame) -> DataFrame:
+    """Produced tonnes per site and month (by run start) against a twelfth of yearly capacity."""
+    produced = runs.groupBy("site_id", month_start("start_time").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("run_count"), F.sum("actual_yield_mt").alias("produced_mt"))
+    # Sites are a fixed reference table.
+    cap = F.broadcast(sites.select("site_id", "capacity_mt_year", "utilization_target_pct"))
+    util = safe_ratio(100 * F.col("produced_mt"), F.col("capacity_mt"))
+    return (produced.join(cap, "site_id", "left")
+            .withColumn("capacity_mt", F.col("capacity_mt_year") / 12)
+            .select("site_id", "month_start", "run_count", "produced_mt", "capacity_mt",
+                    util.alias("utilization_pct"), "utilization_target_pct",
+                    (util - F.col("utilization_target_pct")).alias("gap_to_target_pct")))

@@ -101,4 +101,6 @@ JOBS = {
     "vector_search": report_jobs.vector_search,
     "recent_index_prices": market_jobs.recent_index_prices,
     "optimization_impact": pricing_jobs.optimization_impact,
+    "contract_leakage": cost_jobs.contract_leakage,
+    "site_capacity_utilization": cost_jobs.site_capacity_utilization,
 }
