@@ -16,7 +16,8 @@ from pricewell.streaming import refresh as rf
 
 def ingest_market_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "market_index")
-    rf.ingest_market_feed(spark, base_dir, out, pattern="market_price.parquet")
+    rf.ingest_market_feed(spark, base_dir, out, pattern="market_price.parquet",
+                          reference_dir=base_dir)
     return rf.read_market_index(spark, out)
 
 

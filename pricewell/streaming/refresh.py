@@ -60,8 +60,14 @@ def newest_batch_rows(stored: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def ingest_market_feed(spark: SparkSession, source_dir: str, out_dir: str,
-                       pattern: str | None = None, max_files: int | None = None) -> None:
-    """Bring the market index under ``out_dir`` up to date with the price feed."""
+                       pattern: str | None = None, max_files: int | None = None,
+                       reference_dir: str | None = None) -> None:
+    """Bring the market index under ``out_dir`` up to date with the price feed.
+
+    With ``reference_dir`` (the folder of the product, site, mapping, run
+    and lane tables) every batch also rewrites the cost-to-serve table from
+    the refreshed index, so costs follow the feed within one batch.
+    """
     raw_dir, index_dir = f"{out_dir}/raw", f"{out_dir}/index"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -82,17 +88,44 @@ def ingest_market_feed(spark: SparkSession, source_dir: str, out_dir: str,
         series = series.drop("batch_id")
         index = mk.series_statistics(mk.corrected_prices(series)).select(*mk.MARKET_INDEX_COLUMNS)
         index.write.mode("overwrite").parquet(f"{index_dir}/batch_id={batch_id}")
+        if reference_dir:
+            current = read_market_index(spark, out_dir, upto=batch_id)
+            cost_to_serve_from_index(spark, reference_dir, current).write.mode("overwrite") \
+                .parquet(f"{out_dir}/cost_to_serve/batch_id={batch_id}")
 
     _run(_stream(spark, source_dir, "market_price", pattern, max_files), handle,
          f"{out_dir}/_checkpoint")
 
 
-def read_market_index(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_market_index(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
     """The current market index: every series as of the last batch that touched it."""
     stored = spark.read.parquet(f"{out_dir}/index")
+    if upto is not None:
+        stored = stored.filter(F.col("batch_id") <= upto)
     return newest_batch_rows(stored, ["index_code"]).select(*mk.MARKET_INDEX_COLUMNS)
 
 
+def cost_to_serve_from_index(spark: SparkSession, reference_dir: str, index: DataFrame) -> DataFrame:
+    """Cost to serve priced at the latest value of each (already corrected) series."""
+    from pricewell.operators.costing import cost_to_serve
+    from pricewell.sources.tables import read_table
+    prices = index.select("index_code", "price_date", "price_value",
+                          F.lit(None).cast("timestamp_ntz").alias("load_timestamp"),
+                          F.lit(0).cast("bigint").alias("record_id"))
+    def r(name: str) -> DataFrame:
+        return read_table(spark, reference_dir, name)
+
+    return cost_to_serve(r("product_master"), r("plant_site"), r("feedstock_mapping"), prices,
+                         r("production_run"), r("freight_lane"))
+
+
+def read_cost_to_serve(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cost-to-serve table written by the newest batch."""
+    stored = spark.read.parquet(f"{out_dir}/cost_to_serve")
+    newest = stored.agg(F.max("batch_id")).scalar()
+    return stored.filter(F.col("batch_id") == newest).drop("batch_id")
+
+
 # ----------------------------------------------------------------- reports
 
 

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from pricewell.operators import market as mk
+from pricewell.plans import cost_jobs
 from pricewell.operators import search as se
 from pricewell.sources.tables import read_table
 from pricewell.streaming import refresh as rf
@@ -36,11 +37,11 @@ def test_market_feed_resumes_and_equals_batch(spark, sf_mid, tmp_path):
     # First run sees two files, one per micro-batch; then it stops.
     for p in parts[:2]:
         os.rename(p, source / os.path.basename(p))
-    rf.ingest_market_feed(spark, str(source), str(out), max_files=1)
+    rf.ingest_market_feed(spark, str(source), str(out), max_files=1, reference_dir=sf_mid)
     first = rf.read_market_index(spark, str(out)).count()
     # Late loads and corrections arrive; the restarted query picks up only the new file.
     os.rename(parts[2], source / os.path.basename(parts[2]))
-    rf.ingest_market_feed(spark, str(source), str(out), max_files=1)
+    rf.ingest_market_feed(spark, str(source), str(out), max_files=1, reference_dir=sf_mid)
     batches = sorted(os.listdir(out / "index"))
     assert [b for b in batches if b.startswith("batch_id=")] == [
         "batch_id=0", "batch_id=1", "batch_id=2"]
@@ -51,6 +52,10 @@ def test_market_feed_resumes_and_equals_batch(spark, sf_mid, tmp_path):
         *mk.MARKET_INDEX_COLUMNS).toPandas()
     assert first > 0
     assert_same(streamed, batch, keys=["index_code", "price_date"])
+    # Costs follow the feed: the last batch's cost table equals the batch job's.
+    costs = rf.read_cost_to_serve(spark, str(out)).toPandas()
+    expected = cost_jobs.refresh_cost_to_serve(spark, sf_mid).toPandas()
+    assert_same(costs, expected, keys=["product_id", "site_id", "mapping_id", "cost_id"])
 
 
 def test_search_index_replaces_republished_report(spark, sf_mid, tmp_path):
