@@ -7,6 +7,9 @@ an explicit schema and process every micro-batch in ``foreachBatch``:
   overwrite mode, so a batch that is replayed after a failure replaces its
   own output and never adds rows twice. The checkpoint records which
   batches are done, so a restarted query resumes where it stopped.
+* Run once (``availableNow``) from a scheduler, or with ``interval`` as a
+  long-running query: "1 hour" keeps the search index within the hour,
+  "15 minutes" the market index and costs within the feed target.
 * The current table is read as the newest batch per key: for the market
   index the key is the series (a batch rewrites every series it touches),
   for the search index the report id.
@@ -42,12 +45,16 @@ def _stream(spark: SparkSession, source_dir: str, table: str, pattern: str | Non
     return reader.parquet(source_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+def _run(stream: DataFrame, handler, checkpoint: str, interval: str | None = None):
+    """Process what is available and stop, or, with ``interval`` (such as
+    "15 minutes"), keep running on that schedule and return the query."""
+    writer = (stream.writeStream.foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
+    if interval:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def newest_batch_rows(stored: DataFrame, keys: list[str]) -> DataFrame:
@@ -61,7 +68,7 @@ def newest_batch_rows(stored: DataFrame, keys: list[str]) -> DataFrame:
 
 def ingest_market_feed(spark: SparkSession, source_dir: str, out_dir: str,
                        pattern: str | None = None, max_files: int | None = None,
-                       reference_dir: str | None = None) -> None:
+                       reference_dir: str | None = None, interval: str | None = None):
     """Bring the market index under ``out_dir`` up to date with the price feed.
 
     With ``reference_dir`` (the folder of the product, site, mapping, run
@@ -93,8 +100,8 @@ def ingest_market_feed(spark: SparkSession, source_dir: str, out_dir: str,
             cost_to_serve_from_index(spark, reference_dir, current).write.mode("overwrite") \
                 .parquet(f"{out_dir}/cost_to_serve/batch_id={batch_id}")
 
-    _run(_stream(spark, source_dir, "market_price", pattern, max_files), handle,
-         f"{out_dir}/_checkpoint")
+    return _run(_stream(spark, source_dir, "market_price", pattern, max_files), handle,
+                f"{out_dir}/_checkpoint", interval)
 
 
 def read_market_index(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
@@ -130,7 +137,8 @@ def read_cost_to_serve(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def refresh_search_index(spark: SparkSession, source_dir: str, out_dir: str,
-                         pattern: str | None = None, max_files: int | None = None) -> None:
+                         pattern: str | None = None, max_files: int | None = None,
+                         interval: str | None = None):
     """Bring the chunk table and term postings under ``out_dir`` up to date."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -144,8 +152,8 @@ def refresh_search_index(spark: SparkSession, source_dir: str, out_dir: str,
         se.postings(chunks).write.mode("overwrite").parquet(
             f"{out_dir}/postings/batch_id={batch_id}")
 
-    _run(_stream(spark, source_dir, "market_report", pattern, max_files), handle,
-         f"{out_dir}/_checkpoint")
+    return _run(_stream(spark, source_dir, "market_report", pattern, max_files), handle,
+                f"{out_dir}/_checkpoint", interval)
 
 
 def read_chunks(spark: SparkSession, out_dir: str) -> DataFrame:

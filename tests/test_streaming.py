@@ -82,3 +82,17 @@ def test_search_index_replaces_republished_report(spark, sf_mid, tmp_path):
     assert "recovered" in set(post[post.report_id == rid].term)
     expected = se.postings(spark.createDataFrame(chunks)).toPandas()
     assert_same(post, expected, keys=["report_id", "term"])
+
+
+def test_search_index_runs_as_a_scheduled_query(spark, sf_mid, tmp_path):
+    source, out = tmp_path / "source", tmp_path / "out"
+    source.mkdir()
+    pq.write_table(pq.read_table(os.path.join(sf_mid, "market_report.parquet")),
+                   source / "market_report_a.parquet")
+    query = rf.refresh_search_index(spark, str(source), str(out), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rf.read_chunks(spark, str(out)).count() == pq.read_metadata(
+        source / "market_report_a.parquet").num_rows
