@@ -53,6 +53,33 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def table_path(spark: SparkSession, name: str) -> str:
+    """Fixed location of a published table under the shared folder."""
+    from pricewell.session import shared_dir
+    return f"{shared_dir(spark)}/tables/{name}"
+
+
+def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write a job's result as table ``name``, replacing earlier output, and
+    return the stored rows (so reruns never add rows and readers start from
+    the written files)."""
+    from pricewell.sources.writers import overwrite_table
+    return overwrite_table(df, path or table_path(df.sparkSession, name))
+
+
+def log_load(spark: SparkSession, table: str, read: DataFrame, written: DataFrame) -> DataFrame:
+    """Append (table, rows read, rows written, load time) to the load log and log it."""
+    import logging
+    n_read, n_written = read.count(), written.count()
+    logging.getLogger("pricewell").info("%s: %d rows read, %d rows written", table, n_read,
+                                        n_written)
+    row = spark.createDataFrame([(table, n_read, n_written)],
+                                "table_name string, rows_read bigint, rows_written bigint")
+    row = row.withColumn("loaded_at", F.localtimestamp())
+    row.write.mode("append").parquet(table_path(spark, "load_log"))
+    return row
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"
 

@@ -11,22 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricewell.operators import margins as m
 from pricewell.operators.orders import SALES_ORDER_COLUMNS
-from pricewell.plans.base import CLEAN_SQL, MARGINS_SQL, clean_lines, latest_order_date, margins, tables, with_ctes
+from pricewell.plans.base import (CLEAN_SQL, MARGINS_SQL, clean_lines, latest_order_date, log_load,
+                                  margins, publish, tables, with_ctes)
 
 # Step ctes of the mart.
 _M = with_ctes(CLEAN_SQL, MARGINS_SQL)
 
 
-def load_order_lines_result(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean sales order table (see :func:`pricewell.sources.loaders.load_order_lines`)."""
-    return clean_lines(tables(spark, base_dir)).select(*SALES_ORDER_COLUMNS)
+def load_order_lines_result(spark: SparkSession, base_dir: str,
+                            path: str | None = None) -> DataFrame:
+    """Write the clean sales order table, replacing earlier output.
+
+    The rows read and written are appended to the load log table and
+    logged, so every load leaves its counts behind.
+    """
+    t = tables(spark, base_dir)
+    stored = publish(clean_lines(t).select(*SALES_ORDER_COLUMNS), "sales_order", path)
+    log_load(spark, "sales_order", t.erp_order_line, stored)
+    return stored
 
 
 LOAD_ORDER_LINES_SQL = with_ctes(CLEAN_SQL) + "SELECT " + ", ".join(SALES_ORDER_COLUMNS) + " FROM clean"
 
 
-def refresh_margin_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return m.margin_mart(margins(tables(spark, base_dir)))
+def refresh_margin_mart(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the deal margin table, replacing earlier output."""
+    return publish(m.margin_mart(margins(tables(spark, base_dir))), "margin_mart", path)
 
 
 REFRESH_MARGIN_MART_SQL = _M + "SELECT " + ", ".join(m.MARGIN_COLUMNS) + " FROM margins"

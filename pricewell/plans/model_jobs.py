@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 from pricewell.operators import costing as co
 from pricewell.operators import features as fe
 from pricewell.operators import market as mk
-from pricewell.plans.base import CLEAN_SQL, clean_lines, tables, with_ctes
+from pricewell.plans.base import CLEAN_SQL, clean_lines, publish, tables, with_ctes
 from pricewell.plans.cost_jobs import COST_TO_SERVE_SQL
-from pricewell.session import run_folder
 from pricewell.sources.tables import Tables
-from pricewell.sources.writers import overwrite_table
 
 
 def training(t: Tables) -> DataFrame:
@@ -37,10 +35,9 @@ def panel(t: Tables) -> DataFrame:
     return fe.family_panel(training(t))
 
 
-def build_training_data(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_training_data(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the training table (replacing earlier output) and return the stored rows."""
-    path = out_dir or f"{run_folder(spark, 'training_data')}"
-    return overwrite_table(training(tables(spark, base_dir)), path)
+    return publish(training(tables(spark, base_dir)), "training_data", path)
 
 
 TRAINING_CTES = """

@@ -15,7 +15,8 @@ from pricewell.operators import features as fe
 from pricewell.operators import market as mk
 from pricewell.operators import pricing as pr
 from pricewell.operators import risk as rk
-from pricewell.plans.base import margins, stage, tables
+from pricewell.plans.base import margins, stage, table_path, tables
+from pricewell.sources.writers import append_versioned, read_version
 from pricewell.plans.cost_jobs import _guidance
 from pricewell.plans.elasticity_jobs import own_result
 from pricewell.plans.model_jobs import training
@@ -35,9 +36,16 @@ def evaluate_price_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.price_scenarios(base, matrix)
 
 
-def optimize_portfolio_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+def optimize_portfolio_prices(spark: SparkSession, base_dir: str, scenario_id: str = "base",
+                              store: str | None = None) -> DataFrame:
+    """Optimal prices, stored under the scenario id and run time; rerunning a
+    scenario replaces that scenario only."""
     base, matrix = inputs(tables(spark, base_dir))
-    return pr.optimize_portfolio_prices(base, matrix)
+    path = store or table_path(spark, "optimal_pricing")
+    result = pr.optimize_portfolio_prices(base, matrix, scenario_id=scenario_id)
+    append_versioned(result, path, scenario_id, version_col="scenario_id", time_col="run_time")
+    return read_version(spark, path, scenario_id, version_col="scenario_id").select(
+        *result.columns)
 
 
 def constraint_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:

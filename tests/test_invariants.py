@@ -58,3 +58,24 @@ def test_order_line_plans_stay_in_the_jvm_and_partitioned(spark, sf_small, job):
 def test_order_line_scan_skips_free_text_columns(spark, sf_small):
     plan = mj.refresh_margin_mart(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "ship_to_location" not in plan and "incoterms" not in plan
+
+
+def test_published_tables_are_replaced_not_appended(spark, sf_small, tmp_path):
+    path = str(tmp_path / "margin")
+    first = mj.refresh_margin_mart(spark, sf_small, path=path).count()
+    assert mj.refresh_margin_mart(spark, sf_small, path=path).count() == first
+    sales = str(tmp_path / "sales")
+    n = mj.load_order_lines_result(spark, sf_small, path=sales).count()
+    assert mj.load_order_lines_result(spark, sf_small, path=sales).count() == n
+
+
+def test_scenarios_replace_only_themselves(spark, sf_small, tmp_path):
+    from pricewell.plans import pricing_jobs as pj
+    store = str(tmp_path / "optimal")
+    a = pj.optimize_portfolio_prices(spark, sf_small, scenario_id="a", store=store).count()
+    pj.optimize_portfolio_prices(spark, sf_small, scenario_id="b", store=store)
+    pj.optimize_portfolio_prices(spark, sf_small, scenario_id="a", store=store)
+    stored = spark.read.parquet(store)
+    assert stored.filter("scenario_id = 'a'").count() == a
+    assert stored.select("scenario_id").distinct().count() == 2
+    assert "run_time" in stored.columns
