@@ -97,17 +97,18 @@ def load_reference_tables(spark: SparkSession, base_dir: str, out_dir: str,
 
 def row_count_audit(spark: SparkSession, base_dir: str,
                     tables: Sequence[str] = AUDIT_TABLES) -> DataFrame:
-    """Rows per table as stored, repeated rows included, in one result."""
-    parts = [read_table(spark, base_dir, t).select(F.lit(t).alias("table_name"))
+    """Rows per table as stored, repeated rows included, in one result.
+
+    Each count is an aggregate directly over its own scan with an empty
+    read schema, so no column data is decoded.
+    """
+    parts = [read_table(spark, base_dir, t).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(t).alias("table_name"), F.col("row_count").cast("bigint"))
              for t in tables]
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    names = spark.createDataFrame([(t,) for t in tables], "table_name string")
-    counts = stacked.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-    return (names.join(counts, "table_name", "left")
-            .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
-            .withColumn("has_data", F.col("row_count") > 0))
+    return stacked.withColumn("has_data", F.col("row_count") > 0)
 
 
 def _reference_sql(table: str) -> str:
