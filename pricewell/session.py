@@ -84,16 +84,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+    """Make this package importable by a local session's Python workers.
 
     Grouped Python stages (``mapInPandas``, Pandas UDFs) call into this
-    package on the executors. Once per application the package is zipped on
-    the driver and handed to ``addPyFile``, which copies it to every
-    executor, whatever the workers' working directory or path.
+    package on the executors. On a cluster the package ships with the
+    application (``spark-submit --py-files`` or an installed wheel), so
+    nothing is done there. A local session may start its workers from any
+    folder, so once per application the package is zipped and handed to
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     staging = tempfile.mkdtemp(prefix="pricewell-pkg-")
