@@ -147,3 +147,24 @@ def test_cross_elasticity_matches_numpy(spark, sf_mid):
             assert got.loc[pf, "elasticity"] == pytest.approx(beta[1 + i], rel=1e-7, abs=1e-9)
             assert got.loc[pf, "std_error"] == pytest.approx(se[1 + i], rel=1e-6)
         assert (got.loc[fam, "relationship_type"]) == "own_price"
+
+
+def test_regional_elasticity_matches_numpy(spark, sf_mid):
+    train = mj.training(tables(spark, sf_mid)).toPandas()
+    got = el.regional_elasticity(spark.createDataFrame(train)).toPandas().set_index(
+        ["product_id", "sales_region"])
+    checked = 0
+    for (pid, reg), g in train.groupby(["product_id", "sales_region"]):
+        x, y = g.ln_price.to_numpy(float), g.ln_quantity.to_numpy(float)
+        if len(g) < 30 or np.ptp(x) == 0:
+            assert (pid, reg) not in got.index
+            continue
+        beta, se, ssr, _ = _ols(x[:, None], y)
+        r = got.loc[(pid, reg)]
+        assert r.n == len(g)
+        assert r.elasticity == pytest.approx(beta[1], rel=1e-7, abs=1e-9)
+        assert r.std_error == pytest.approx(se[1], rel=1e-6)
+        assert r.p_value == pytest.approx(float(t_two_sided_p(beta[1] / se[1], len(g) - 2)),
+                                          rel=1e-6, abs=1e-12)
+        checked += 1
+    assert checked > 10
