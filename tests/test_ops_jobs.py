@@ -139,11 +139,13 @@ def test_lagged_correlation_matches_brute_force(spark, sf_mid):
 def test_forecast_split_has_no_leakage(spark, sf_mid):
     features, driver = oj._features(tables(spark, sf_mid))
     acc = dm.forecast_accuracy(features).toPandas()
-    assert set(acc.model) == {"LINEAR_LAGS_DRIVERS", "NAIVE_LAST_WEEK"}
+    assert set(acc.model) == {"LOGLINEAR_LAGS_DRIVERS", "NAIVE_LAST_WEEK", "NAIVE_MEAN_4_WEEKS"}
+    assert acc.n_predictions.nunique() == 1
     cut = acc.holdout_start.iloc[0]
     weeks = sorted(features.select("week_start").distinct().toPandas().week_start)
     assert weeks.index(cut) == math.floor(len(weeks) * 0.8)
     fc = dm.forecast_demand(features, driver).toPandas()
+    assert fc.forecast_volume.notna().all()
     assert (fc.lower_95 <= fc.forecast_volume).all() and (fc.forecast_volume <= fc.upper_95).all()
     assert len(dm.demand_drivers(features).toPandas()) == 3
 
