@@ -32,10 +32,12 @@ def margins(t: Tables, clean: DataFrame | None = None) -> DataFrame:
 
 
 def latest_order_date(t: Tables):
-    """Greatest order date of the input lines, as a scalar subquery column.
+    """Greatest order date of the clean lines, as a scalar subquery column.
 
-    Re-extracts keep the line's order date, so the raw table gives the same
-    anchor as the clean lines at the cost of a single column scan.
+    Jobs that filter clean lines by this anchor already shuffle the order
+    lines for the de-duplication; adaptive execution reuses that exchange
+    for the subquery, so the anchor costs one more aggregate, not a second
+    shuffle (measured: a narrower stand-alone aggregate was slower overall).
     """
     return clean_lines(t).select(F.max("order_date")).scalar()
 
