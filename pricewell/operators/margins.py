@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match, month_start, safe_ratio, week_start
@@ -64,8 +64,42 @@ def deal_status(net_revenue: Column, total_cost: Column, margin: Column,
     ], "ON_TARGET")
 
 
+def asof_product_costs(runs: DataFrame, dates: DataFrame) -> DataFrame:
+    """Cost rates of each product's latest run finished on or before each date.
+
+    An as-of join without touching the order lines: a cost calendar of one
+    row per product and date is built from the finished runs (latest run of
+    each product and day, then carried forward with ``last(ignorenulls)``
+    over the product's days) and then met by an equality join on product
+    and date. The calendar is bounded by the catalog times the calendar, so
+    a product holding most of the lines never lands in one task.
+    """
+    rates = (run_cost_rates(runs).filter(F.col("end_time").isNotNull())
+             .withColumn("order_date", F.to_date("end_time")))
+    daily = latest_per_key(rates, ["product_id", "order_date"], latest_run_order())
+    parts = ["run_cost_per_mt", "feedstock_cost_per_mt", "energy_cost_per_mt",
+             "conversion_cost_per_mt"]
+    # Every product with runs, on every date to cost (a calendar-bounded list).
+    date_list = dates.select("order_date").distinct().agg(
+        F.collect_list("order_date")).scalar()
+    spine = (daily.select("product_id").distinct()
+             .select("product_id", F.explode(date_list).alias("order_date"),
+                     F.lit(0).alias("_is_run")))
+    runs_on_days = daily.select("product_id", "order_date", F.lit(1).alias("_is_run"),
+                                F.struct(*parts).alias("_rates"))
+    stacked = spine.withColumn("_rates", F.lit(None).cast(runs_on_days.schema["_rates"].dataType)) \
+        .unionByName(runs_on_days)
+    # A run finished on the order date counts: runs sort before the date's probe.
+    w = (Window.partitionBy("product_id").orderBy("order_date", F.col("_is_run").desc())
+         .rowsBetween(Window.unboundedPreceding, 0))
+    carried = stacked.withColumn("_asof", F.last("_rates", ignorenulls=True).over(w))
+    return (carried.filter(F.col("_is_run") == 0)
+            .select("product_id", "order_date", *[F.col("_asof").getField(c).alias(c)
+                                                  for c in parts]))
+
+
 def margin_lines(clean: DataFrame, customers: DataFrame, products: DataFrame,
-                 runs: DataFrame) -> DataFrame:
+                 runs: DataFrame, costing: str = "latest") -> DataFrame:
     """Cost each clean line: margin, margin percent and deal status.
 
     Keeps every line; lines without a known customer or product get nulls.
@@ -74,14 +108,23 @@ def margin_lines(clean: DataFrame, customers: DataFrame, products: DataFrame,
     order lines are never shuffled for these joins. Beyond the check the
     customer join falls back to a shuffle join split by adaptive skew
     handling (one account holds a tenth of the lines).
+
+    ``costing="latest"`` costs every line at the product's newest run from
+    any site, even one finished after the order; ``costing="asof"`` uses
+    the newest run finished on or before the order date.
     """
     cust = checked_broadcast(customers.select("customer_id", "customer_segment"))
     prod = F.broadcast(products.select("product_id", "product_family",
                                        "standard_cost_per_mt", "target_margin_pct"))
-    costs = F.broadcast(latest_product_costs(runs))
-    j = (clean.join(cust, "customer_id", "left")
-         .join(prod, "product_id", "left")
-         .join(costs, "product_id", "left"))
+    j = clean.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    if costing == "latest":
+        j = j.join(F.broadcast(latest_product_costs(runs)), "product_id", "left")
+    elif costing == "asof":
+        # One row per product and order date: catalog- and calendar-bounded.
+        calendar = asof_product_costs(runs, clean.select("order_date"))
+        j = j.join(F.broadcast(calendar), ["product_id", "order_date"], "left")
+    else:
+        raise ValueError("costing must be 'latest' or 'asof'")
     unit_cost = F.coalesce(F.col("run_cost_per_mt"), F.col("standard_cost_per_mt"))
     total_cost = unit_cost * F.col("quantity_mt") + F.col("freight_cost")
     margin = F.col("net_revenue") - F.col("total_cost")
@@ -193,7 +236,6 @@ def margin_by_dimension(margins: DataFrame,
         F.sum("margin").alias("total_margin"),
         F.avg("margin_pct").alias("avg_margin_pct"),
         F.sum("quantity_mt").alias("total_volume"))
-    from pyspark.sql import Window
     w = Window.partitionBy("dimension").orderBy(F.col("total_margin").desc_nulls_last(),
                                                 F.col("value").asc_nulls_first())
     return agg.withColumn("rank_in_dimension", F.row_number().over(w))
@@ -274,7 +316,6 @@ def deal_exceptions(margins: DataFrame) -> DataFrame:
 
 
 def top_products(margins: DataFrame, k: int = 10) -> DataFrame:
-    from pyspark.sql import Window
     agg = margins.groupBy("product_id").agg(
         F.sum("margin").alias("total_margin"),
         F.avg("margin_pct").alias("avg_margin_pct"),

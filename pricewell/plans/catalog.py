@@ -102,5 +102,6 @@ JOBS = {
     "recent_index_prices": market_jobs.recent_index_prices,
     "optimization_impact": pricing_jobs.optimization_impact,
     "contract_leakage": cost_jobs.contract_leakage,
+    "asof_margin_mart": margin_jobs.asof_margin_mart,
     "site_capacity_utilization": cost_jobs.site_capacity_utilization,
 }

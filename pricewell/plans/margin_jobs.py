@@ -42,6 +42,13 @@ def refresh_margin_mart(spark: SparkSession, base_dir: str, path: str | None = N
 REFRESH_MARGIN_MART_SQL = _M + "SELECT " + ", ".join(m.MARGIN_COLUMNS) + " FROM margins"
 
 
+def asof_margin_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The deal margin lines costed at the newest run finished by each order date."""
+    t = tables(spark, base_dir)
+    return m.margin_mart(m.margin_lines(clean_lines(t), t.customer_master, t.product_master,
+                                        t.production_run, costing="asof"))
+
+
 def compare_regions(spark: SparkSession, base_dir: str, family: str = "POLYOLEFINS",
                     regions: tuple[str, ...] = ("NORTH_AMERICA", "EUROPE"),
                     quarter: int = 3) -> DataFrame:

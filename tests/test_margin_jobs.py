@@ -28,3 +28,33 @@ CASES = [
 @pytest.mark.parametrize("job,sql,keys,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_mid, job, sql, keys, ordered):
     check(job(spark, sf_mid), sql, sf_mid, keys=keys, ordered=ordered)
+
+
+def test_asof_costing_matches_brute_force(spark, sf_mid):
+    import pandas as pd
+
+    from pricewell.operators.margins import margin_lines
+    from pricewell.plans.base import clean_lines, tables
+
+    t = tables(spark, sf_mid)
+    got = margin_lines(clean_lines(t), t.customer_master, t.product_master, t.production_run,
+                       costing="asof").select("order_id", "order_line_id", "product_id",
+                                              "order_date", "unit_cost").toPandas()
+    runs = t.production_run.toPandas()
+    runs = runs[runs.end_time.notna()].copy()
+    parts = runs[["feedstock_cost", "energy_cost", "labor_cost", "overhead_cost"]].sum(
+        axis=1, min_count=4)
+    runs["rate"] = parts / runs.actual_yield_mt.where(runs.actual_yield_mt != 0)
+    runs["day"] = pd.to_datetime(runs.end_time).dt.date
+    std = t.product_master.toPandas().set_index("product_id").standard_cost_per_mt
+    for r in got.sample(300, random_state=1).itertuples():
+        cand = runs[(runs.product_id == r.product_id) & (runs.day <= r.order_date)]
+        if len(cand):
+            best = cand.sort_values(["end_time", "run_id"], ascending=[False, True]).iloc[0]
+            want = best.rate if pd.notna(best.rate) else std.get(r.product_id)
+        else:
+            want = std.get(r.product_id)
+        if pd.isna(want):
+            assert pd.isna(r.unit_cost)
+        else:
+            assert abs(r.unit_cost - want) <= 1e-9 * max(1.0, abs(want))
