@@ -215,16 +215,39 @@ def enriched_margin_summary(enriched: DataFrame, k: int = 50) -> DataFrame:
                        F.col("sales_region").asc_nulls_last()).limit(k)
 
 
-def demand_driver_lags(weekly: DataFrame, corrected: DataFrame,
-                       lags: Sequence[int] = (0, 30, 60, 90), required: int = 60) -> DataFrame:
-    """Weekly total demand beside the crude price exactly ``lag`` days earlier.
+def daily_asof(series: DataFrame) -> DataFrame:
+    """One row per calendar day from the first to the last quote of a single
+    series, carrying the latest quote on or before that day.
+
+    The day spine comes from ``sequence`` over the series' date range, so
+    the table is bounded by the calendar; the carry-forward window runs over
+    that one series.
+    """
+    span = series.agg(F.min("price_date").alias("_lo"), F.max("price_date").alias("_hi"))
+    days = span.select(F.explode(F.sequence("_lo", "_hi")).alias("price_date"))
+    w = Window.orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
+    return (days.join(series.select("price_date", "price_value"), "price_date", "left")
+            .select("price_date", F.last("price_value", ignorenulls=True).over(w)
+                    .alias("price_value")))
 
-    The lags are exploded and joined to the price series once, then folded
-    back with a conditional aggregate, instead of one join per lag.
+
+def demand_driver_lags(weekly: DataFrame, corrected: DataFrame,
+                       lags: Sequence[int] = (0, 30, 60, 90), required: int = 60,
+                       mode: str = "exact") -> DataFrame:
+    """Weekly total demand beside the crude price ``lag`` days earlier.
+
+    ``mode="exact"`` takes the quote of exactly that day (weekends have
+    none); ``mode="asof"`` the latest quote on or before it. The lags are
+    exploded and joined to the price series once, then folded back with a
+    conditional aggregate, instead of one join per lag.
     """
     demand = weekly.groupBy("week_start").agg(F.sum("volume_mt").alias("total_demand"))
     crude = corrected.filter(F.col("index_code") == CRUDE).select(
         F.col("price_date"), F.col("price_value"))
+    if mode == "asof":
+        crude = daily_asof(crude)
+    elif mode != "exact":
+        raise ValueError("mode must be 'exact' or 'asof'")
     lag_arr = F.array(*[F.lit(x) for x in lags])
     probes = demand.select("week_start", "total_demand", F.explode(lag_arr).alias("lag"))
     joined = probes.join(crude, F.date_sub(F.col("week_start"), F.col("lag")) == F.col("price_date"),

@@ -28,3 +28,24 @@ def test_matches_sql(spark, sf_mid, job, sql, keys, ordered):
 
 def test_recent_index_prices(spark, sf_mid):
     check(mj.recent_index_prices(spark, sf_mid), mj.RECENT_INDEX_PRICES_SQL, sf_mid, ordered=True)
+
+
+def test_driver_lags_asof_takes_the_latest_earlier_quote(spark, sf_mid):
+    import pandas as pd
+
+    from pricewell.operators import market as mk
+    from pricewell.operators.margins import weekly_demand
+    from pricewell.plans.base import clean_lines, tables
+
+    t = tables(spark, sf_mid)
+    corrected = mk.corrected_prices(t.market_price)
+    weekly = weekly_demand(clean_lines(t))
+    exact = mk.demand_driver_lags(weekly, corrected).toPandas()
+    asof = mk.demand_driver_lags(weekly, corrected, mode="asof").toPandas()
+    assert len(asof) >= len(exact)
+    crude = (corrected.filter("index_code = 'CRUDE_LIGHT'").select("price_date", "price_value")
+             .toPandas().set_index("price_date").sort_index().price_value)
+    for r in asof.head(20).itertuples():
+        day = r.week_start - pd.Timedelta(days=30).to_pytimedelta()
+        earlier = crude[crude.index <= day]
+        assert r.crude_lag_30 == earlier.iloc[-1]
