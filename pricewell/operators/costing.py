@@ -59,13 +59,33 @@ def latest_site_runs(runs: DataFrame) -> DataFrame:
         safe_ratio(F.col("labor_cost") + F.col("overhead_cost"), y).alias("conversion_per_mt"))
 
 
+def blended_feedstock(mapping: DataFrame, px: DataFrame) -> DataFrame:
+    """Weighted feedstock cost per product: sum of price x factor x weight / 100.
+
+    Null when any mapped feedstock lacks a price, factor or weight, so a
+    partly priced blend never passes for a cheap one.
+    """
+    parts = (mapping.join(px, "feedstock_index_code", "left")
+             .select("product_id", (F.col("feedstock_price") * F.col("conversion_factor")
+                                    * F.col("cost_weight_pct") / 100).alias("_part")))
+    return parts.groupBy("product_id").agg(
+        F.when(F.count_if(F.col("_part").isNull()) == 0, F.sum("_part")).alias("feedstock_cost"))
+
+
 def cost_to_serve(products: DataFrame, sites: DataFrame, mapping: DataFrame,
-                  prices: DataFrame, runs: DataFrame, lanes: DataFrame) -> DataFrame:
-    """One row per active product, active manufacturing site, feedstock mapping and lane."""
+                  prices: DataFrame, runs: DataFrame, lanes: DataFrame,
+                  blend: bool = False) -> DataFrame:
+    """One row per active product, active manufacturing site, feedstock mapping and lane.
+
+    With ``blend=True`` the feedstocks of a product are combined by their
+    cost weights into one feedstock cost, giving one row per product, site
+    and lane (mapping id and index code null).
+    """
     prod = products.filter(F.col("is_active")).select("product_id", "target_margin_pct")
     site = sites.filter((F.col("site_type") == "MANUFACTURING") & F.col("is_active")).select(
         "site_id")
-    fm = mapping.select("product_id", "mapping_id", "feedstock_index_code", "conversion_factor")
+    fm = mapping.select("product_id", "mapping_id", "feedstock_index_code", "conversion_factor",
+                        "cost_weight_pct")
     px = latest_index_prices(prices).select(
         F.col("index_code").alias("feedstock_index_code"),
         F.col("price_value").alias("feedstock_price"))
@@ -76,16 +96,24 @@ def cost_to_serve(products: DataFrame, sites: DataFrame, mapping: DataFrame,
     # Manufacturing sites are a handful of reference rows: they travel as one
     # packed scalar value and are unpacked on every product row.
     site_list = site.agg(F.collect_list("site_id")).scalar()
-    grid = (prod.select("product_id", "target_margin_pct", F.explode(site_list).alias("site_id"))
-            # Mappings and lanes are fixed reference tables and the latest run
-            # per product and site is bounded by the catalog: all broadcast.
-            # The latest price per series is left to adaptive execution, which
-            # broadcasts it at run time when its measured size is small.
-            .join(F.broadcast(fm), "product_id", "left")
-            .join(px, "feedstock_index_code", "left")
-            .join(F.broadcast(run), ["product_id", "site_id"], "left")
+    base = prod.select("product_id", "target_margin_pct", F.explode(site_list).alias("site_id"))
+    # Mappings and lanes are fixed reference tables and the latest run per
+    # product and site is bounded by the catalog: all broadcast. The latest
+    # price per series is left to adaptive execution, which broadcasts it at
+    # run time when its measured size is small.
+    if blend:
+        feed_rows = F.broadcast(blended_feedstock(fm, px)).select(
+            "product_id", F.lit(None).cast("bigint").alias("mapping_id"),
+            F.lit(None).cast("string").alias("feedstock_index_code"),
+            F.col("feedstock_cost").alias("_blend"))
+        grid = base.join(feed_rows, "product_id", "left")
+        feed = F.col("_blend")
+    else:
+        grid = (base.join(F.broadcast(fm), "product_id", "left")
+                .join(px, "feedstock_index_code", "left"))
+        feed = F.col("feedstock_price") * F.col("conversion_factor")
+    grid = (grid.join(F.broadcast(run), ["product_id", "site_id"], "left")
             .join(F.broadcast(lane), "site_id", "left"))
-    feed = F.col("feedstock_price") * F.col("conversion_factor")
     mfg = F.col("feedstock_cost") + F.col("energy_per_mt") + F.col("conversion_per_mt")
     cts = F.col("manufacturing_cost") + F.col("freight_per_mt")
     return (grid.withColumn("feedstock_cost", feed)

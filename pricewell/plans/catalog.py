@@ -103,5 +103,6 @@ JOBS = {
     "optimization_impact": pricing_jobs.optimization_impact,
     "contract_leakage": cost_jobs.contract_leakage,
     "asof_margin_mart": margin_jobs.asof_margin_mart,
+    "blended_cost_to_serve": cost_jobs.blended_cost_to_serve,
     "site_capacity_utilization": cost_jobs.site_capacity_utilization,
 }
