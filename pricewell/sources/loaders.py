@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match
-from pricewell.operators.relational import checked_broadcast
 from pricewell.sources import schemas
 from pricewell.sources.tables import read_table
 
@@ -49,9 +48,9 @@ def tag_rejects(df: DataFrame, table: str) -> DataFrame:
     key = schemas.key_column(table)
     dups = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
             .filter(F.col("_copies") > 1).select(key, F.lit(True).alias("_dup")))
-    # Repeated keys are normally few; a bounded count decides the broadcast,
-    # and beyond it adaptive execution splits a key that holds many copies.
-    tagged = df.join(checked_broadcast(dups), key, "left")
+    # Repeated keys are normally few: adaptive execution broadcasts them at
+    # run time, and otherwise splits a key that holds many copies.
+    tagged = df.join(dups, key, "left")
     rules = [(F.col(key).isNull(), "NULL_KEY"), (F.col("_dup").isNotNull(), "DUPLICATE_KEY")]
     rules += [(F.col(c).isNull(), f"NULL_{c.upper()}") for c in schemas.REQUIRED.get(table, [])]
     reason = first_match(rules, None)
