@@ -33,9 +33,8 @@ def cross_store(spark: SparkSession) -> str:
 
 
 def own_parts(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """Regressor rows and fits. The training rows (one per date, product and
-    region) are staged once, since the design reads them three times."""
-    design = el.own_design(stage(training(t)))
+    """Regressor rows and fits, from the stored training rows."""
+    design = el.own_design(training(t))
     # One row per product, read by the result and by the residual test.
     return design, stage(el.own_fits(design))
 

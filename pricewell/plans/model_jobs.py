@@ -22,7 +22,32 @@ from pricewell.plans.cost_jobs import COST_TO_SERVE_SQL
 from pricewell.sources.tables import Tables
 
 
+# Inputs of the training table; bump the version when its definition changes.
+TRAINING_INPUTS = ("erp_order_line", "product_master", "plant_site", "feedstock_mapping",
+                   "market_price", "production_run", "freight_lane")
+TRAINING_VERSION = "training-v1"
+
+
 def training(t: Tables) -> DataFrame:
+    """The training rows, stored once per state of the input tables.
+
+    The table has one row per date, product and region and feeds some
+    thirty model, profiling and pricing jobs. It is kept in the shared
+    folder under a fingerprint of its inputs, so every job of a run reads
+    the same stored rows and the order lines are aggregated once per
+    change of the inputs rather than once per job.
+    """
+    from pricewell.session import shared_dir
+    from pricewell.sources.tables import table_path as input_path
+    from pricewell.sources.writers import input_fingerprint, materialized
+    spark = t.spark
+    key = input_fingerprint(spark, [input_path(t.base_dir, n) for n in TRAINING_INPUTS],
+                            salt=TRAINING_VERSION)
+    return materialized(spark, f"{shared_dir(spark)}/cache/training-{key}",
+                        lambda: training_plan(t))
+
+
+def training_plan(t: Tables) -> DataFrame:
     """The training rows as a lazy plan over the raw tables."""
     cts = co.cost_to_serve(t.product_master, t.plant_site, t.feedstock_mapping, t.market_price,
                            t.production_run, t.freight_lane)

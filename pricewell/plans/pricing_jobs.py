@@ -25,7 +25,7 @@ from pricewell.sources.tables import Tables
 
 def inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Staged portfolio baseline and elasticity matrix of the markets."""
-    train = stage(training(t))
+    train = training(t)
     matrix = stage(el.cross_elasticity(el.cross_design(el.monthly_family_panel(train))))
     base = stage(pr.portfolio(fe.portfolio_baseline(train), matrix))
     return base, matrix

@@ -57,3 +57,46 @@ def latest_version(store: DataFrame, version_col: str = "model_version",
         F.max_by(F.col(version_col), F.struct(time_col, version_col)).alias("_v"))
     return store.join(F.broadcast(newest), F.col(version_col) == F.col("_v"),
                       "left_semi")
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+    """A short digest of input datasets: total bytes, file count and modification time.
+
+    One file-system call per dataset (a content summary and a status), so it
+    stays cheap however many files a dataset holds.
+    """
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha256(salt.encode())
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        summary = fs.getContentSummary(path)
+        status = fs.getFileStatus(path)
+        digest.update(f"{p}|{summary.getLength()}|{summary.getFileCount()}|"
+                      f"{status.getModificationTime()}".encode())
+    return digest.hexdigest()[:20]
+
+
+def materialized(spark: SparkSession, path: str, build) -> DataFrame:
+    """Read the table at ``path``, building and writing it first if it is absent.
+
+    ``path`` should name the inputs' fingerprint, so a table is reused only
+    for unchanged inputs. The table is written to a fresh sibling folder and
+    renamed into place, so a reader never sees half a table; when two runs
+    race, the first rename wins and both read the same rows.
+    """
+    import uuid
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    if not fs.exists(target):
+        staging = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
+        build().write.mode("overwrite").parquet(staging)
+        fs.mkdirs(target.getParent())
+        # If another run published the same table first, the rename fails and
+        # this copy stays beside it under its staging name.
+        fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+    return spark.read.parquet(path)
