@@ -79,3 +79,11 @@ def test_scenarios_replace_only_themselves(spark, sf_small, tmp_path):
     assert stored.filter("scenario_id = 'a'").count() == a
     assert stored.select("scenario_id").distinct().count() == 2
     assert "run_time" in stored.columns
+
+
+def test_margin_mart_joins_never_shuffle_the_order_lines(spark, sf_mid):
+    physical = margins(tables(spark, sf_mid))._jdf.queryExecution().executedPlan().toString()
+    # Customers (after the bounded count), products and per-product run costs
+    # are all broadcast; the only shuffle of order lines is the de-duplication.
+    assert physical.count("BroadcastHashJoin") >= 3, physical
+    assert "SortMergeJoin" not in physical, physical
