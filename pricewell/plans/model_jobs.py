@@ -37,13 +37,13 @@ def training(t: Tables) -> DataFrame:
     the same stored rows and the order lines are aggregated once per
     change of the inputs rather than once per job.
     """
-    from pricewell.session import shared_dir
+    from pricewell.session import cache_dir
     from pricewell.sources.tables import table_path as input_path
     from pricewell.sources.writers import input_fingerprint, materialized
     spark = t.spark
     key = input_fingerprint(spark, [input_path(t.base_dir, n) for n in TRAINING_INPUTS],
                             salt=TRAINING_VERSION)
-    return materialized(spark, f"{shared_dir(spark)}/cache/training-{key}",
+    return materialized(spark, f"{cache_dir(spark)}/training-{key}",
                         lambda: training_plan(t))
 
 

@@ -66,6 +66,17 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def cache_dir(spark: SparkSession) -> str:
+    """Folder for tables stored per state of their inputs.
+
+    ``spark.pricewell.cacheDir`` names a folder that outlives one
+    application (for scheduled pipelines); by default the tables live in the
+    application's shared folder.
+    """
+    configured = spark.conf.get("spark.pricewell.cacheDir", None)
+    return configured.rstrip("/") if configured else f"{shared_dir(spark)}/cache"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
