@@ -63,11 +63,10 @@ def load_reference_tables(spark: SparkSession, base_dir: str, out_dir: str,
     """Validate and write each table; return rows read, accepted and rejected per table."""
     quarantine = f"{out_dir}/quarantine"
     for t in tables:
-        tagged = tag_rejects(read_table(spark, base_dir, t), t)
-        # The tagged rows are written once, then split by reading the written copy.
-        staged = f"{out_dir}/_tagged/{t}"
-        tagged.write.mode("overwrite").parquet(staged)
-        rows = spark.read.parquet(staged)
+        # Accepted and rejected rows are written from the same tagging plan;
+        # reference tables are small next to the facts, so reading one twice
+        # costs less than staging a tagged copy.
+        rows = tag_rejects(read_table(spark, base_dir, t), t)
         (rows.filter(F.col("reject_reason").isNull()).drop("reject_reason")
          .write.mode("overwrite").parquet(f"{out_dir}/accepted/{t}"))
         data_cols = [c for c in rows.columns if c != "reject_reason"]
