@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.llm.exact_dedup import exact_duplicates
 from pricewell.llm.near_dedup import near_duplicates
+from pricewell.llm.packing import pack, token_pieces
+from pricewell.llm.pieces import decode_pieces, encode_pieces
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -20,3 +23,16 @@ def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents with identical texts; the newest id of each stays."""
     return exact_duplicates(table(spark, base_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents packed into training sequences of 2048 tokens."""
+    return pack(token_pieces(table(spark, base_dir, "documents"), capacity=2048), capacity=2048)
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text they decode to."""
+    decoded = decode_pieces(encode_pieces(table(spark, base_dir, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))

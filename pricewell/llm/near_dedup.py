@@ -10,9 +10,11 @@ similarity of their sets reaches ``percent`` / 100.
 2. The signature's bands name buckets. In each bucket all members are
    compared with the smallest one, first by a few bits of their signatures,
    then on their full sets.
-3. Union-find groups the links. Buckets that still hold members of several
-   groups have their remaining pairs across groups compared too, so no link
-   between groups is missed that banding has found.
+3. Union-find groups the links. Members of buckets that still hold several
+   groups may be linked past the smallest member. Two sets this similar share
+   one of their rarest shingles, so those members are matched on these
+   shingles, which finds every link between their groups without comparing
+   all pairs of a large bucket.
 
 At the default of 40 bands of 6 values, a pair of exactly 0.8 shares no
 bucket once in 190,000 cases; more similar pairs far more rarely.
@@ -34,6 +36,8 @@ from pricewell.llm.stages import python_ready, stored
 
 BANDS, ROWS = 40, 6
 SLOTS = BANDS * ROWS
+# Shingles are told rare from frequent by counts over this many leading bits.
+RARITY_BITS = 18
 # Ranks of a signature whose permutations are traced, not written out.
 TRACED = 10
 # Signature bits in which two documents may differ and still be compared in
@@ -158,8 +162,46 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _differing(left: str, right: str):
-    return sum((F.bit_count(F.col(f"{left}.s{k}").bitwiseXOR(F.col(f"{right}.s{k}"))) for k in range(4)), F.lit(0))
+def _frequencies(size: int):
+    """How many sets hold a shingle, summed up over shingles with the same leading bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RARITY_BITS, np.int64)
+        for batch in batches:
+            data, offsets = utf8(batch.column(0))
+            for i, j in blocks(offsets):
+                sets, _ = shingles(data, offsets[i:j + 1], size)
+                total += np.bincount((sets >> U64(64 - RARITY_BITS)).astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+    return run
+
+
+def _rarest(size: int, percent: int, frequency: np.ndarray):
+    """The rarest shingles of each set: one of them is in every set similar enough.
+
+    With the shingles of all sets in one order, two sets with ``o`` shingles in
+    common share one among the first ``n - o + 1`` of each.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(2))
+            for i, j in blocks(offsets):
+                sets, first = shingles(data, offsets[i:j + 1], size)
+                n = np.diff(first)
+                take = n - (percent * n + 99) // 100 + 1
+                tokens = []
+                for k in range(j - i):
+                    own = sets[first[k]:first[k + 1]]
+                    order = np.lexsort((own, frequency[(own >> U64(64 - RARITY_BITS)).astype(np.int64)]))
+                    tokens.append(own[order[:take[k]]])
+                row = np.repeat(np.arange(j - i), take)
+                rank = np.concatenate([np.arange(1, t + 1) for t in take])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(i, j - i).take(pa.array(row)),
+                     batch.column(1).slice(i, j - i).take(pa.array(row)),
+                     pa.array(np.concatenate(tokens).view(np.int64)), pa.array(n[row]), pa.array(rank)],
+                    ["id", "component", "token", "n", "rank"])
+    return run
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -185,37 +227,57 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     member = sets.select("id", F.explode("bands").alias("bucket"))
     centre = member.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"),
                                           F.count("*").alias("members")).where("centre < last").drop("last")
-    shared = stored(member.join(centre, "bucket").where("id <> centre"))
+    shared = stored(member.join(centre, "bucket"))
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """One text for each id, with the other columns of ``ids``."""
+        return stored(texts.withColumnRenamed("doc_id", "id").join(ids, "id")
+                      .groupBy(*ids.columns).agg(F.min("text").alias("text")))
+
+    def similar_bits(pairs: DataFrame) -> DataFrame:
+        x, y = bits.alias("x"), bits.alias("y")
+        differing = sum((F.bit_count(F.col(f"x.s{k}").bitwiseXOR(F.col(f"y.s{k}"))) for k in range(4)), F.lit(0))
+        return stored(pairs.join(x, F.col("a") == F.col("x.id")).join(y, F.col("b") == F.col("y.id"))
+                      .where(differing <= MOST_BITS).select("a", "b"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, some: DataFrame) -> DataFrame:
         """Links among candidate pairs, by the texts' full sets."""
-        pairs = stored(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        some = stored(texts.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
+        some = some.select("id", "text")
         both = (pairs.join(some.toDF("a", "text_a"), "a").join(some.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
         return stored(python_ready(both).mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
 
-    stars = shared.select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
-    stars = (stars.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), F.col("b") == F.col("y.id"))
-             .where(_differing("x", "y") <= MOST_BITS).select("a", "b"))
-    links = confirmed(stars)
+    stars = similar_bits(shared.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+                         .distinct())
+    links = confirmed(stars, texts_of(stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     group = stored(components(links))
 
-    # Buckets of three or more that hold several groups: compare across groups.
-    own = bits.join(group.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    rest = shared.where("members > 2").join(own, "id").join(
-        own.select(F.col("id").alias("centre"), F.col("component").alias("main")), "centre")
-    rest = stored(rest)
-    apart = rest.where("component <> main")
-    across = (rest.alias("x").join(apart.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                   & (F.col("x.component") != F.col("y.component"))
-                                   & (_differing("x", "y") <= MOST_BITS))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    more = confirmed(across)
-    if not more.isEmpty():
-        group = stored(components(links.union(more)))
+    # Buckets of three or more that hold several groups.
+    crowd = shared.where("members > 2").select("bucket", "id").join(
+        group.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = (crowd.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x < y").select("bucket"))
+    rest = texts_of(crowd.join(mixed, "bucket", "left_semi").select("id", "component").distinct())
+    if not rest.isEmpty():
+        counted = (python_ready(rest.select("text")).mapInArrow(_frequencies(shingle_words), "slot long, n long")
+                   .groupBy("slot").agg(F.sum("n").alias("n")).toArrow())
+        frequency = np.zeros(1 << RARITY_BITS, np.int64)
+        frequency[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+        tokens = stored(rest.select("id", "component", "text").mapInArrow(
+            _rarest(shingle_words, percent, frequency), "id long, component long, token long, n long, rank long"))
+        # Where all sets with a token are of one group there is nothing to find.
+        main = (tokens.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("other"))
+                .where("main < other").drop("other"))
+        apart = tokens.join(main, "token").where("component <> main")
+        common = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent) - 1e-9)
+        across = (tokens.alias("x").join(apart.alias("y"), (F.col("x.token") == F.col("y.token"))
+                                         & (F.col("x.component") != F.col("y.component"))
+                                         & (F.col("x.rank") <= F.col("x.n") - common + 1)
+                                         & (F.col("y.rank") <= F.col("y.n") - common + 1))
+                  .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+        more = confirmed(similar_bits(across), rest)
+        if not more.isEmpty():
+            group = stored(components(links.union(more)))
 
     by_set = sets.join(group.withColumnRenamed("node", "id"), "id", "left").select(
         "f0", "f1", "n_shingles", F.coalesce("component", "id").alias("component_id"))
