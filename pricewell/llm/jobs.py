@@ -9,6 +9,8 @@ from pricewell.llm.exact_dedup import exact_duplicates
 from pricewell.llm.near_dedup import near_duplicates
 from pricewell.llm.packing import pack, token_pieces
 from pricewell.llm.pieces import decode_pieces, encode_pieces
+from pricewell.llm.quality import quality_score, train_quality
+from pricewell.llm.secrets import labelled_strings, secret_spans, span_text, train_markov
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -36,3 +38,29 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
                           F.sha2("text", 256).alias("decoded_sha256"))
+
+
+# One document in five is held out of training.
+HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
+LEAST_SCORE = 0.3
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fold."""
+    docs = table(spark, base_dir, "documents")
+    model = train_quality(docs, table(spark, base_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return (docs.select("doc_id", F.expr(HELD_OUT).alias("held_out"), quality_score(model)("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int")))
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of all secrets in every document."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    found = secret_spans(docs, train_markov(labelled_strings(docs))).drop("text")
+    base = F.filter("secrets", lambda s: s["kind"] < 3)
+
+    def count(kind: int):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+                        F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
