@@ -112,3 +112,23 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 def counts_to_rows(first: np.ndarray) -> np.ndarray:
     """Row number of each element, from the index of every row's first element."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
+
+
+def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all lines, cut at line feeds, and for each text the index of its first line.
+
+    Every text has one line at least, which may be empty.
+    """
+    lo, hi = int(offsets[0]), int(offsets[-1])
+    feeds = np.flatnonzero(data[lo:hi] == 10) + lo
+    before = np.searchsorted(feeds, offsets)
+    n = len(offsets) - 1
+    first = before + np.arange(n + 1)
+    starts, ends = np.empty(len(feeds) + n, np.int64), np.empty(len(feeds) + n, np.int64)
+    own = np.ones(len(starts), bool)
+    own[first[:-1]] = False
+    starts[first[:-1]], starts[own] = offsets[:-1], feeds + 1
+    own[:] = True
+    own[first[1:] - 1] = False
+    ends[first[1:] - 1], ends[own] = offsets[1:], feeds
+    return starts, ends, first

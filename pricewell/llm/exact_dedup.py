@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.llm.arrow_text import GOLDEN, U64, utf8
@@ -100,3 +100,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     return (recipe.join(group, "recipe")
             .select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"))
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``exact_duplicates`` keeps."""
+    def key(digest: Column) -> Column:
+        return F.concat_ws(":", F.col("doc_id").cast("string"), digest)
+
+    kept = exact_duplicates(docs).where("kept").select(key(F.col("text_sha256")).alias("_kept"))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # Rows that repeat a doc_id and its text share a key; one of them stays.
+    return (docs.withColumn("_kept", key(F.sha2(text, 256))).join(kept, "_kept", "left_semi")
+            .dropDuplicates(["_kept"]).drop("_kept"))

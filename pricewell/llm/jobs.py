@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.llm.exact_dedup import exact_duplicates
+from pricewell.llm.line_dedup import remove_repeated_lines
+from pricewell.llm.line_rules import line_rules
 from pricewell.llm.near_dedup import near_duplicates
 from pricewell.llm.packing import pack, token_pieces
 from pricewell.llm.pieces import decode_pieces, encode_pieces
@@ -64,3 +66,14 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
     return found.select("doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
                         F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("secrets")).alias("spans"))
+
+
+def host_line_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word and line measures of every document and whether the rules keep it."""
+    return line_rules(table(spark, base_dir, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier one has."""
+    docs = table(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")

@@ -99,15 +99,16 @@ def _found(text: Column, pattern: str, group: int, is_secret) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def secret_spans(docs: DataFrame, model: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``secrets``: all secrets of a text as (start, kind number, end), by start and kind.
+def secret_spans(docs: DataFrame, model: np.ndarray, into: str = "secrets") -> DataFrame:
+    """Add the column ``into``: all secrets of a text as (start, kind number, end), by start and kind.
 
     Places are code points from 0, the end exclusive; kinds are numbered as in
     ``KINDS``. Random strings that touch a span of another kind are left to it.
-    A null or empty text has none. Other columns stay.
+    A null or empty text has none. Other columns stay, but one named ``into``
+    is replaced.
     """
     ratios = F.lit(model)
-    column = F.coalesce(F.col(text).cast("string"), F.lit(""))
+    column = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def random(token: Column) -> Column:
         last = F.aggregate(
@@ -119,19 +120,20 @@ def secret_spans(docs: DataFrame, model: np.ndarray, text: str = "text") -> Data
     def any_length(token: Column) -> Column:
         return F.lit(True)
 
-    made = (docs.withColumn("_assign", _found(column, ASSIGN, 2, lambda value: F.length(value) >= 6))
-            .withColumn("_access", _found(column, ACCESS, 0, any_length))
-            .withColumn("_hex", _found(column, HEX, 0, any_length))
-            .withColumn("_random", _found(column, IDENTIFIER, 0, random)))
-    base = F.concat("_assign", "_access", "_hex")
-    apart = F.filter("_random", lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    made = (docs.withColumn("_secrets_assign", _found(column, ASSIGN, 2, lambda value: F.length(value) >= 6))
+            .withColumn("_secrets_access", _found(column, ACCESS, 0, any_length))
+            .withColumn("_secrets_hex", _found(column, HEX, 0, any_length))
+            .withColumn("_secrets_random", _found(column, IDENTIFIER, 0, random)))
+    base = F.concat("_secrets_assign", "_secrets_access", "_secrets_hex")
+    apart = F.filter("_secrets_random", lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
 
     def of_kind(spans: Column, kind: int) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"),
                                                      s["end"].alias("end")))
 
-    kinds = [of_kind(c, k) for k, c in enumerate((F.col("_assign"), F.col("_access"), F.col("_hex"), apart))]
-    return made.withColumn("secrets", F.array_sort(F.concat(*kinds))).drop("_assign", "_access", "_hex", "_random")
+    kinds = [of_kind(c, k) for k, c in enumerate((F.col("_secrets_assign"), F.col("_secrets_access"), F.col("_secrets_hex"), apart))]
+    return made.withColumn(into, F.array_sort(F.concat(*kinds))).drop(
+        "_secrets_assign", "_secrets_access", "_secrets_hex", "_secrets_random")
 
 
 def span_text(spans: Column) -> Column:
