@@ -132,3 +132,25 @@ def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     own[first[1:] - 1] = False
     ends[first[1:] - 1], ends[own] = offsets[1:], feeds
     return starts, ends, first
+
+
+# 0 space, 1 letters (and every byte of a character beyond ASCII), 2 digits, 3 signs.
+KIND = np.full(256, 3, np.uint8)
+KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+KIND[48:58] = 2
+KIND[SPACE] = 0
+# Letters and digits alone; everything else parts them.
+PLAIN = np.where(KIND % 3 > 0, 1, 0).astype(np.uint8)
+
+
+def runs(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``words``, for runs of bytes of one kind; kind 0 parts them."""
+    lo, hi = int(offsets[0]), int(offsets[-1])
+    kind = kinds[data[lo:hi]]
+    change = np.ones(hi - lo + 1, bool)
+    change[1:-1] = kind[1:] != kind[:-1]
+    change[offsets - lo] = True
+    edges = np.flatnonzero(change)
+    inside = kind[edges[:-1]] > 0
+    starts = edges[:-1][inside] + lo
+    return starts, edges[1:][inside] + lo, np.searchsorted(starts, offsets)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewell.llm.arrow_text import BYTES, SPACE, U64, blocks, counts_to_rows, mix, span_hashes, step, utf8
+from pricewell.llm.arrow_text import BYTES, KIND, U64, blocks, counts_to_rows, mix, runs, span_hashes, step, utf8
 from pricewell.llm.stages import python_ready
 
 BITS = 18
@@ -27,24 +27,10 @@ PASSES = 3
 SCALE = 300.0
 
 TWICE = step(2)
-# 0 space, 1 letters (and every byte of a character beyond ASCII), 2 digits, 3 signs.
-KIND = np.full(256, 3, np.uint8)
-KIND[[*range(65, 91), *range(97, 123), *range(128, 256)]] = 1
-KIND[48:58] = 2
-KIND[SPACE] = 0
-
 
 def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weight numbers of each text's words and word pairs, and how many there are up to each text."""
-    lo, hi = int(offsets[0]), int(offsets[-1])
-    kind = KIND[data[lo:hi]]
-    change = np.ones(hi - lo + 1, bool)
-    change[1:-1] = kind[1:] != kind[:-1]
-    change[offsets - lo] = True
-    edges = np.flatnonzero(change)
-    inside = kind[edges[:-1]] > 0
-    starts, ends = edges[:-1][inside] + lo, edges[1:][inside] + lo
-    first = np.searchsorted(starts, offsets)
+    starts, ends, first = runs(data, offsets, KIND)
     one = span_hashes(data, starts, ends, BYTES)
     two = np.where(one[:-1] == one[1:], TWICE, mix(one[:-1] + mix(one[1:] + step(1))))
     row = counts_to_rows(first)
