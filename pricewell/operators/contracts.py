@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match
-from pricewell.operators.relational import checked_broadcast, latest_per_key
+from pricewell.operators.relational import latest_per_key, numbered
 
 LOOKUP_COLUMNS = ["order_id", "order_line_id", "term_id", "contract_id", "contract_type",
                   "floor_price", "ceiling_price", "pricing_basis"]
@@ -35,7 +35,7 @@ def active_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
     lines = lines.drop(*[c for c in TERM_COLUMNS if c in lines.columns])
     cond = ((lines["customer_id"] == t["_c"]) & (lines["product_id"] == t["_p"])
             & (t["_exp"].isNull() | (t["_exp"] >= lines["order_date"])))
-    joined = lines.join(checked_broadcast(t), cond, "left").drop("_c", "_p", "_exp")
+    joined = lines.join(t, cond, "left").drop("_c", "_p", "_exp")
     chosen = latest_per_key(joined, ["order_id", "order_line_id"],
                             [F.col("effective_date").desc_nulls_last(),
                              F.col("term_id").desc_nulls_last()])
@@ -137,6 +137,4 @@ def contract_leakage(priced: DataFrame) -> DataFrame:
         F.count_if(below).cast("bigint").alias("lines_below_contract"),
         F.sum("quantity_mt").alias("contracted_volume"),
         F.coalesce(F.sum(F.when(below, lost)), F.lit(0.0)).alias("leaked_revenue"))
-    # One row per customer and contract; the ranking sort is range-partitioned.
-    w = Window.orderBy(F.col("leaked_revenue").desc(), "customer_id", "contract_id")
-    return agg.withColumn("leakage_rank", F.row_number().over(w))
+    return numbered(agg, [F.col("leaked_revenue").desc(), "customer_id", "contract_id"], "leakage_rank")

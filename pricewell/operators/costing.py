@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricewell.functions.columns import feedstock_trend, safe_ratio
 from pricewell.operators.contracts import active_terms
 from pricewell.operators.margins import latest_run_order
-from pricewell.operators.relational import checked_broadcast, latest_per_key
+from pricewell.operators.relational import latest_per_key
 
 COST_TO_SERVE_COLUMNS = [
     "product_id", "site_id", "mapping_id", "feedstock_index_code", "cost_id",
@@ -158,11 +158,11 @@ def recommendation_text(change: Column | str) -> Column:
     """Sentence on the feedstock move: direction and size to one decimal."""
     c = F.col(change) if isinstance(change, str) else change
     size = F.abs(c).cast("decimal(18,1)").cast("string")
-    return (F.when(c > 5, F.concat(F.lit("Feedstock prices up "), size,
-                                   F.lit("% - consider price increase")))
-            .when(c < -5, F.concat(F.lit("Feedstock prices down "), size,
-                                   F.lit("% - competitive pricing opportunity")))
-            .otherwise(F.lit("Feedstock prices stable - maintain current pricing")))
+    return (F.when(c > 5, F.concat(F.lit("Raw materials cost "), size,
+                                   F.lit("% more than a week ago: quote higher")))
+            .when(c < -5, F.concat(F.lit("Raw materials cost "), size,
+                                   F.lit("% less than a week ago: room to undercut")))
+            .otherwise(F.lit("Raw material costs have hardly moved: keep the price")))
 
 
 def product_feedstock_change(mapping: DataFrame, index: DataFrame) -> DataFrame:
@@ -225,8 +225,8 @@ def price_quotes(requests: DataFrame, customers: DataFrame, guidance: DataFrame,
     price; the value is quantity times that price.
     """
     chosen = active_terms(requests, terms)
-    region = checked_broadcast(customers.select(
-        "customer_id", F.col("primary_region").alias("region")))
+    region = customers.select(
+        "customer_id", F.col("primary_region").alias("region"))
     # Guidance has one row per product and region: catalog-bounded.
     g = F.broadcast(guidance.select(
         "product_id", F.col("destination_region").alias("region"), "avg_price_30d",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match, month_start, safe_ratio, week_start
-from pricewell.operators.relational import checked_broadcast, latest_per_key
+from pricewell.operators.relational import latest_per_key
 
 MARGIN_COLUMNS = [
     "order_id", "order_line_id", "order_date", "customer_id", "customer_segment",
@@ -113,7 +113,7 @@ def margin_lines(clean: DataFrame, customers: DataFrame, products: DataFrame,
     any site, even one finished after the order; ``costing="asof"`` uses
     the newest run finished on or before the order date.
     """
-    cust = checked_broadcast(customers.select("customer_id", "customer_segment"))
+    cust = customers.select("customer_id", "customer_segment")
     prod = F.broadcast(products.select("product_id", "product_family",
                                        "standard_cost_per_mt", "target_margin_pct"))
     j = clean.join(cust, "customer_id", "left").join(prod, "product_id", "left")

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.operators.margins import PROBLEM_STATUSES
-from pricewell.operators.relational import checked_broadcast
 
 
 @dataclass(frozen=True)
@@ -30,19 +29,19 @@ class Named:
 def _dimensions() -> list[Named]:
     c = F.col
     return [
-        Named("product_name", c("product_name"), ("product", "chemical"), "Product name"),
-        Named("product_family", c("product_family"), ("family", "product type", "chemical family"),
+        Named("product_name", c("product_name"), ("item", "material"), "Product name"),
+        Named("product_family", c("product_family"), ("range",),
               "Product family"),
-        Named("product_category", c("product_category"), ("category",), "Product category"),
-        Named("customer_name", c("customer_name"), ("customer",), "Customer name"),
-        Named("customer_segment", c("customer_segment"), ("segment",), "Customer segment"),
-        Named("customer_tier", c("customer_tier"), ("tier",), "Customer tier"),
-        Named("sales_region", c("sales_region"), ("region", "sales region", "geography"),
+        Named("product_category", c("product_category"), ("kind of product",), "Product category"),
+        Named("customer_name", c("customer_name"), ("buyer", "account"), "Customer name"),
+        Named("customer_segment", c("customer_segment"), ("market",), "Customer segment"),
+        Named("customer_tier", c("customer_tier"), ("account tier",), "Customer tier"),
+        Named("sales_region", c("sales_region"), ("where sold", "territory"),
               "Sales region"),
-        Named("sales_channel", c("sales_channel"), ("channel",), "Sales channel"),
-        Named("deal_status", c("deal_status"), ("deal status", "pricing status", "margin status"),
+        Named("sales_channel", c("sales_channel"), ("route to market",), "Sales channel"),
+        Named("deal_status", c("deal_status"), ("deal health",),
               "Margin class of the line"),
-        Named("order_date", c("order_date"), ("date", "transaction date"), "Order date"),
+        Named("order_date", c("order_date"), ("day",), "Order date"),
         Named("order_month", F.trunc(c("order_date"), "month"), ("month",), "Order month"),
         Named("order_quarter", F.quarter(c("order_date")), ("quarter",), "Calendar quarter"),
         Named("order_year", F.year(c("order_date")), ("year",), "Calendar year"),
@@ -52,21 +51,21 @@ def _dimensions() -> list[Named]:
 def _metrics() -> list[Named]:
     c = F.col
     return [
-        Named("total_revenue", F.sum(c("net_revenue")), ("revenue", "net revenue", "sales"),
+        Named("total_revenue", F.sum(c("net_revenue")), ("turnover", "money in"),
               "Total net revenue"),
-        Named("total_volume", F.sum(c("quantity_mt")), ("volume", "quantity", "tons"),
+        Named("total_volume", F.sum(c("quantity_mt")), ("tonnes", "how much"),
               "Total volume in metric tonnes"),
-        Named("total_margin", F.sum(c("margin")), ("margin", "profit", "gross margin"),
+        Named("total_margin", F.sum(c("margin")), ("earnings",),
               "Total margin"),
-        Named("avg_margin_pct", F.avg(c("margin_pct")), ("margin percent", "margin %"),
+        Named("avg_margin_pct", F.avg(c("margin_pct")), ("margin rate",),
               "Mean of line margin percentages"),
-        Named("avg_selling_price", F.avg(c("unit_price")), ("price", "asp", "selling price"),
+        Named("avg_selling_price", F.avg(c("unit_price")), ("price per tonne",),
               "Mean selling price per tonne"),
-        Named("deal_count", F.countDistinct(c("order_id")), ("deals", "orders", "number of deals"),
+        Named("deal_count", F.countDistinct(c("order_id")), ("order count",),
               "Distinct orders"),
         Named("underpriced_deals",
               F.sum(F.when(c("deal_status").isin(*PROBLEM_STATUSES), 1).otherwise(0))
-              .cast("bigint"), ("underpriced", "problem deals"),
+              .cast("bigint"), ("weak deals",),
               "Lines priced at a loss or below half the target margin"),
     ]
 
@@ -77,8 +76,11 @@ class SemanticModel:
         self.metrics = {m.name: m for m in metrics}
         self._alias = {}
         for kind, items in (("dimension", dimensions), ("metric", metrics)):
-            for it in items:
-                for word in (it.name, *it.synonyms):
+            # "sales_region" is also "sales region" and, as no other name ends so, "region".
+            last = [it.name.rsplit("_", 1)[-1] for it in items]
+            for it, end in zip(items, last):
+                short = (end,) if last.count(end) == 1 else ()
+                for word in (it.name, it.name.replace("_", " "), *short, *it.synonyms):
                     self._alias[(kind, word.lower().strip())] = it.name
 
     def resolve(self, kind: str, word: str) -> str:
@@ -101,7 +103,7 @@ def margin_model() -> SemanticModel:
 
 def metric_view(margins: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Margin lines with the descriptive columns the dimensions name."""
-    cust = checked_broadcast(customers.select("customer_id", "customer_name", "customer_tier"))
+    cust = customers.select("customer_id", "customer_name", "customer_tier")
     prod = F.broadcast(products.select("product_id", "product_name", "product_category"))
     return margins.join(cust, "customer_id", "left").join(prod, "product_id", "left")
 

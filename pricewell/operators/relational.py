@@ -1,4 +1,4 @@
-"""Generic relational building blocks: latest row per key, checked broadcasts."""
+"""Generic relational building blocks: latest row per key, row numbers, filters."""
 
 from __future__ import annotations
 
@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side a job will broadcast after counting it.
-BROADCAST_MAX_ROWS = 2_000_000
+from pricewell.session import shared_dir
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -25,16 +24,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out if rank_col else out.drop(name)
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side proven small by a bounded count.
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in one order, without gathering them in one task.
 
-    The count reads at most ``max_rows + 1`` rows. Beyond the bound the side
-    is returned unhinted and the join falls back to a shuffle join, where
-    adaptive execution still splits skewed keys.
+    Rows are sorted over many tasks and numbered within each; then every task's
+    rows get the number of rows before them.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    shared_dir(df.sparkSession)
+    placed = df.sort(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    sizes = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
+    # One row per task of the sort.
+    before = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
+    return (placed.join(before, "_part")
+            .withColumn(name, (F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1).cast("int"))
+            .drop("_part", "_at", "_before"))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -50,10 +54,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def slice_rows(df: DataFrame, where: dict | None = None, not_null: Sequence[str] = (),
-               positive: Sequence[str] = ()) -> DataFrame:
-    """Optional filters: equality, ``IN`` for lists, case-sensitive ``LIKE`` for
-    strings holding ``%`` or ``_``, ``IS NULL`` for None; then not-null and
-    positivity checks. Every condition is a native predicate, so it reaches
+               positive: Sequence[str] = (), like: dict[str, str] | None = None) -> DataFrame:
+    """Optional filters: equality, ``IN`` for lists, ``IS NULL`` for None;
+    case-sensitive ``LIKE`` patterns in ``like``; then not-null and positivity
+    checks. Every condition is a native predicate, so it reaches
     the Parquet scan where the column allows."""
     out = df
     for name, value in (where or {}).items():
@@ -62,10 +66,10 @@ def slice_rows(df: DataFrame, where: dict | None = None, not_null: Sequence[str]
             out = out.filter(c.isNull())
         elif isinstance(value, (list, tuple, set, frozenset)):
             out = out.filter(c.isin(*value))
-        elif isinstance(value, str) and ("%" in value or "_" in value):
-            out = out.filter(c.like(value))
         else:
             out = out.filter(c == value)
+    for name, pattern in (like or {}).items():
+        out = out.filter(F.col(name).like(pattern))
     for name in not_null:
         out = out.filter(F.col(name).isNotNull())
     for name in positive:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pricewell.functions.columns import snippet
-from pricewell.operators.relational import checked_broadcast, latest_per_key
+from pricewell.operators.relational import latest_per_key
 from pricewell.session import ship_package
 
 CHUNK_COLUMNS = ["report_id", "chunk_index", "chunk_text", "chemical_name", "region",
@@ -83,7 +83,7 @@ def search(chunks: DataFrame, post: DataFrame, queries: DataFrame, k: int = 10,
     """
     qterms = (queries.select("query", "chemical_filter",
                              F.explode(F.array_distinct(terms(F.col("query")))).alias("term")))
-    wanted = checked_broadcast(qterms.select("term").distinct())
+    wanted = qterms.select("term").distinct()
     hits = post.join(wanted, "term", "left_semi")
     dfreq = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     # Document lengths come from the postings, so the text is tokenized once;
@@ -98,7 +98,7 @@ def search(chunks: DataFrame, post: DataFrame, queries: DataFrame, k: int = 10,
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("tf")
     norm = tf + k1 * (1 - b + b * F.col("dl") / avgdl)
-    scored = (hits.join(checked_broadcast(qterms), "term")
+    scored = (hits.join(qterms, "term")
               .join(F.broadcast(dfreq), "term")
               .join(docs.select("report_id", "_chem", "dl"), "report_id")
               .filter(F.col("chemical_filter").isNull() | (F.col("_chem") == F.col("chemical_filter")))

@@ -8,6 +8,7 @@ skew-join rule, and small shuffle partitions are coalesced.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -58,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="pricewell-")

@@ -71,10 +71,9 @@ def load_reference_tables(spark: SparkSession, base_dir: str, out_dir: str,
          .write.mode("overwrite").parquet(f"{out_dir}/accepted/{t}"))
         data_cols = [c for c in rows.columns if c != "reject_reason"]
         (rows.filter(F.col("reject_reason").isNotNull())
-         .select(F.lit(t).alias("table_name"), "reject_reason",
-                 F.to_json(F.struct(*data_cols)).alias("row_json"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("table_name").parquet(quarantine))
+         .select("reject_reason", F.to_json(F.struct(*data_cols)).alias("row_json"))
+         # A folder per table is replaced also where nothing is rejected now.
+         .write.mode("overwrite").parquet(f"{quarantine}/table_name={t}"))
     counts = None
     for t in tables:
         accepted = spark.read.parquet(f"{out_dir}/accepted/{t}").select(

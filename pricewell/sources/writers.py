@@ -60,11 +60,7 @@ def latest_version(store: DataFrame, version_col: str = "model_version",
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
-    """A short digest of input datasets: total bytes, file count and modification time.
-
-    One file-system call per dataset (a content summary and a status), so it
-    stays cheap however many files a dataset holds.
-    """
+    """A short digest of input datasets: every file's path, length and modification time."""
     import hashlib
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -72,10 +68,14 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     for p in paths:
         path = jvm.org.apache.hadoop.fs.Path(p)
         fs = path.getFileSystem(conf)
-        summary = fs.getContentSummary(path)
-        status = fs.getFileStatus(path)
-        digest.update(f"{p}|{summary.getLength()}|{summary.getFileCount()}|"
-                      f"{status.getModificationTime()}".encode())
+        folders, states = [path], []
+        while folders:
+            for f in fs.listStatus(folders.pop()):
+                if f.isDirectory():
+                    folders.append(f.getPath())
+                else:
+                    states.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+        digest.update("\n".join([p, *sorted(states)]).encode())
     return digest.hexdigest()[:20]
 
 

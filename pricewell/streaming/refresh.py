@@ -27,15 +27,10 @@ from pyspark.sql import functions as F
 
 from pricewell.operators import market as mk
 from pricewell.operators import search as se
-from pricewell.operators.relational import checked_broadcast, latest_per_key
+from pricewell.operators.relational import latest_per_key
 from pricewell.sources import schemas
 
 
-# Series codes touched by one batch that are listed as a partition filter;
-# beyond this the codes are joined instead.
-MAX_TOUCHED = 5_000
-
-
 def _stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None,
             max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schemas.schema(table))
@@ -79,19 +74,14 @@ def ingest_market_feed(spark: SparkSession, source_dir: str, out_dir: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(F.col("index_code").isNotNull())
+        if rows.isEmpty():
+            return
         # Raw rows are kept per batch and series, so the history of the touched
         # series is read by partition pruning instead of scanning every series.
         (rows.write.mode("overwrite").partitionBy("index_code")
          .parquet(f"{raw_dir}/batch_id={batch_id}"))
         kept = spark.read.parquet(raw_dir).filter(F.col("batch_id") <= batch_id)
-        touched = [r["index_code"] for r in spark.read.parquet(f"{raw_dir}/batch_id={batch_id}")
-                   .select("index_code").distinct().limit(MAX_TOUCHED + 1).collect()]
-        if len(touched) > MAX_TOUCHED:
-            codes = checked_broadcast(spark.read.parquet(f"{raw_dir}/batch_id={batch_id}")
-                                      .select("index_code").distinct())
-            series = kept.join(codes, "index_code", "left_semi")
-        else:
-            series = kept.filter(F.col("index_code").isin(*touched))
+        series = kept.join(rows.select("index_code").distinct(), "index_code", "left_semi")
         series = series.drop("batch_id")
         index = mk.series_statistics(mk.corrected_prices(series)).select(*mk.MARKET_INDEX_COLUMNS)
         index.write.mode("overwrite").parquet(f"{index_dir}/batch_id={batch_id}")

@@ -21,7 +21,8 @@ from pricewell.sources.views import register_views, run_sql
 
 def test_slice_rows(spark):
     df = spark.createDataFrame([("a", 1.0), ("ab", -1.0), ("b", None), (None, 2.0)], "k string, v double")
-    assert slice_rows(df, {"k": "a%"}).count() == 2
+    assert slice_rows(df, like={"k": "a%"}).count() == 2
+    assert slice_rows(df, {"k": "a%"}).count() == 0
     assert slice_rows(df, {"k": ["a", "b"]}, not_null=["v"]).count() == 1
     assert slice_rows(df, positive=["v"]).count() == 2
     assert slice_rows(df, {"k": None}).count() == 1

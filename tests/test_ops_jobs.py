@@ -44,7 +44,7 @@ def test_reference_rejects_are_quarantined(spark, odd_dir, tmp_path):
 
 
 def test_metric_synonyms_and_filters(spark, sf_mid):
-    a = oj.metric_query(spark, sf_mid, metrics=["margin", "deals"], by=["geography"],
+    a = oj.metric_query(spark, sf_mid, metrics=["earnings", "order count"], by=["territory"],
                         where={"family": "POLYOLEFINS", "quarter": 3}).toPandas()
     m = margins(tables(spark, sf_mid)).toPandas()
     sub = m[(m.product_family == "POLYOLEFINS") & (pd.to_datetime(m.order_date).dt.quarter == 3)]
@@ -124,7 +124,7 @@ def test_lagged_correlation_matches_brute_force(spark, sf_mid):
             sel = got[(got.product_id == pid) & (got.lag_weeks == lag)
                       & ((got.sales_region == reg) if not pd.isna(reg) else got.sales_region.isna())]
             if len(dd) == 0:
-                assert len(sel) == 0
+                assert sel.n.tolist() == [0] and sel.r.isna().all()
                 continue
             r = sel.iloc[0]
             assert r.n == len(dd)
