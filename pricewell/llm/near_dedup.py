@@ -8,10 +8,10 @@ similarity of their sets reaches ``percent`` / 100.
 1. Every text becomes a SuperMinHash signature. Documents with equal sets
    are one from here on.
 2. The signature's bands name buckets. In each bucket all members are
-   compared with the smallest one, first by a few bits of their signatures,
-   then on their full sets.
+   compared with one of them, the one that shares most buckets, first by a
+   few bits of their signatures, then on their full sets.
 3. Union-find groups the links. Members of buckets that still hold several
-   groups may be linked past the smallest member. Two sets this similar share
+   groups may be linked past that one. Two sets this similar share
    one of their rarest shingles, so those members are matched on these
    shingles, which finds every link between their groups without comparing
    all pairs of a large bucket.
@@ -123,7 +123,7 @@ def _sign(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
-            for i, j in blocks(offsets):
+            for i, j in blocks(offsets, 1 << 18):
                 sets, first = shingles(data, offsets[i:j + 1], size)
                 n = np.diff(first)
                 total = np.concatenate([[U64(0)], np.cumsum(mix(sets ^ GOLDEN), dtype=U64)])
@@ -225,9 +225,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                   .agg(F.min("doc_id").alias("id"), *(F.first(c).alias(c) for c in ("bands", "s0", "s1", "s2", "s3"))))
     bits = sets.select("id", "s0", "s1", "s2", "s3")
     member = sets.select("id", F.explode("bands").alias("bucket"))
-    centre = member.groupBy("bucket").agg(F.min("id").alias("centre"), F.max("id").alias("last"),
-                                          F.count("*").alias("members")).where("centre < last").drop("last")
-    shared = stored(member.join(centre, "bucket"))
+    crowded = member.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    shared = stored(member.join(crowded, "bucket"))
+    # The original of a group shares more buckets than its copies do.
+    fame = shared.groupBy("id").agg(F.sum("members").alias("fame"))
+    centre = (shared.join(fame, "id").groupBy("bucket")
+              .agg(F.max(F.struct("fame", (-F.col("id")).alias("less"))).alias("most"))
+              .select("bucket", (-F.col("most.less")).alias("centre")))
 
     def texts_of(ids: DataFrame) -> DataFrame:
         """One text for each id, with the other columns of ``ids``."""
@@ -247,8 +251,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 .select("a", "b", "text_a", "text_b"))
         return stored(python_ready(both).mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
 
-    stars = similar_bits(shared.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-                         .distinct())
+    stars = similar_bits(shared.join(centre, "bucket").where("id <> centre")
+                         .select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
     links = confirmed(stars, texts_of(stars.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     group = stored(components(links))
 
