@@ -47,20 +47,22 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, total
 
 
-def train(examples: list[tuple[np.ndarray, int]], passes: int = PASSES) -> tuple[np.ndarray, float]:
-    """Weights and intercept by FTRL over (weight numbers, label 0 or 1), example by example."""
+def features(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct weight numbers of a text and their values; the last is the intercept's."""
+    i, count = np.unique(grams, return_counts=True)
+    return np.append(i, 1 << BITS).astype(np.int32), np.append(shares(count, len(grams)), 1.0).astype(np.float32)
+
+
+def train(examples: list[tuple[np.ndarray, np.ndarray, int]], passes: int = PASSES) -> tuple[np.ndarray, float]:
+    """Weights and intercept by FTRL over (numbers, values, label 0 or 1), example by example."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weight(i):
         return np.where(np.abs(z[i]) <= L1, 0.0,
                         (np.sign(z[i]) * L1 - z[i]) / ((BETA + np.sqrt(n[i])) / ALPHA + L2))
 
-    made = []
-    for grams, label in examples:
-        i, count = np.unique(grams, return_counts=True)
-        made.append((np.append(i, 1 << BITS), np.append(shares(count, len(grams)), 1.0), label))
     for _ in range(passes):
-        for i, x, label in made:
+        for i, x, label in examples:
             w = weight(i)
             g = (1 / (1 + np.exp(-(w @ x))) - label) * x
             z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / ALPHA * w
@@ -102,7 +104,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, most: int = 8000) -> tuple
             labels_of = batch.column(1).to_pylist()
             for i, j in blocks(offsets):
                 grams, total = ngrams(data, offsets[i:j + 1])
-                made += [(grams[total[k]:total[k + 1]], labels_of[i + k]) for k in range(j - i)]
+                made += [(*features(grams[total[k]:total[k + 1]]), labels_of[i + k]) for k in range(j - i)]
         weights, intercept = train(made)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([intercept])], ["w", "b"])
 

@@ -17,9 +17,9 @@ import numpy as np
 import pyarrow as pa
 
 # Words whose ids a worker keeps. More words are encoded again where they occur.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
 # Texts are split into words in stretches of about so many characters.
-STRETCH = 1 << 21
+STRETCH = 1 << 20
 
 MARKED = re.compile(" +[^ ]*")
 AFTER_WORD = re.compile("[^ ](?= )")
@@ -124,7 +124,7 @@ def id_lists(ids: list[bytes]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
-def text_groups(column: pa.Array, rows: int = 500) -> Iterator[tuple[int, list[str]]]:
+def text_groups(column: pa.Array, rows: int = 200) -> Iterator[tuple[int, list[str]]]:
     """A batch's texts, some rows at a time, with the first row's number; null is empty."""
     for i in range(0, len(column), rows):
         yield i, [x or "" for x in column.slice(i, rows).to_pylist()]
