@@ -69,27 +69,31 @@ def index_price_asof(keys: DataFrame, corrected: DataFrame) -> DataFrame:
             .select("index_code", F.col("d").alias("key_date"), "asof_price"))
 
 
-def cumulative_term_volume(lines: DataFrame) -> DataFrame:
-    """Running quantity per term from its effective date through each line.
-
-    Lines are ordered by (order_date, order_id, order_line_id). The sum is
-    split in two so no single task holds all lines of a large contract:
-    daily totals per term are summed over earlier days (one small row per
-    term and day), and the running sum within a day is a window over that
-    term and day only.
+def cumulative_contract_volume(lines: DataFrame) -> DataFrame:
+    """Running quantity of a customer and product in a contract.
+
+    For each line it counts from the effective date of the line's own term,
+    over all terms of the contract, in the order of (order_date, order_id,
+    order_line_id). The sum is split in two so no single task holds all lines
+    of a large contract: daily totals are summed over earlier days (one small
+    row per term start and day), and the running sum within a day is a window
+    over that day only.
     """
-    counted = lines.withColumn("_q", F.when(F.col("order_date") >= F.col("effective_date"),
-                                            F.col("quantity_mt")).otherwise(F.lit(0.0)))
-    daily = counted.groupBy("term_id", "order_date").agg(F.sum("_q").alias("_day_q"))
-    before = (daily.withColumn("_prior", F.coalesce(F.sum("_day_q").over(
-        Window.partitionBy("term_id").orderBy("order_date")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
-        .select("term_id", "order_date", "_prior"))
-    within = Window.partitionBy("term_id", "order_date").orderBy("order_id", "order_line_id")
-    return (counted.withColumn("_today", F.sum("_q").over(within))
-            .join(before, ["term_id", "order_date"])
-            .withColumn("cumulative_mt", F.col("_prior") + F.col("_today"))
-            .drop("_q", "_prior", "_today"))
+    deal = ["customer_id", "product_id", "_contract"]
+    lines = lines.withColumn("_contract", F.coalesce("contract_id", F.lit("")))
+    daily = lines.groupBy(*deal, "order_date").agg(F.sum("quantity_mt").alias("_day_q"))
+    starts = lines.select(*deal, "effective_date").distinct()
+    earlier = (Window.partitionBy(*deal, "effective_date").orderBy("order_date")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (daily.join(starts, deal).filter(F.col("order_date") >= F.col("effective_date"))
+              .select(*deal, "effective_date", "order_date",
+                      F.sum("_day_q").over(earlier).alias("_prior")))
+    within = Window.partitionBy(*deal, "order_date").orderBy("order_id", "order_line_id")
+    today = F.when(F.col("order_date") >= F.col("effective_date"), F.col("_today"))
+    return (lines.withColumn("_today", F.sum("quantity_mt").over(within))
+            .join(before, [*deal, "effective_date", "order_date"], "left")
+            .withColumn("cumulative_mt", F.coalesce("_prior", F.lit(0.0)) + F.coalesce(today, F.lit(0.0)))
+            .drop("_contract", "_prior", "_today"))
 
 
 def priced_contract_lines(lines: DataFrame, terms: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def priced_contract_lines(lines: DataFrame, terms: DataFrame, corrected: DataFra
     discount = first_match([(cum >= F.col("volume_tier_2_mt"), F.col("volume_tier_2_discount")),
                             (cum >= F.col("volume_tier_1_mt"), F.col("volume_tier_1_discount"))],
                            0.0)
-    return (cumulative_term_volume(priced.withColumn("_base", base))
+    return (cumulative_contract_volume(priced.withColumn("_base", base))
             .withColumn("tier_discount_pct", discount.cast("double"))
             .withColumn("contract_price", clamped * (1 - F.col("tier_discount_pct") / 100))
             .withColumn("price_gap", F.col("unit_price") - F.col("contract_price")))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pricewell.functions.columns import clip_log, elasticity_class, first_match, pricing_strategy
 from pricewell.functions.columns import significance_stars
 from pricewell.functions.stats import chi2_p_value
-from pricewell.operators.features import FAMILIES
 from pricewell.operators.regression import fit_summary, fitted, grouped_ols
 
 CONTROLS = (("fuel_cpi", "cpi_z"), ("indust_prod", "ip_z"))
@@ -202,40 +201,49 @@ def monthly_family_panel(training: DataFrame, floor: float = 0.01) -> DataFrame:
                     "fuel_cpi"))
 
 
-def _price_col(fam: str) -> str:
-    return f"lnp_{fam.lower()}"
+def product_families(panel: DataFrame) -> list[str]:
+    """All product families of the panel in ascending order.
+
+    An empty panel has one nameless family, so that the steps after it keep
+    their columns.
+    """
+    rows = panel.select("product_family").where("product_family IS NOT NULL").distinct().collect()
+    return sorted(r.product_family for r in rows) or [""]
 
 
-def cross_design(panel: DataFrame, families: Sequence[str] = FAMILIES) -> DataFrame:
+def cross_design(panel: DataFrame, families: Sequence[str]) -> DataFrame:
     """One equation row per complete (month, region) and demand family.
 
-    The panel is pivoted on the fixed family list; rows missing any family
-    (or the indicator) are dropped; fuel CPI is standardized over the kept
-    rows (scalar subqueries, no window).
+    The panel is pivoted on ``families``, whose log prices become ``lnp_0``,
+    ``lnp_1`` and so on; rows missing any family (or the indicator) are
+    dropped; fuel CPI is standardized over the kept rows (scalar subqueries,
+    no window).
     """
     wide = panel.groupBy("month", "sales_region").pivot("product_family", list(families)).agg(
-        F.first("ln_q", ignorenulls=True).alias("q"), F.first("ln_p", ignorenulls=True).alias("p"),
-        F.first("fuel_cpi", ignorenulls=True).alias("f"))
-    fuel = sum((F.col(f"{f}_f") for f in families), F.lit(0.0)) / len(families)
+        F.first("ln_q", ignorenulls=True), F.first("ln_p", ignorenulls=True),
+        F.first("fuel_cpi", ignorenulls=True))
+    at = range(len(families))
+    values = [f"{kind}_{i}" for i in at for kind in ("q", "lnp", "f")]
+    wide = wide.toDF("month", "sales_region", *values)
+    fuel = sum((F.col(f"f_{i}") for i in at), F.lit(0.0)) / len(families)
     cond = F.lit(True)
-    for f in families:
-        cond = cond & F.col(f"{f}_q").isNotNull() & F.col(f"{f}_p").isNotNull() \
-            & F.col(f"{f}_f").isNotNull()
+    for c in values:
+        cond = cond & F.col(c).isNotNull()
     complete = wide.filter(cond).withColumn("_fuel", fuel)
     mu = complete.select(F.avg("_fuel")).scalar()
     sd = complete.select(F.stddev_samp("_fuel")).scalar()
-    eqs = F.array(*[F.struct(F.lit(f).alias("demand_family"), F.col(f"{f}_q").alias("y"))
-                    for f in families])
+    eqs = F.array(*[F.struct(F.lit(f).alias("demand_family"), F.col(f"q_{i}").alias("y"))
+                    for i, f in enumerate(families)])
     return complete.select(
         "month", "sales_region", F.inline(eqs),
-        *[F.col(f"{f}_p").alias(_price_col(f)) for f in families],
+        *[f"lnp_{i}" for i in at],
         F.coalesce(F.try_divide(F.col("_fuel") - mu, sd), F.lit(0.0)).alias("fuel_z"))
 
 
-def cross_elasticity(design: DataFrame, families: Sequence[str] = FAMILIES,
+def cross_elasticity(design: DataFrame, families: Sequence[str],
                      substitute: float = 0.05, alpha: float = 0.05) -> DataFrame:
     """Elasticity matrix: row = demand family, column = price family."""
-    xs = [_price_col(f) for f in families] + ["fuel_z"]
+    xs = [f"lnp_{i}" for i in range(len(families))] + ["fuel_z"]
     fits = grouped_ols(design, ["demand_family"], xs, "y")
     cells = F.array(*[F.struct(F.lit(f).alias("price_family"), F.col("coef")[i].alias("elasticity"),
                                F.col("se")[i].alias("std_error"),
@@ -253,6 +261,25 @@ def cross_elasticity(design: DataFrame, families: Sequence[str] = FAMILIES,
                        rel.alias("relationship_type"), "n_observations")
 
 
+def elasticity_matrix(matrix: DataFrame) -> DataFrame:
+    """The matrix in wide form: one row per demand family, price families in ascending order."""
+    cells = F.array_sort(F.collect_list(F.struct("price_family", "elasticity", "p_value")))
+
+    def related(kind: str):
+        return F.count_if(F.col("relationship_type") == kind).cast("bigint")
+
+    return (matrix.groupBy("demand_family")
+            .agg(cells.alias("_cells"),
+                 F.max(F.when(F.col("is_own_price"), F.col("elasticity"))).alias("own_elasticity"),
+                 related("substitute").alias("substitute_count"),
+                 related("complement").alias("complement_count"),
+                 related("independent").alias("independent_count"))
+            .select("demand_family", F.col("_cells.price_family").alias("price_families"),
+                    F.col("_cells.elasticity").alias("elasticities"),
+                    F.col("_cells.p_value").alias("p_values"), "own_elasticity",
+                    "substitute_count", "complement_count", "independent_count"))
+
+
 def top_substitutes(matrix: DataFrame, k: int = 5) -> DataFrame:
     return (matrix.filter(F.col("relationship_type") == "substitute")
             .orderBy(F.col("elasticity").desc(), "demand_family", "price_family")

@@ -194,17 +194,28 @@ def _grad(x: np.ndarray, p0, q0, c, e) -> np.ndarray:
 def solve_box(p0, q0, c, e, lo, hi, levels: int = GRID_LEVELS, max_iter: int = 3000) -> np.ndarray:
     """Maximize sum (P_i - c_i) Q_i(P) within lo <= P <= hi.
 
-    Starts from baseline prices clipped to the box, the best point of a
-    ``levels``-per-family grid, and the box corners, then runs projected
-    gradient ascent in log prices with backtracking from the best few.
-    Every accepted step improves the objective, so the result is never
-    worse than any start.
+    Starts from baseline prices clipped to the box and from all families at
+    the same one of ``levels`` steps between their bounds. From each start it
+    moves one family at a time to its best level until none gains, then runs
+    projected gradient ascent in log prices with backtracking from the best
+    few. Work grows with the square of the family count, and every accepted
+    step improves the objective.
     """
     xl, xh = np.log(lo / p0), np.log(hi / p0)
     m = len(p0)
-    axes = [np.log(np.linspace(lo[i], hi[i], levels) / p0[i]) for i in range(m)]
-    mesh = np.stack(np.meshgrid(*axes, indexing="ij"), axis=-1).reshape(-1, m)
-    starts = np.vstack([np.clip(np.zeros(m), xl, xh), mesh, xl, xh])
+    grid = np.log(np.linspace(lo, hi, levels) / p0)
+    starts = np.vstack([np.clip(np.zeros(m), xl, xh), grid])
+    for start in starts:
+        value, gained = _objective(start[None, :], p0, q0, c, e)[0][0], True
+        while gained:
+            gained = False
+            for i in range(m):
+                moved = np.tile(start, (levels, 1))
+                moved[:, i] = grid[:, i]
+                values = _objective(moved, p0, q0, c, e)[0]
+                k = int(np.argmax(values))
+                if values[k] > value:
+                    start[:], value, gained = moved[k], values[k], True
     vals, _, _ = _objective(starts, p0, q0, c, e)
     order = np.argsort(-vals)[:3]
     best_x, best_v = starts[order[0]], vals[order[0]]

@@ -6,8 +6,9 @@ command line (``python -m pricewell``) runs a job by name and writes it out.
 
 from __future__ import annotations
 
-from pricewell.plans import (cost_jobs, elasticity_jobs, margin_jobs, market_jobs, model_jobs,
-                             ops_jobs, pricing_jobs, report_jobs, stream_jobs)
+from pricewell.plans import (account_jobs, cost_jobs, elasticity_jobs, margin_jobs,
+                             market_jobs, model_jobs, ops_jobs, pricing_jobs, report_jobs,
+                             stream_jobs)
 
 JOBS = {
     "load_order_lines": margin_jobs.load_order_lines_result,
@@ -105,4 +106,9 @@ JOBS = {
     "asof_margin_mart": margin_jobs.asof_margin_mart,
     "blended_cost_to_serve": cost_jobs.blended_cost_to_serve,
     "site_capacity_utilization": cost_jobs.site_capacity_utilization,
+    "elasticity_matrix": elasticity_jobs.elasticity_matrix,
+    "customer_price_realization": account_jobs.customer_price_realization,
+    "contract_renewals": account_jobs.contract_renewals,
+    "price_volume_mix": account_jobs.price_volume_mix,
+    "carbon_trace": account_jobs.carbon_trace,
 }

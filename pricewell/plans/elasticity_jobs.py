@@ -44,7 +44,10 @@ def own_result(t: Tables) -> DataFrame:
 
 
 def cross_matrix(t: Tables) -> DataFrame:
-    return el.cross_elasticity(el.cross_design(el.monthly_family_panel(training(t))))
+    """Elasticities between all product families that the training rows hold."""
+    panel = el.monthly_family_panel(training(t))
+    families = el.product_families(panel)
+    return el.cross_elasticity(el.cross_design(panel, families), families)
 
 
 def estimate_own_elasticity(spark: SparkSession, base_dir: str, version: str = OWN_VERSION,
@@ -61,6 +64,10 @@ def estimate_cross_elasticity(spark: SparkSession, base_dir: str, version: str =
     return read_version(spark, path, version).select(*el.CROSS_COLUMNS)
 
 
+def elasticity_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return el.elasticity_matrix(cross_matrix(tables(spark, base_dir)))
+
+
 def breusch_pagan(spark: SparkSession, base_dir: str) -> DataFrame:
     design, fits = own_parts(tables(spark, base_dir))
     return el.breusch_pagan(design, fits)

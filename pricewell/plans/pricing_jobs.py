@@ -26,7 +26,9 @@ from pricewell.sources.tables import Tables
 def inputs(t: Tables) -> tuple[DataFrame, DataFrame]:
     """Staged portfolio baseline and elasticity matrix of the markets."""
     train = training(t)
-    matrix = stage(el.cross_elasticity(el.cross_design(el.monthly_family_panel(train))))
+    panel = el.monthly_family_panel(train)
+    families = el.product_families(panel)
+    matrix = stage(el.cross_elasticity(el.cross_design(panel, families), families))
     base = stage(pr.portfolio(fe.portfolio_baseline(train), matrix))
     return base, matrix
 

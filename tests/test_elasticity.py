@@ -135,15 +135,17 @@ def test_own_elasticity_matches_numpy(own_parts):
 def test_cross_elasticity_matches_numpy(spark, sf_mid):
     t = tables(spark, sf_mid)
     train = mj.training(t)
-    design = el.cross_design(el.monthly_family_panel(train)).toPandas()
-    matrix = el.cross_elasticity(spark.createDataFrame(design)).toPandas()
+    panel = el.monthly_family_panel(train)
+    families = el.product_families(panel)
+    design = el.cross_design(panel, families).toPandas()
+    matrix = el.cross_elasticity(spark.createDataFrame(design), families).toPandas()
     assert len(matrix) == 36
-    xs = [f"lnp_{f.lower()}" for f in el.FAMILIES] + ["fuel_z"]
-    for fam in el.FAMILIES[:3]:
+    xs = [f"lnp_{i}" for i in range(6)] + ["fuel_z"]
+    for fam in families[:3]:
         sub = design[design.demand_family == fam]
         beta, se, _, _ = _ols(sub[xs].to_numpy(float), sub.y.to_numpy(float))
         got = matrix[matrix.demand_family == fam].set_index("price_family")
-        for i, pf in enumerate(el.FAMILIES):
+        for i, pf in enumerate(families):
             assert got.loc[pf, "elasticity"] == pytest.approx(beta[1 + i], rel=1e-7, abs=1e-9)
             assert got.loc[pf, "std_error"] == pytest.approx(se[1 + i], rel=1e-6)
         assert (got.loc[fam, "relationship_type"]) == "own_price"
@@ -168,3 +170,26 @@ def test_regional_elasticity_matches_numpy(spark, sf_mid):
                                           rel=1e-6, abs=1e-12)
         checked += 1
     assert checked > 10
+
+
+def test_every_family_has_a_row_and_a_column(spark):
+    # Made-up months of seven families, one with a dot and a space in its name.
+    rng = np.random.default_rng(5)
+    names = [f"FAMILY_{i}" for i in range(6)] + ["NO. 7"]
+    rows = [(f"2024-{m:02d}-01", region, f, float(rng.normal()), float(rng.normal()), 100.0 + m)
+            for m in range(1, 13) for region in ("ASIA", "EUROPE") for f in names]
+    panel = spark.createDataFrame(
+        rows, "month string, sales_region string, product_family string, ln_q double, ln_p double, fuel_cpi double")
+    families = el.product_families(panel)
+    matrix = el.cross_elasticity(el.cross_design(panel, families), families)
+    wide = el.elasticity_matrix(matrix).toPandas()
+    assert sorted(wide.demand_family) == names
+    long = matrix.toPandas().set_index(["demand_family", "price_family"])
+    for r in wide.itertuples():
+        assert list(r.price_families) == names
+        assert list(r.elasticities) == pytest.approx([long.loc[(r.demand_family, p), "elasticity"] for p in names])
+        assert r.own_elasticity == pytest.approx(long.loc[(r.demand_family, r.demand_family), "elasticity"])
+        assert r.substitute_count + r.complement_count + r.independent_count == 6
+    nothing = panel.limit(0)
+    assert el.product_families(nothing) == [""]
+    assert el.cross_elasticity(el.cross_design(nothing, [""]), [""]).count() == 0
