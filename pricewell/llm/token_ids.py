@@ -24,13 +24,21 @@ STRETCH = 1 << 20
 MARKED = re.compile(" +[^ ]*")
 AFTER_WORD = re.compile("[^ ](?= )")
 AFTER_SPACE = re.compile(r"[ \t\n\r\v\f]")
+# Separator characters that Python takes for white space and the tokenizer doesn't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+UNSPACED = re.compile(f"(?:\\S|[{SEPARATORS}])+")
+
+
+def unspaced(text: str) -> list[str]:
+    """Runs of characters between white space, as Unicode defines it."""
+    return UNSPACED.findall(text) if any(c in text for c in SEPARATORS) else text.split()
 
 
 class WordTable:
     """Ids of words as little-endian 32-bit numbers, each word encoded once."""
 
     def __init__(self, split: Callable[[str], list[str]], cut: re.Pattern,
-                 encode: Callable[[list[str]], list[list[int]]]):
+                 encode: Callable[[list[str]], list[bytes]]):
         self.split, self.cut, self.encode = split, cut, encode
         self.known: dict[str, bytes] = {}
 
@@ -58,19 +66,19 @@ class WordTable:
 
     def _look_up(self, parts: list[list[str]], at: list[int], out: list[bytes]) -> None:
         known = self.known
-        distinct = set().union(*parts)
-        new = [w for w in distinct if w not in known]
-        fresh = {w: np.array(ids, "<u4").tobytes() for w, ids in zip(new, self.encode(new))}
-        if len(known) + len(fresh) <= KEPT_WORDS:
-            known.update(fresh)
-            table = known
-        else:
-            table = {w: known[w] if w in known else fresh[w] for w in distinct}
-        get, joined = table.__getitem__, {}
+        new = list(set().union(*parts).difference(known))
+        known.update(zip(new, self.encode(new)))
+        get, joined = known.__getitem__, {}
         for i, words in zip(at, parts):
             joined.setdefault(i, []).extend(map(get, words))
         for i, ids in joined.items():
             out[i] += b"".join(ids)
+        for word in new[:max(len(known) - KEPT_WORDS, 0)]:
+            del known[word]
+
+
+def id_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
 
 
 def tokenizer_file(name: str, folder: str | None) -> str:
@@ -80,15 +88,31 @@ def tokenizer_file(name: str, folder: str | None) -> str:
 
 @lru_cache(maxsize=2)
 def word_bpe(path: str) -> WordTable:
-    """Words of a BPE vocabulary that drops white space, for the ``tokenizers`` library."""
+    """Words of a BPE vocabulary that drops white space, for the ``tokenizers`` library.
+
+    New words are encoded as one text with one of the vocabulary's special
+    tokens between them, which tells their ids apart. Where a word holds that
+    token itself, or there is none, they are encoded one by one.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    special = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items() if t.special}
+    mark = min(special, default=None)
+
+    def encode(words: list[str]) -> list[bytes]:
+        if mark is not None and words:
+            text = f" {special[mark]} ".join(words)
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(ids == mark)
+            if len(cuts) == len(words) - 1:
+                data = ids.tobytes()
+                starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)]
+                return [data[i:j] for i, j in zip(starts, ends)]
+        return [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordTable(str.split, AFTER_SPACE, encode)
+    return WordTable(unspaced, AFTER_SPACE, encode)
 
 
 @lru_cache(maxsize=2)
@@ -110,10 +134,10 @@ def marked_words(path: str) -> WordTable:
         raise ValueError(f"pieces cross words: {crossing[:3]}")
     last = len(model.encode("a"))
 
-    def encode(words: list[str]) -> list[list[int]]:
+    def encode(words: list[str]) -> list[bytes]:
         # The model puts one space before a text itself, but not before an empty one.
         made = model.encode([w[1:] for w in words], num_threads=1)
-        return [model.encode("a ")[last:] if w == " " else ids for w, ids in zip(words, made)]
+        return [id_bytes(model.encode("a ")[last:] if w == " " else ids) for w, ids in zip(words, made)]
 
     return WordTable(MARKED.findall, AFTER_WORD, encode)
 
