@@ -8,16 +8,19 @@ by position; only new words go to the tokenizer.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 # Words whose ids a worker keeps. More words are encoded again where they occur.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
 # Texts are split into words in stretches of about so many characters.
 STRETCH = 1 << 20
 
@@ -26,6 +29,8 @@ AFTER_WORD = re.compile("[^ ](?= )")
 AFTER_SPACE = re.compile(r"[ \t\n\r\v\f]")
 # Separator characters that Python takes for white space and the tokenizer doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Characters outside Latin and Cyrillic, and one that changes when normalised again.
+UNCOMMON = "[^!-\u012f\u0131-\u036f\u0400-\u052f]"
 UNSPACED = re.compile(f"(?:\\S|[{SEPARATORS}])+")
 
 
@@ -53,28 +58,31 @@ class WordTable:
         """The ids of each text, for texts that are split together."""
         out = [b""] * len(texts)
         parts, at, size = [], [], 0
+
+        def add() -> None:
+            for i, ids in zip(at, self.look_up(parts)):
+                out[i] += ids
+
         for i, text in enumerate(texts):
             for part in self._stretches(text):
                 parts.append(self.split(part))
                 at.append(i)
                 size += len(part)
                 if size > STRETCH:
-                    self._look_up(parts, at, out)
+                    add()
                     parts, at, size = [], [], 0
-        self._look_up(parts, at, out)
+        add()
         return out
 
-    def _look_up(self, parts: list[list[str]], at: list[int], out: list[bytes]) -> None:
+    def look_up(self, parts: list[list[str]]) -> list[bytes]:
+        """The ids of each list of words."""
         known = self.known
         new = list(set().union(*parts).difference(known))
         known.update(zip(new, self.encode(new)))
-        get, joined = known.__getitem__, {}
-        for i, words in zip(at, parts):
-            joined.setdefault(i, []).extend(map(get, words))
-        for i, ids in joined.items():
-            out[i] += b"".join(ids)
+        out = [b"".join(map(known.__getitem__, words)) for words in parts]
         for word in new[:max(len(known) - KEPT_WORDS, 0)]:
             del known[word]
+        return out
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -88,29 +96,49 @@ def tokenizer_file(name: str, folder: str | None) -> str:
 
 @lru_cache(maxsize=2)
 def word_bpe(path: str) -> WordTable:
-    """Words of a BPE vocabulary that drops white space, for the ``tokenizers`` library.
+    """Words of a lower-case BPE vocabulary that drops white space, for the ``tokenizers`` library.
 
-    New words are encoded as one text with one of the vocabulary's special
-    tokens between them, which tells their ids apart. Where a word holds that
-    token itself, or there is none, they are encoded one by one.
+    The vocabulary's own pattern cuts a new word into runs of letters, digits
+    and signs, which are looked up in a second table. Only new runs go to the
+    tokenizer, many at a time; tokens that end a run tell their ids apart.
+    Words with a special token or rarer scripts are encoded whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    suffix = settings["model"]["end_of_word_suffix"]
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    special = [re.escape(t["content"]) for t in settings["added_tokens"]]
+    whole = re.compile("|".join([*special, UNCOMMON])).search
+
+    def encode_whole(words: list[str]) -> list[bytes]:
+        return [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    special = {i: t.content for i, t in tokenizer.get_added_tokens_decoder().items() if t.special}
-    mark = min(special, default=None)
+    def encode_runs(runs: list[str]) -> list[bytes]:
+        out = []
+        for i in range(0, len(runs), 1000):
+            some = runs[i:i + 1000]
+            ids = np.array(tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            stops = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
+            data = ids.tobytes()
+            out += ([data[a:b] for a, b in zip([0, *stops], stops)] if len(stops) == len(some)
+                    else encode_whole(some))
+        return out
+
+    runs = WordTable(cut, AFTER_SPACE, encode_runs)
 
     def encode(words: list[str]) -> list[bytes]:
-        if mark is not None and words:
-            text = f" {special[mark]} ".join(words)
-            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            cuts = np.flatnonzero(ids == mark)
-            if len(cuts) == len(words) - 1:
-                data = ids.tobytes()
-                starts, ends = [0, *(4 * cuts + 4).tolist()], [*(4 * cuts).tolist(), len(data)]
-                return [data[i:j] for i, j in zip(starts, ends)]
-        return [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        odd = [w for w in words if whole(w)]
+        made = dict(zip(odd, encode_whole(odd)))
+        plain = [w for w in words if w not in made] if odd else words
+        if plain:
+            texts = unicodedata.normalize("NFC", " ".join(plain)).lower().split(" ")
+            made.update(zip(plain, runs.look_up(list(map(cut, texts)))))
+        return [made[w] for w in words]
 
     return WordTable(unspaced, AFTER_SPACE, encode)
 
