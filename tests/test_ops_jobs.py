@@ -136,18 +136,49 @@ def test_lagged_correlation_matches_brute_force(spark, sf_mid):
     assert (best == 1).all()
 
 
-def test_forecast_split_has_no_leakage(spark, sf_mid):
-    features, driver = oj._features(tables(spark, sf_mid))
+def test_forecast_covers_the_same_coming_weeks_for_every_pair(spark, sf_mid):
+    features = oj._features(tables(spark, sf_mid))
     acc = dm.forecast_accuracy(features).toPandas()
-    assert set(acc.model) == {"LOGLINEAR_LAGS_DRIVERS", "NAIVE_LAST_WEEK", "NAIVE_MEAN_4_WEEKS"}
+    assert set(acc.model) == {"LINEAR_LAGS_DRIVERS", "NAIVE_LAST_WEEK", "NAIVE_MEAN_4_WEEKS"}
     assert acc.n_predictions.nunique() == 1
-    cut = acc.holdout_start.iloc[0]
     weeks = sorted(features.select("week_start").distinct().toPandas().week_start)
-    assert weeks.index(cut) == math.floor(len(weeks) * 0.8)
-    fc = dm.forecast_demand(features, driver).toPandas()
+    assert weeks.index(acc.holdout_start.iloc[0]) == math.floor(len(weeks) * 0.8)
+    model = acc.set_index("model").loc["LINEAR_LAGS_DRIVERS"]
+    assert abs(model.bias) < 0.15 * model.mean_actual
+    fc = dm.forecast_demand(features).toPandas()
+    pairs = features.select("product_id", "sales_region").distinct().count()
+    assert len(fc) == 4 * pairs
+    assert sorted(set(fc.forecast_week)) == [weeks[-1] + pd.Timedelta(days=7 * h) for h in (1, 2, 3, 4)]
     assert fc.forecast_volume.notna().all()
     assert (fc.lower_95 <= fc.forecast_volume).all() and (fc.forecast_volume <= fc.upper_95).all()
-    assert len(dm.demand_drivers(features).toPandas()) == 3
+
+
+def _weekly(spark, volumes):
+    """Demand of product 1, a tonnage for each week (none where null), and steady indicators."""
+    first = pd.Timestamp("2024-01-01")
+    week = [(first + pd.Timedelta(days=7 * i)).date() for i in range(len(volumes))]
+    demand = spark.createDataFrame([(1, None, w, float(v)) for w, v in zip(week, volumes) if v is not None],
+                                   "product_id long, sales_region string, week_start date, demand double")
+    driver = spark.createDataFrame([(w, 70.0) for w in week], "week_start date, driver double")
+    prices = spark.createDataFrame([(c, week[0], 2.0) for c in ("IND_GDP", "IND_PMI")],
+                                   "index_code string, price_date date, price_value double")
+    return dm.forecast_features(demand, driver, prices)
+
+
+def test_weeks_without_sales_count_as_zero(spark):
+    rows = _weekly(spark, [8, None, 4, None, None, 6]).filter("horizon = 2").orderBy("week_start").collect()
+    assert [r.demand for r in rows] == [8, 0, 4, 0, 0, 6]
+    assert [r.target for r in rows] == [4, 0, 0, 6, None, None]
+    assert [r.demand_1_back for r in rows] == [0, 8, 0, 4, 0, 0]
+    assert [r.demand_mean_4 for r in rows] == [8, 4, 4, 3, 1, 2.5]
+
+
+def test_forecast_follows_a_known_pattern(spark):
+    # Sales every other week: demand next week is 10 less demand now.
+    features = _weekly(spark, [10 if i % 2 else 0 for i in range(60)])
+    got = dm.forecast_demand(features).orderBy("weeks_ahead").toPandas()
+    assert got.forecast_volume.round(3).tolist() == [0, 10, 0, 10]
+    assert dm.demand_drivers(features).count() == 3
 
 
 def test_family_tables_cover_fixed_families():
