@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 
 # Words whose ids a worker keeps. More words are encoded again where they occur.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 # Texts are split into words in stretches of about so many characters.
 STRETCH = 1 << 20
 
@@ -31,6 +31,8 @@ AFTER_SPACE = re.compile(r"[ \t\n\r\v\f]")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # Characters outside Latin and Cyrillic, and one that changes when normalised again.
 UNCOMMON = "[^!-\u012f\u0131-\u036f\u0400-\u052f]"
+# Stands between the ids of two words; no vocabulary has it.
+BETWEEN = 0xFFFFFFFF
 UNSPACED = re.compile(f"(?:\\S|[{SEPARATORS}])+")
 
 
@@ -108,7 +110,7 @@ def word_bpe(path: str) -> WordTable:
     tokenizer = Tokenizer.from_file(path)
     with open(path, encoding="utf-8") as file:
         settings = json.load(file)
-    cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+    cut = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] + "| ").findall
     suffix = settings["model"]["end_of_word_suffix"]
     ends = np.zeros(tokenizer.get_vocab_size(), bool)
     ends[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
@@ -130,14 +132,17 @@ def word_bpe(path: str) -> WordTable:
         return out
 
     runs = WordTable(cut, AFTER_SPACE, encode_runs)
+    runs.known[" "] = id_bytes([BETWEEN])
 
     def encode(words: list[str]) -> list[bytes]:
         odd = [w for w in words if whole(w)]
         made = dict(zip(odd, encode_whole(odd)))
         plain = [w for w in words if w not in made] if odd else words
         if plain:
-            texts = unicodedata.normalize("NFC", " ".join(plain)).lower().split(" ")
-            made.update(zip(plain, runs.look_up(list(map(cut, texts)))))
+            text = unicodedata.normalize("NFC", " ".join(plain)).lower()
+            data = runs.look_up([cut(text)])[0]
+            gaps = (4 * np.flatnonzero(np.frombuffer(data, "<u4") == BETWEEN)).tolist()
+            made.update((w, data[a + 4:b]) for w, a, b in zip(plain, [-4, *gaps], [*gaps, len(data)]))
         return [made[w] for w in words]
 
     return WordTable(unspaced, AFTER_SPACE, encode)
