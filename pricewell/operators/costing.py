@@ -98,22 +98,22 @@ def cost_to_serve(products: DataFrame, sites: DataFrame, mapping: DataFrame,
     site_list = site.agg(F.collect_list("site_id")).scalar()
     base = prod.select("product_id", "target_margin_pct", F.explode(site_list).alias("site_id"))
     # Mappings and lanes are fixed reference tables and the latest run per
-    # product and site is bounded by the catalog: all broadcast. The latest
+    # product and site is bounded by the catalog. The latest
     # price per series is left to adaptive execution, which broadcasts it at
     # run time when its measured size is small.
     if blend:
-        feed_rows = F.broadcast(blended_feedstock(fm, px)).select(
+        feed_rows = blended_feedstock(fm, px).select(
             "product_id", F.lit(None).cast("bigint").alias("mapping_id"),
             F.lit(None).cast("string").alias("feedstock_index_code"),
             F.col("feedstock_cost").alias("_blend"))
         grid = base.join(feed_rows, "product_id", "left")
         feed = F.col("_blend")
     else:
-        grid = (base.join(F.broadcast(fm), "product_id", "left")
+        grid = (base.join(fm, "product_id", "left")
                 .join(px, "feedstock_index_code", "left"))
         feed = F.col("feedstock_price") * F.col("conversion_factor")
-    grid = (grid.join(F.broadcast(run), ["product_id", "site_id"], "left")
-            .join(F.broadcast(lane), "site_id", "left"))
+    grid = (grid.join(run, ["product_id", "site_id"], "left")
+            .join(lane, "site_id", "left"))
     mfg = F.col("feedstock_cost") + F.col("energy_per_mt") + F.col("conversion_per_mt")
     cts = F.col("manufacturing_cost") + F.col("freight_per_mt")
     return (grid.withColumn("feedstock_cost", feed)
@@ -170,7 +170,7 @@ def product_feedstock_change(mapping: DataFrame, index: DataFrame) -> DataFrame:
     latest = index.groupBy("index_code").agg(
         F.max_by("price_change_pct_7d", "price_date").alias("chg"))
     return (mapping.select("product_id", F.col("feedstock_index_code").alias("index_code"))
-            .join(F.broadcast(latest), "index_code", "left")
+            .join(latest, "index_code", "left")
             .groupBy("product_id").agg(F.avg("chg").alias("feedstock_change_7d")))
 
 
@@ -193,7 +193,7 @@ def price_guidance(cts: DataFrame, clean: DataFrame, feed_change: DataFrame,
         F.min("target_price").alias("target_price"))
     hist = recent_prices(clean, as_of)
     out = (costs.join(hist, ["product_id", "destination_region"], "left")
-           .join(F.broadcast(feed_change), "product_id", "left")
+           .join(feed_change, "product_id", "left")
            .withColumn("feedstock_trend", feedstock_trend("feedstock_change_7d"))
            .withColumn("price_gap_pct", safe_ratio(
                100 * (F.col("avg_price_30d") - F.col("target_price")), F.col("target_price")))
@@ -209,7 +209,7 @@ def recommended_price(guidance: DataFrame, products: DataFrame, pattern: str = "
                       region: str = "EUROPE", k: int = 5) -> DataFrame:
     names = products.select("product_id", "product_name")
     return (guidance.filter(F.col("destination_region") == region)
-            .join(F.broadcast(names), "product_id")
+            .join(names, "product_id")
             .filter(F.col("product_name").like(pattern))
             .orderBy(F.col("target_price").asc_nulls_last(), "product_id")
             .limit(k)
@@ -228,9 +228,9 @@ def price_quotes(requests: DataFrame, customers: DataFrame, guidance: DataFrame,
     region = customers.select(
         "customer_id", F.col("primary_region").alias("region"))
     # Guidance has one row per product and region: catalog-bounded.
-    g = F.broadcast(guidance.select(
+    g = guidance.select(
         "product_id", F.col("destination_region").alias("region"), "avg_price_30d",
-        "target_price"))
+        "target_price")
     quoted = F.coalesce(F.col("avg_price_30d"), F.col("target_price"))
     return (chosen.join(region, "customer_id", "left")
             .join(g, ["product_id", "region"], "left")

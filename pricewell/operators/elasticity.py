@@ -63,7 +63,7 @@ def own_design(training: DataFrame) -> DataFrame:
     rows = training.select("product_id", "order_date", "month", "ln_price", "ln_quantity",
                            *[src for src, _ in CONTROLS])
     # One row of statistics per product.
-    j = rows.join(F.broadcast(stats), "product_id")
+    j = rows.join(stats, "product_id")
     cols = [F.col("product_id"), F.col("ln_quantity"), F.col("ln_price"),
             F.col("training_start_date"), F.col("training_end_date")]
     for src, z in CONTROLS:
@@ -117,10 +117,10 @@ def own_inference(fits: DataFrame) -> DataFrame:
 def breusch_pagan(design: DataFrame, fits: DataFrame) -> DataFrame:
     """Regress each product's squared residuals on its regressors: LM = n R^2.
 
-    The coefficients (one row per product) are broadcast back to the rows;
+    The coefficients (one row per product) are joined back to the rows;
     the auxiliary regression is a second moment aggregation.
     """
-    coefs = F.broadcast(fits.select("product_id", "intercept", "coef"))
+    coefs = fits.select("product_id", "intercept", "coef")
     resid = (design.join(coefs, "product_id")
              .withColumn("_u", F.pow(F.col("ln_quantity")
                                      - fitted(F.col("intercept"), F.col("coef"), OWN_X), 2)))

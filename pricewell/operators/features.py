@@ -51,10 +51,10 @@ def training_data(clean: DataFrame, products: DataFrame, variable_cost: DataFram
         F.countDistinct("order_id").alias("order_count"),
         F.countDistinct("customer_id").alias("customer_count"))
     w = Window.partitionBy("product_id", "sales_region").orderBy("order_date")
-    fam = F.broadcast(products.select("product_id", "product_family"))
+    fam = products.select("product_id", "product_family")
     # One row per product.
-    vc = F.broadcast(variable_cost.select(
-        "product_id", F.col("avg_cost_to_serve").alias("variable_cost")))
+    vc = variable_cost.select(
+        "product_id", F.col("avg_cost_to_serve").alias("variable_cost"))
     fuel = monthly_indicator(corrected, "IND_FUEL_CPI", "fuel_cpi")
     prod = monthly_indicator(corrected, "IND_INDPROD", "indust_prod").withColumnRenamed(
         "_month", "_month2")
@@ -65,8 +65,8 @@ def training_data(clean: DataFrame, products: DataFrame, variable_cost: DataFram
            .join(fam, "product_id", "left")
            .join(vc, "product_id", "left")
            .withColumn("_m", F.trunc("order_date", "month"))
-           .join(F.broadcast(fuel), F.col("_m") == F.col("_month"), "left")
-           .join(F.broadcast(prod), F.col("_m") == F.col("_month2"), "left")
+           .join(fuel, F.col("_m") == F.col("_month"), "left")
+           .join(prod, F.col("_m") == F.col("_month2"), "left")
            .withColumn("ln_quantity", F.log("quantity"))
            .withColumn("ln_price", F.log("avg_price"))
            .withColumn("margin_per_mt", F.col("avg_price") - F.col("variable_cost"))
@@ -139,7 +139,7 @@ def group_distribution(margins: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     Quartiles come from ``percentile_approx`` (bounded sketch per group, rank
     error at most count / accuracy); whiskers need a second pass with the
-    quartiles broadcast back.
+    quartiles joined back.
     """
     measures = F.array(F.struct(F.lit("PRICE").alias("measure"), F.col("unit_price").alias("v")),
                        F.struct(F.lit("MARGIN_PCT").alias("measure"),
@@ -160,8 +160,8 @@ def group_distribution(margins: DataFrame, accuracy: int = 10000) -> DataFrame:
         return (F.col(f"{a}.product_family").eqNullSafe(F.col(f"{b}.product_family"))
                 & (F.col(f"{a}.measure") == F.col(f"{b}.measure")))
 
-    # One row of bounds per family and measure: a catalog-bounded side, broadcast.
-    whisk = (long.alias("l").join(F.broadcast(bounds.alias("b")), same_keys("l", "b"))
+    # One row of bounds per family and measure: a catalog-bounded side.
+    whisk = (long.alias("l").join(bounds.alias("b"), same_keys("l", "b"))
              .groupBy(F.col("l.product_family").alias("product_family"),
                       F.col("l.measure").alias("measure"))
              .agg(F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),

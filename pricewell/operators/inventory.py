@@ -38,7 +38,7 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
 def inventory_health(snapshots: DataFrame, products: DataFrame) -> DataFrame:
     snap = latest_snapshot(snapshots)
-    cost = F.broadcast(products.select("product_id", "standard_cost_per_mt"))
+    cost = products.select("product_id", "standard_cost_per_mt")
     demand = F.col("daily_demand_mt")
     avail = F.col("quantity_mt") - F.coalesce(F.col("quantity_allocated_mt"), F.lit(0.0))
     dos = F.col("days_of_supply")
@@ -121,7 +121,7 @@ def site_capacity_utilization(runs: DataFrame, sites: DataFrame) -> DataFrame:
     produced = runs.groupBy("site_id", month_start("start_time").alias("month_start")).agg(
         F.count(F.lit(1)).alias("run_count"), F.sum("actual_yield_mt").alias("produced_mt"))
     # Sites are a fixed reference table.
-    cap = F.broadcast(sites.select("site_id", "capacity_mt_year", "utilization_target_pct"))
+    cap = sites.select("site_id", "capacity_mt_year", "utilization_target_pct")
     util = safe_ratio(100 * F.col("produced_mt"), F.col("capacity_mt"))
     return (produced.join(cap, "site_id", "left")
             .withColumn("capacity_mt", F.col("capacity_mt_year") / 12)

@@ -104,7 +104,7 @@ def margin_lines(clean: DataFrame, customers: DataFrame, products: DataFrame,
 
     Keeps every line; lines without a known customer or product get nulls.
     The per-product cost table has one row per product and the customer
-    side two columns, so both are broadcast after a size check and the
+    side two columns, so Spark can broadcast them by their size and the
     order lines are never shuffled for these joins. Beyond the check the
     customer join falls back to a shuffle join split by adaptive skew
     handling (one account holds a tenth of the lines).
@@ -114,15 +114,15 @@ def margin_lines(clean: DataFrame, customers: DataFrame, products: DataFrame,
     the newest run finished on or before the order date.
     """
     cust = customers.select("customer_id", "customer_segment")
-    prod = F.broadcast(products.select("product_id", "product_family",
-                                       "standard_cost_per_mt", "target_margin_pct"))
+    prod = products.select("product_id", "product_family",
+                                       "standard_cost_per_mt", "target_margin_pct")
     j = clean.join(cust, "customer_id", "left").join(prod, "product_id", "left")
     if costing == "latest":
-        j = j.join(F.broadcast(latest_product_costs(runs)), "product_id", "left")
+        j = j.join(latest_product_costs(runs), "product_id", "left")
     elif costing == "asof":
         # One row per product and order date: catalog- and calendar-bounded.
         calendar = asof_product_costs(runs, clean.select("order_date"))
-        j = j.join(F.broadcast(calendar), ["product_id", "order_date"], "left")
+        j = j.join(calendar, ["product_id", "order_date"], "left")
     else:
         raise ValueError("costing must be 'latest' or 'asof'")
     unit_cost = F.coalesce(F.col("run_cost_per_mt"), F.col("standard_cost_per_mt"))

@@ -104,7 +104,7 @@ def margin_model() -> SemanticModel:
 def metric_view(margins: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Margin lines with the descriptive columns the dimensions name."""
     cust = customers.select("customer_id", "customer_name", "customer_tier")
-    prod = F.broadcast(products.select("product_id", "product_name", "product_category"))
+    prod = products.select("product_id", "product_name", "product_category")
     return margins.join(cust, "customer_id", "left").join(prod, "product_id", "left")
 
 

@@ -3,7 +3,7 @@
 Each starts from per-product aggregates of the margin lines (one row per
 product) and the product's own-price elasticity, so the order lines are
 read once and reduced before anything is joined; the per-product tables
-are broadcast, their size being set by the catalog.
+are small, and Spark picks their joins by size.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def pass_through(margins: DataFrame, elasticity: DataFrame,
     grid = F.array(*[F.struct(F.lit(float(s)).alias("shock_pct"),
                               F.lit(float(t)).alias("pass_through"))
                      for s in shocks for t in shares])
-    j = per.join(F.broadcast(elasticity.filter(F.col("e").isNotNull())), "product_id")
+    j = per.join(elasticity.filter(F.col("e").isNotNull()), "product_id")
     s, t = F.col("shock_pct"), F.col("pass_through")
     share = F.try_divide(F.col("_feed"), F.col("_uc"))
     return j.select("product_id", "_base", "e", share.alias("_share"), F.inline(grid)).select(
@@ -53,7 +53,7 @@ def spike_frequency(index: DataFrame, mapping: DataFrame, threshold: float = SPI
         F.count(F.lit(1)).alias("_obs"),
         F.count_if(F.col("price_change_pct_30d") > threshold).alias("_spikes"))
     m = mapping.select("product_id", F.col("feedstock_index_code").alias("index_code"))
-    return (m.join(F.broadcast(per_code), "index_code")
+    return (m.join(per_code, "index_code")
             .groupBy("product_id")
             .agg(F.try_divide(F.sum("_spikes").cast("double"), F.sum("_obs")).alias("spike_frequency")))
 
@@ -63,8 +63,8 @@ def margin_at_risk(margins: DataFrame, elasticity: DataFrame, spikes: DataFrame,
     per = margins.filter(F.col("is_costed")).groupBy("product_id").agg(
         F.sum("quantity_mt").alias("volume"), F.avg("feedstock_cost_per_mt").alias("_feed"),
         F.avg("unit_price").alias("_price"))
-    j = (per.join(F.broadcast(elasticity), "product_id", "left")
-         .join(F.broadcast(spikes), "product_id", "left"))
+    j = (per.join(elasticity, "product_id", "left")
+         .join(spikes, "product_id", "left"))
     lost = shock * F.col("_feed") * F.col("volume")
     rise = F.try_divide(100 * shock * F.col("_feed"), F.col("_price"))
     e = F.coalesce(F.col("e"), F.lit(0.0))
@@ -84,7 +84,7 @@ def price_recommendations(guidance: DataFrame, elasticity: DataFrame,
     (e < -1) and is clamped to [floor, ceiling]; otherwise the ceiling.
     """
     g = guidance.filter(F.col("min_cost_to_serve").isNotNull()).join(
-        F.broadcast(elasticity.filter(F.col("e").isNotNull())), "product_id")
+        elasticity.filter(F.col("e").isNotNull()), "product_id")
     c, e = F.col("min_cost_to_serve"), F.col("e")
     floor, ceiling = F.col("floor_price"), ceiling_markup * c
     raw = c * e / (1 + e)

@@ -99,7 +99,7 @@ def search(chunks: DataFrame, post: DataFrame, queries: DataFrame, k: int = 10,
     tf = F.col("tf")
     norm = tf + k1 * (1 - b + b * F.col("dl") / avgdl)
     scored = (hits.join(qterms, "term")
-              .join(F.broadcast(dfreq), "term")
+              .join(dfreq, "term")
               .join(docs.select("report_id", "_chem", "dl"), "report_id")
               .filter(F.col("chemical_filter").isNull() | (F.col("_chem") == F.col("chemical_filter")))
               .groupBy("query", "report_id")
@@ -228,7 +228,7 @@ def pick_lists(products: DataFrame, customers: DataFrame, reports: DataFrame) ->
         ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1])),
         "list_name string, value string, _pos bigint")
     starts = numbered.groupBy("list_name").agg(F.min("_pos").alias("_first"))
-    return (numbered.join(F.broadcast(starts), "list_name")
+    return (numbered.join(starts, "list_name")
             .select("list_name", "value",
                     (F.col("_pos") - F.col("_first") + 1).cast("int").alias("sort_order")))
 
