@@ -85,7 +85,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_rules(docs: DataFrame, host: str = "source", least_words: int = 50, most_repeated: int = 50,
-               least_documents: int = 10, most_share: float = 0.1, least_left: float = 0.3) -> DataFrame:
+               least_documents: int = 10, most_share: float = 0.1, least_left: float = 0.3,
+               most_documents: int = 1000) -> DataFrame:
     """Measure all documents and decide which are kept.
 
     ``docs`` needs ``doc_id``, ``text`` and the column named by ``host``.
@@ -93,7 +94,8 @@ def line_rules(docs: DataFrame, host: str = "source", least_words: int = 50, mos
     over ``most_repeated`` percent of their words in repeated windows of three.
     Lines, compared by their lower-cased words, that over ``least_documents``
     documents and over ``most_share`` of all documents of the host hold are
-    taken out. ``kept`` is false for failed documents and for those with less
+    taken out, and so are those that over ``most_documents`` documents of the
+    host with different lines hold, however large the host is. ``kept`` is false for failed documents and for those with less
     than ``least_left`` of their words left.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``
@@ -108,8 +110,13 @@ def line_rules(docs: DataFrame, host: str = "source", least_words: int = 50, mos
                   "line array<long>, words array<long>").withColumn("row", F.monotonically_increasing_id()))
     held = measured.select("row", "host", F.explode(F.arrays_zip("line", "words")).alias("l")).select("row", "host", "l.*")
     sizes = measured.groupBy("host").agg(F.count("*").alias("documents"))
-    common = (held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
-              .join(sizes, "host").where(F.col("n") > most_share * F.col("documents")).select("host", "line"))
+    # Copies of a text count by number for the share, but as one document for the absolute limit.
+    texts = measured.groupBy("host", F.sort_array("line").alias("lines")).agg(F.count("*").alias("copies"))
+    common = (texts.select("host", "copies", F.explode("lines").alias("line")).groupBy("host", "line")
+              .agg(F.sum("copies").alias("n"), F.count("*").alias("different")).where(F.col("n") > least_documents)
+              .join(sizes, "host")
+              .where((F.col("n") > most_share * F.col("documents")) | (F.col("different") > most_documents))
+              .select("host", "line"))
     out = held.join(common, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_host_words"))
     return (measured.drop("line", "words", "host").join(out, "row", "left").drop("row")
             .withColumn("n_host_words", F.coalesce("n_host_words", F.lit(0)))
