@@ -1,6 +1,8 @@
 """Pack documents into token sequences of one length by hierarchical best fit.
 
-Every task packs its own pieces by best fit, largest first. Sequences that
+Pieces are dealt to the tasks by a hash, so that every task has the mix of
+lengths of the whole corpus however the documents are stored. Every task
+packs its own pieces by best fit, largest first. Sequences that
 are nearly full are done. The others go on as items: a few tasks' leftovers
 meet in one task, which packs them by best fit again, and so on up a tree
 until one task has the last ones. Only pieces' lengths and places move, never
@@ -128,7 +130,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     without gaps from offset 0. Every piece comes back once, repeated ones and
     those with a null doc_id too. An empty table gives an empty result.
     """
-    placed = stored(pieces.mapInArrow(_round(capacity, 0), PLACED))
+    # The checksum deals out pieces without a doc_id; the order makes equal runs pack alike.
+    key = ("doc_id", "piece", "ids_crc32")
+    placed = stored(pieces.repartition(max(pieces.rdd.getNumPartitions(), 1), *key).sortWithinPartitions(*key).mapInArrow(_round(capacity, 0), PLACED))
     tasks, level, done = placed.rdd.getNumPartitions(), 0, []
     while tasks > 1:
         done.append(placed.where("NOT open"))
