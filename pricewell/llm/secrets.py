@@ -34,18 +34,17 @@ def _codes(token: Column) -> Column:
     return F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: F.ascii(c) - FIRST)
 
 
-def labelled_strings(docs: DataFrame, documents: int = 2000, strings: int = 5000) -> DataFrame:
-    """Samples to train on: ``token`` and ``is_random``.
+def labelled_strings(docs: DataFrame, strings: int = 5000) -> DataFrame:
+    """Strings to train on: ``token`` and ``is_random``.
 
-    Ordinary identifiers are the words of at least eight characters in at most
-    ``documents`` documents, those whose texts hash lowest, less what has the
-    form of a secret, the same words joined as names in code are, and single
+    Ordinary identifiers are the words of at least eight characters in all
+    texts, each text once however many copies it has, less what has the form
+    of a secret, the same words joined as names in code are, and single
     characters repeated as in rulers. Random strings are SHA-256 digests of the
     numbers up to ``strings``, in base 64 and in hexadecimal.
     """
-    some = (docs.select(F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-            .orderBy(F.xxhash64("text")).limit(documents))
-    plain = some.select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ").alias("text"))
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text IS NOT NULL").distinct()
+    plain = texts.select(F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ").alias("text"))
     names = F.regexp_replace(F.initcap("text"), " ", "")
     words = plain.select(F.explode(F.flatten(F.array(*(
         F.regexp_extract_all(c, F.lit("[A-Za-z0-9+/_=-]{8,}"), F.lit(0)) for c in (F.col("text"), names))))).alias("token"))
@@ -63,12 +62,13 @@ def train_markov(samples: DataFrame) -> np.ndarray:
     Pairs are counted by Spark; at most two counts for each pair come back.
     Every pair counts half a time more than it was seen.
     """
-    codes = samples.where("token IS NOT NULL").select("is_random", _codes(F.col("token")).alias("codes"))
-    pairs = codes.select("is_random", F.explode(F.arrays_zip(
-        F.concat(F.array(F.lit(START)), "codes").alias("a"), F.col("codes").alias("b"))).alias("p"))
+    # Pairs from the first place on and from the second: "@abc" has "@a", "bc" and "ab".
+    pairs = samples.where("token IS NOT NULL").select("is_random", F.explode(F.concat(*(
+        F.regexp_extract_all(c, F.lit("(?s).."), F.lit(0)) for c in (F.concat(F.lit("@"), "token"), F.col("token"))))).alias("pair"))
+    places = pairs.groupBy("is_random", "pair").count().select(
+        "is_random", "count", (F.ascii("pair") - FIRST).alias("a"), (F.ascii(F.substring("pair", 2, 1)) - FIRST).alias("b"))
     counts = np.full((2, CODES, CODES), 0.5)
-    for row in (pairs.select("is_random", "p.a", "p.b").where(f"a BETWEEN 0 AND {CODES - 1} AND b BETWEEN 0 AND {CODES - 1}")
-                .groupBy("is_random", "a", "b").count().collect()):
+    for row in places.where(f"a BETWEEN 0 AND {CODES - 1} AND b BETWEEN 0 AND {CODES - 1}").collect():
         counts[int(row.is_random), row.a, row.b] += row["count"]
     chance = np.log(counts / counts.sum(axis=2, keepdims=True))
     return (chance[1] - chance[0]).ravel()
