@@ -24,21 +24,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return out if rank_col else out.drop(name)
 
 
-def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in one order, without gathering them in one task.
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str,
+             within: Sequence[str] = (), kind: str = "int") -> DataFrame:
+    """Number rows from 1 in one order, without gathering them in one task.
 
     Rows are sorted over many tasks and numbered within each; then every task's
-    rows get the number of rows before them.
+    rows get the number of rows before them. With ``within``, every group of
+    rows with the same values there is numbered on its own, however large it is;
+    null counts as a value.
     """
     shared_dir(df.sparkSession)
-    placed = df.sort(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    placed = (df.sort(*[F.col(c).asc_nulls_first() for c in within], *order)
+              .withColumn("_at", F.monotonically_increasing_id()).checkpoint())
     placed = placed.withColumn("_part", F.shiftright("_at", 33))
-    sizes = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
-    # One row per task of the sort.
-    before = sizes.select("_part", (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_before"))
-    return (placed.join(before, "_part")
-            .withColumn(name, (F.col("_before") + F.col("_at").bitwiseAND((1 << 33) - 1) + 1).cast("int"))
-            .drop("_part", "_at", "_before"))
+    # One row per task of the sort and group in it.
+    sizes = placed.groupBy("_part", *within).agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    before = sizes.select("_part", *within, (F.sum("_rows").over(Window.partitionBy(*within).orderBy("_part"))
+                                             - F.col("_rows") - F.col("_first")).alias("_before"))
+    return (null_safe_join(placed, before, ["_part", *within])
+            .withColumn(name, (F.col("_before") + F.col("_at") + 1).cast(kind))
+            .drop("_part", "_at", "_before").select(*df.columns, name))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
