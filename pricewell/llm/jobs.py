@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from pricewell.llm.exact_dedup import exact_duplicates
 from pricewell.llm.line_dedup import remove_repeated_lines
 from pricewell.llm.line_rules import line_rules
+from pricewell.llm.merkle import check_rows, record_digest
 from pricewell.llm.near_dedup import near_duplicates
 from pricewell.llm.packing import pack, token_pieces
 from pricewell.llm.pieces import decode_pieces, encode_pieces
 from pricewell.llm.quality import quality_score, train_quality
+from pricewell.llm.ranked_search import search
 from pricewell.llm.secrets import labelled_strings, secret_spans, span_text, train_markov
+from pricewell.llm.toxicity import toxicity_score, train_toxicity
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -77,3 +80,35 @@ def unrepeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without passages that an earlier one has."""
     docs = table(spark, base_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")
+
+
+# One document in three is held out of training.
+TOXICITY_HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 3 = 1, false)"
+TOXIC_SCORE = 0.7
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels outside the held-out fold."""
+    docs = table(spark, base_dir, "documents")
+    model = train_toxicity(docs, table(spark, base_dir, "labels").where(f"NOT {TOXICITY_HELD_OUT}"))
+    return (docs.select("doc_id", F.expr(TOXICITY_HELD_OUT).alias("held_out"), toxicity_score(model)("text").alias("score"))
+            .withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int")))
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def manifest_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Manifest of all documents, and whether a copy in which a third lost its capitals still matches it."""
+    copied = F.when(F.expr("crc32(CAST(doc_id AS STRING)) % 3 = 0"),
+                    F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.col("text"))
+    fields = ("doc_id", "source", "lang", "n_chars")
+    return (check_rows(table(spark, base_dir, "documents")
+                       .select(F.col("doc_id").alias("row_id"), F.col("lang").alias("group"),
+                               record_digest(*fields, "text").alias("leaf"), record_digest(*fields, copied).alias("claimed")))
+            .withColumnRenamed("row_id", "doc_id"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, to find leaked test passages."""
+    return search(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"), k=50)
