@@ -1,27 +1,23 @@
-"""Search over market reports: chunk table, term postings, BM25 and cosine top-k.
-
-Each report becomes one searchable chunk. Keyword search scores chunks with
-BM25 (Robertson and Zaragoza, 2009) from a postings table of (report, term,
-term frequency) built with ``explode``; only postings of the query terms
-are read at query time, and every query keeps its top k with a per-key
-limit that runs partially before the shuffle. Vector search scores stored
-vectors against a bounded set of query vectors in Arrow batches and merges
-per-batch top-k lists.
+"""Search over market reports: chunk table, term postings and filtered BM25.
+
+Each report becomes one searchable chunk. From a postings table of (report,
+term, term frequency) comes the search index: what each term adds to its
+report's BM25 score (Robertson and Zaragoza, 2009) among all reports, beside
+the attributes that requests filter by. Any number of requests is answered by
+joins with the index on their terms and filters, so a request reads only
+entries that it accepts, while its scores still count all reports.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from pricewell.functions.columns import snippet
-from pricewell.operators.relational import latest_per_key
-from pricewell.session import ship_package
+from pricewell.operators.relational import latest_per_key, numbered
 
 CHUNK_COLUMNS = ["report_id", "chunk_index", "chunk_text", "chemical_name", "region",
                  "report_date", "report_type", "report_source"]
@@ -29,7 +25,8 @@ CHUNK_COLUMNS = ["report_id", "chunk_index", "chunk_text", "chemical_name", "reg
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 K1 = 1.2
 B = 0.75
-MAX_VECTOR_QUERIES = 10_000
+# Up to so many different terms are looked up by value, which skips parts of a stored index.
+LISTED_TERMS = 1_000
 
 
 def chunk_text() -> Column:
@@ -62,120 +59,90 @@ def postings(chunks: DataFrame) -> DataFrame:
             .groupBy("report_id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def doc_lengths(chunks: DataFrame) -> DataFrame:
-    return chunks.select("report_id", F.size(terms(F.col("chunk_text"))).alias("dl"))
+def attribute(c: Column | str) -> Column:
+    """An attribute as filters compare it: without outer spaces, in capitals."""
+    return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
-def chemical_queries(chunks: DataFrame) -> DataFrame:
-    """One query per distinct chemical: its name as text, filtered to that chemical."""
-    key = F.upper(F.trim(F.col("chemical_name")))
-    return (chunks.select(key.alias("query")).filter(F.col("query").isNotNull()).distinct()
-            .withColumn("chemical_filter", F.col("query")))
+def search_index(chunks: DataFrame, post: DataFrame, k1: float = K1, b: float = B) -> DataFrame:
+    """What each term adds to its report's score, with the report's filter attributes.
 
-
-def search(chunks: DataFrame, post: DataFrame, queries: DataFrame, k: int = 10,
-           k1: float = K1, b: float = B) -> DataFrame:
-    """Top-k chunks per query by BM25, within the query's chemical filter.
-
-    ``queries`` has ``query`` (the text) and ``chemical_filter`` (compared
-    with the chunk's trimmed, upper-cased chemical; null means no filter).
-    Statistics (N, mean length, document frequency) cover all chunks.
+    The number of reports, their mean length and the reports per term count
+    all of ``chunks``. Rows are sorted by term, so a stored index is read only
+    where the wanted terms are.
     """
-    qterms = (queries.select("query", "chemical_filter",
-                             F.explode(F.array_distinct(terms(F.col("query")))).alias("term")))
-    wanted = qterms.select("term").distinct()
-    hits = post.join(wanted, "term", "left_semi")
-    dfreq = hits.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # Document lengths come from the postings, so the text is tokenized once;
-    # a chunk without terms has length 0.
-    lengths = (chunks.select("report_id")
-               .join(post.groupBy("report_id").agg(F.sum("tf").alias("_dl")), "report_id", "left")
-               .select("report_id", F.coalesce(F.col("_dl"), F.lit(0)).alias("dl")))
-    n_docs = lengths.select(F.count(F.lit(1))).scalar()
-    avgdl = lengths.select(F.avg("dl")).scalar()
-    docs = chunks.select("report_id", F.upper(F.col("chemical_name")).alias("_chem"),
-                         "chunk_text").join(lengths, "report_id")
+    # Lengths come from the postings, so texts are tokenized once; a chunk without terms has length 0.
+    lengths = post.groupBy("report_id").agg(F.sum("tf").alias("dl"))
+    n_docs = chunks.select(F.count("*")).scalar()
+    mean_length = lengths.select(F.sum("dl")).scalar() / n_docs
+    frequency = post.groupBy("term").agg(F.count("*").alias("df"))
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
     tf = F.col("tf")
-    norm = tf + k1 * (1 - b + b * F.col("dl") / avgdl)
-    scored = (hits.join(qterms, "term")
-              .join(dfreq, "term")
-              .join(docs.select("report_id", "_chem", "dl"), "report_id")
-              .filter(F.col("chemical_filter").isNull() | (F.col("_chem") == F.col("chemical_filter")))
-              .groupBy("query", "report_id")
-              .agg(F.sum(idf * tf * (k1 + 1) / norm).alias("score"))
-              .filter(F.col("score") > 0))
-    top = latest_per_key(scored, ["query"], [F.col("score").desc(), F.col("report_id").asc()],
-                         n=k, rank_col="rank")
-    return (top.join(docs.select("report_id", "chunk_text"), "report_id")
-            .select("query", F.col("rank").cast("int").alias("rank"), "report_id", "score",
-                    snippet("chunk_text", 500).alias("snippet")))
+    return (post.join(lengths, "report_id").join(frequency, "term")
+            .join(chunks.select("report_id", attribute("chemical_name").alias("chemical"),
+                                attribute("region").alias("region"), "report_date"), "report_id")
+            .select("term", "report_id", (idf * tf * (k1 + 1) / (tf + k1 * (1 - b + b * F.col("dl") / mean_length))).alias("impact"),
+                    "chemical", "region", "report_date", F.trunc("report_date", "month").alias("month"))
+            .repartitionByRange("term", "report_id").sortWithinPartitions("term", "report_id"))
 
 
-VECTOR_HIT_SCHEMA = StructType([StructField("query_id", LongType()),
-                                StructField("vec_id", LongType()),
-                                StructField("cosine", DoubleType())])
-
-
-def _topk_batches(query_ids: np.ndarray, query_unit: np.ndarray, k: int):
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            mat = np.stack([np.asarray(v, dtype=np.float64) if v is not None
-                            else np.zeros(query_unit.shape[1]) for v in pdf["embedding"]])
-            norms = np.linalg.norm(mat, axis=1)
-            ids = pdf["vec_id"].to_numpy(np.int64)
-            ok = norms > 0
-            mat, ids, norms = mat[ok], ids[ok], norms[ok]
-            if not len(ids):
-                continue
-            cos = (mat / norms[:, None]) @ query_unit.T
-            out = []
-            for j, qid in enumerate(query_ids):
-                c = cos[:, j]
-                keep = ids != qid
-                cj, ij = c[keep], ids[keep]
-                order = np.lexsort((ij, -cj))[:k]
-                out.append(pd.DataFrame({"query_id": qid, "vec_id": ij[order], "cosine": cj[order]}))
-            yield pd.concat(out, ignore_index=True)
-
-    return run
-
-
-def vector_search(vectors: DataFrame, queries: DataFrame, k: int = 10,
-                  max_queries: int = MAX_VECTOR_QUERIES) -> DataFrame:
-    """For each query vector, the k stored vectors of greatest cosine (ties by vec_id).
-
-    ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` has
-    ``query_id`` and ``embedding`` and must hold at most ``max_queries``
-    rows: they are shipped to every task, while the stored vectors stay
-    distributed. A query never matches its own id; zero vectors never match.
+def search(index: DataFrame, chunks: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """The k best chunks per request by BM25, among those that its filters accept.
+
+    ``requests`` has ``request`` (any value that tells them apart), ``text``, and
+    the filters ``chemical``, ``region``, ``from_date`` and ``to_date``
+    (inclusive); null accepts all. The result has ``request``, ``rank``,
+    ``report_id``, ``report_date``, ``score`` and ``snippet``.
     """
-    ship_package(vectors.sparkSession)
-    qrows = queries.select("query_id", "embedding").limit(max_queries + 1).collect()
-    if len(qrows) > max_queries:
-        raise ValueError(f"at most {max_queries} query vectors per call")
-    qrows = [r for r in qrows if r["embedding"] is not None]
-    qmat = np.array([np.asarray(r["embedding"], dtype=np.float64) for r in qrows])
-    qnorm = np.linalg.norm(qmat, axis=1) if len(qrows) else np.zeros(0)
-    live = qnorm > 0
-    qids = np.array([r["query_id"] for r in qrows], dtype=np.int64)[live]
-    qunit = qmat[live] / qnorm[live][:, None] if live.any() else np.zeros((0, 1))
-    if not len(qids):
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, "
-                                                        "cosine double")
-    partial = vectors.select("vec_id", "embedding").mapInPandas(
-        _topk_batches(qids, qunit, k), VECTOR_HIT_SCHEMA)
-    top = latest_per_key(partial, ["query_id"], [F.col("cosine").desc(), F.col("vec_id").asc()],
-                         n=k, rank_col="rank")
-    return top.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "cosine")
-
-
-def first_vectors(vectors: DataFrame, n: int = 20) -> DataFrame:
-    """The n stored vectors with the smallest ids, as queries."""
-    return (vectors.orderBy("vec_id").limit(n)
-            .select(F.col("vec_id").alias("query_id"), "embedding"))
+    months = F.sequence(F.trunc("from_date", "month"), F.trunc("to_date", "month"), F.expr("interval 1 month"))
+    asked = requests.select(
+        "request", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"), attribute("chemical").alias("chemical"),
+        attribute("region").alias("region"), "from_date", "to_date",
+        F.when(F.col("from_date") <= F.col("to_date"), months).alias("month"))
+    wanted = [r.term for r in asked.select("term").distinct().limit(LISTED_TERMS + 1).collect()]
+    if len(wanted) <= LISTED_TERMS:
+        index = index.where(F.col("term").isin(wanted))
+    # Requests that use the same filters are joined together, on the terms and those filters.
+    filters = ["chemical", "region", "month"]
+    hits = []
+    for used in asked.select(*[F.col(c).isNotNull().alias(c) for c in filters]).distinct().collect():
+        same = asked.where(reduce(Column.__and__, [F.col(c).isNotNull() == used[c] for c in filters]))
+        if used.month:
+            same = same.withColumn("month", F.explode("month"))
+        keys = ["term", *[c for c in filters if used[c]]]
+        hits.append(index.join(same.select("request", *keys, "from_date", "to_date"), keys)
+                    .where("coalesce(report_date >= from_date, from_date IS NULL) AND coalesce(report_date <= to_date, to_date IS NULL)")
+                    .select("request", "report_id", "impact"))
+    if not hits:
+        hits = [index.join(asked.select("request", "term"), "term").select("request", "report_id", "impact")]
+    scored = (reduce(DataFrame.union, hits).groupBy("request", "report_id").agg(F.sum("impact").alias("score"))
+              .where("score > 0"))
+    top = latest_per_key(scored, ["request"], [F.col("score").desc(), F.col("report_id").asc()], n=k, rank_col="rank")
+    return (top.join(chunks.select("report_id", "report_date", "chunk_text"), "report_id")
+            .select("request", F.col("rank").cast("int").alias("rank"), "report_id", "report_date", "score",
+                    snippet("chunk_text", 500).alias("snippet")))
+
+
+def any_of(requests: DataFrame) -> DataFrame:
+    """Add the filters that ``requests`` doesn't have, accepting all."""
+    kinds = {"chemical": "string", "region": "string", "from_date": "date", "to_date": "date"}
+    return requests.select("*", *[F.lit(None).cast(t).alias(c) for c, t in kinds.items() if c not in requests.columns])
+
+
+def chemical_requests(chunks: DataFrame) -> DataFrame:
+    """One request per distinct chemical: its name, looked for in its own reports."""
+    name = attribute("chemical_name")
+    return any_of(chunks.where("chemical_name IS NOT NULL").select(name.alias("request")).distinct()
+                  .select("request", F.col("request").alias("text"), F.col("request").alias("chemical")))
+
+
+def monthly_requests(chunks: DataFrame, text: str) -> DataFrame:
+    """One request per chemical, region and month that have reports, all for ``text``."""
+    month = F.trunc("report_date", "month").alias("month_start")
+    topics = (chunks.select(attribute("chemical_name").alias("chemical"), attribute("region").alias("region"), month)
+              .dropna().distinct())
+    return topics.select(F.struct(*topics.columns).alias("request"), F.lit(text).alias("text"), "chemical", "region",
+                         F.col("month_start").alias("from_date"), F.last_day("month_start").alias("to_date"))
 
 
 def recent_reports(reports: DataFrame, k: int = 10, chars: int = 200) -> DataFrame:
@@ -207,30 +174,15 @@ def report_coverage(reports: DataFrame, k: int = 20) -> DataFrame:
 def pick_lists(products: DataFrame, customers: DataFrame, reports: DataFrame) -> DataFrame:
     """Sorted distinct values of four lists with their 1-based position in each list.
 
-    The customer list grows with the customer table, so positions are not
-    taken from a window over a whole list (one task per list). The values
-    are range-sorted across the cluster, numbered with ``zipWithIndex``
-    (one pass to count each sorted partition), and each list's first
-    number is subtracted.
+    The customer list grows with the customer table, so positions don't come
+    from a window over a whole list.
     """
-    lists = (products.filter(F.col("is_active")).select(F.lit("PRODUCTS").alias("list_name"),
-                                                        F.col("product_id").alias("value"))
-             .unionByName(customers.filter(F.col("is_active")).select(
-                 F.lit("CUSTOMERS").alias("list_name"), F.col("customer_id").alias("value")))
-             .unionByName(reports.select(F.lit("CHEMICALS").alias("list_name"),
-                                         F.upper(F.trim("chemical_name")).alias("value")))
-             .unionByName(reports.select(F.lit("REGIONS").alias("list_name"),
-                                         F.col("region").alias("value")))
-             .filter(F.col("value").isNotNull()).distinct())
-    spark = lists.sparkSession
-    ordered = lists.orderBy("list_name", "value")
-    numbered = spark.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda r: (r[0][0], r[0][1], r[1])),
-        "list_name string, value string, _pos bigint")
-    starts = numbered.groupBy("list_name").agg(F.min("_pos").alias("_first"))
-    return (numbered.join(starts, "list_name")
-            .select("list_name", "value",
-                    (F.col("_pos") - F.col("_first") + 1).cast("int").alias("sort_order")))
+    lists = [products.where("is_active").select(F.lit("PRODUCTS"), "product_id"),
+             customers.where("is_active").select(F.lit("CUSTOMERS"), "customer_id"),
+             reports.select(F.lit("CHEMICALS"), attribute("chemical_name")),
+             reports.select(F.lit("REGIONS"), "region")]
+    values = reduce(DataFrame.union, lists).toDF("list_name", "value").where("value IS NOT NULL").distinct()
+    return numbered(values, ["value"], "sort_order", within=["list_name"])
 
 
 def chunk_columns(df: DataFrame, cols: Sequence[str] = CHUNK_COLUMNS) -> DataFrame:

@@ -10,12 +10,17 @@ after the input tables. They are used to check the DataFrame jobs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators.margins import margin_lines
 from pricewell.operators.orders import TIEBREAK_COLUMNS, clean_order_lines
+from pricewell.session import cache_dir
 from pricewell.sources.tables import Tables
+from pricewell.sources.tables import table_path as input_path
+from pricewell.sources.writers import input_fingerprint, materialized
 
 
 def tables(spark: SparkSession, base_dir: str) -> Tables:
@@ -55,6 +60,18 @@ def stage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def kept(t: Tables, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
+         partition_by: Sequence[str] = ()) -> DataFrame:
+    """A table that many jobs read, stored once per state of its input tables.
+
+    It lies in the shared folder under a fingerprint of the inputs' files, so
+    the next job after a change of one of them builds it anew. Give ``name`` a
+    new version whenever the table's definition changes.
+    """
+    key = input_fingerprint(t.spark, [input_path(t.base_dir, n) for n in inputs], salt=name)
+    return materialized(t.spark, f"{cache_dir(t.spark)}/{name}-{key}", build, partition_by)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Fixed location of a published table under the shared folder."""
     from pricewell.session import shared_dir

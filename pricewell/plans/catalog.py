@@ -100,6 +100,8 @@ JOBS = {
     "pick_lists": report_jobs.pick_lists,
     "search_reports": report_jobs.search_reports,
     "vector_search": report_jobs.vector_search,
+    "filtered_vector_search": report_jobs.filtered_vector_search,
+    "supply_briefing": report_jobs.supply_briefing,
     "recent_index_prices": market_jobs.recent_index_prices,
     "optimization_impact": pricing_jobs.optimization_impact,
     "contract_leakage": cost_jobs.contract_leakage,

@@ -17,15 +17,13 @@ from pyspark.sql import functions as F
 from pricewell.operators import costing as co
 from pricewell.operators import features as fe
 from pricewell.operators import market as mk
-from pricewell.plans.base import CLEAN_SQL, clean_lines, publish, tables, with_ctes
+from pricewell.plans.base import CLEAN_SQL, clean_lines, kept, publish, tables, with_ctes
 from pricewell.plans.cost_jobs import COST_TO_SERVE_SQL
 from pricewell.sources.tables import Tables
 
 
-# Inputs of the training table; bump the version when its definition changes.
 TRAINING_INPUTS = ("erp_order_line", "product_master", "plant_site", "feedstock_mapping",
                    "market_price", "production_run", "freight_lane")
-TRAINING_VERSION = "training-v1"
 
 
 def training(t: Tables) -> DataFrame:
@@ -37,14 +35,7 @@ def training(t: Tables) -> DataFrame:
     the same stored rows and the order lines are aggregated once per
     change of the inputs rather than once per job.
     """
-    from pricewell.session import cache_dir
-    from pricewell.sources.tables import table_path as input_path
-    from pricewell.sources.writers import input_fingerprint, materialized
-    spark = t.spark
-    key = input_fingerprint(spark, [input_path(t.base_dir, n) for n in TRAINING_INPUTS],
-                            salt=TRAINING_VERSION)
-    return materialized(spark, f"{cache_dir(spark)}/training-{key}",
-                        lambda: training_plan(t))
+    return kept(t, "training-v1", TRAINING_INPUTS, lambda: training_plan(t))
 
 
 def training_plan(t: Tables) -> DataFrame:

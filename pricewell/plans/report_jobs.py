@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.operators import search as se
-from pricewell.plans.base import tables
+from pricewell.operators import vectors as ve
+from pricewell.plans.base import kept, tables
+from pricewell.sources.tables import Tables
 
 
 def report_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,10 +30,20 @@ chunks AS (
 REPORT_CHUNKS_SQL = "WITH " + REPORT_CHUNKS_CTE.strip() + "\nSELECT * FROM chunks"
 
 
+def search_index(t: Tables) -> DataFrame:
+    """The search index of all reports, which every search reads."""
+    def build() -> DataFrame:
+        chunks = se.report_chunks(t.market_report)
+        return se.search_index(chunks, se.postings(chunks))
+    return kept(t, "report-index-v1", ["market_report"], build)
+
+
 def search_reports(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Each distinct chemical searched by name within its own reports; top k per query."""
-    chunks = se.report_chunks(tables(spark, base_dir).market_report)
-    return se.search(chunks, se.postings(chunks), se.chemical_queries(chunks), k)
+    t = tables(spark, base_dir)
+    chunks = se.report_chunks(t.market_report)
+    return (se.search(search_index(t), chunks, se.chemical_requests(chunks), k)
+            .select(F.col("request").alias("query"), "rank", "report_id", "score", "snippet"))
 
 
 SEARCH_REPORTS_SQL = "WITH " + REPORT_CHUNKS_CTE.strip() + r""",
@@ -65,11 +78,42 @@ WHERE r.rank <= 10
 """
 
 
+def supply_briefing(spark: SparkSession, base_dir: str, text: str = "supply constraints", k: int = 10) -> DataFrame:
+    """What reports say about supply constraints, for each chemical and region month by month."""
+    t = tables(spark, base_dir)
+    chunks = se.report_chunks(t.market_report)
+    return (se.search(search_index(t), chunks, se.monthly_requests(chunks, text), k)
+            .select("request.*", "rank", "report_id", "report_date", "score", "snippet"))
+
+
+SUPPLY_BRIEFING_SQL = "WITH " + REPORT_CHUNKS_CTE.strip() + r""",
+tok AS (SELECT report_id, unnest(regexp_extract_all(lower(chunk_text), '[\p{L}\p{N}]+')) AS term FROM chunks),
+post AS (SELECT report_id, term, count(*) AS tf FROM tok GROUP BY report_id, term),
+lens AS (SELECT c.report_id, coalesce(sum(p.tf), 0) AS dl FROM chunks c LEFT JOIN post p USING (report_id) GROUP BY c.report_id),
+stats AS (SELECT count(*) AS n, avg(dl) AS mean_length FROM lens),
+dfreq AS (SELECT term, count(*) AS df FROM post GROUP BY term),
+scored AS (
+  SELECT upper(trim(c.chemical_name)) AS chemical, upper(trim(c.region)) AS region,
+         CAST(date_trunc('month', c.report_date) AS DATE) AS month_start, c.report_id, c.report_date, c.chunk_text,
+         sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * p.tf * 2.2
+             / (p.tf + 1.2 * (0.25 + 0.75 * l.dl / s.mean_length))) AS score
+  FROM chunks c JOIN post p USING (report_id) JOIN lens l USING (report_id) JOIN dfreq d USING (term) CROSS JOIN stats s
+  WHERE p.term IN ('supply', 'constraints') AND c.chemical_name IS NOT NULL AND c.region IS NOT NULL
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY chemical, region, month_start ORDER BY score DESC, report_id) AS rank
+  FROM scored WHERE score > 0)
+SELECT chemical, region, month_start, CAST(rank AS INTEGER) AS rank, report_id, report_date, score,
+       CASE WHEN length(chunk_text) > 500 THEN substr(chunk_text, 1, 500) || '...' ELSE chunk_text END AS snippet
+FROM ranked WHERE rank <= 10
+"""
+
+
 def vector_search(spark: SparkSession, base_dir: str, n_queries: int = 20,
                   k: int = 10) -> DataFrame:
     """The first stored vectors (by id) search all others."""
     vectors = tables(spark, base_dir).embeddings
-    return se.vector_search(vectors, se.first_vectors(vectors, n_queries), k)
+    return ve.vector_search(vectors, ve.first_vectors(vectors, n_queries), k)
 
 
 VECTOR_SEARCH_SQL = """
@@ -88,6 +132,25 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, cosine FROM r WHERE rank
 """
 
 
+def filtered_vector_search(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The k nearest neighbours of every stored vector among those that carry its label."""
+    return (ve.nearest_neighbours(tables(spark, base_dir).embeddings, within="label", k=k)
+            .select("query_id", "rank", "vec_id", "label", "cosine"))
+
+
+FILTERED_VECTOR_SEARCH_SQL = """
+WITH v AS (
+  SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS e FROM embeddings
+  WHERE label IS NOT NULL AND len(embedding) > 0 AND len(list_filter(embedding, lambda x: x IS NOT NULL AND isfinite(x))) = len(embedding)),
+n AS (SELECT *, sqrt(list_dot_product(e, e)) AS norm FROM v WHERE list_dot_product(e, e) > 0),
+s AS (
+  SELECT q.vec_id AS query_id, o.vec_id, q.label, list_dot_product(q.e, o.e) / (q.norm * o.norm) AS cosine
+  FROM n q JOIN n o ON o.label = q.label AND len(o.e) = len(q.e) AND o.vec_id <> q.vec_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY cosine DESC, vec_id) AS rank FROM s)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, vec_id, label, cosine FROM r WHERE rank <= 10
+"""
+
+
 def recent_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return se.recent_reports(tables(spark, base_dir).market_report)
 

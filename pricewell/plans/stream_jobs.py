@@ -8,6 +8,7 @@ the current table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.operators import search as se
 from pricewell.session import run_folder
@@ -32,4 +33,6 @@ def search_indexed_reports(spark: SparkSession, base_dir: str, k: int = 10) -> D
     out = run_folder(spark, "search_index")
     rf.refresh_search_index(spark, base_dir, out, pattern="market_report.parquet")
     chunks = rf.read_chunks(spark, out)
-    return se.search(chunks, rf.read_postings(spark, out), se.chemical_queries(chunks), k)
+    index = se.search_index(chunks, rf.read_postings(spark, out))
+    return (se.search(index, chunks, se.chemical_requests(chunks), k)
+            .select(F.col("request").alias("query"), "rank", "report_id", "score", "snippet"))

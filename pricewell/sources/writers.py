@@ -9,6 +9,8 @@ version only and leaves the others in place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,7 +81,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     return digest.hexdigest()[:20]
 
 
-def materialized(spark: SparkSession, path: str, build) -> DataFrame:
+def materialized(spark: SparkSession, path: str, build, partition_by: Sequence[str] = ()) -> DataFrame:
     """Read the table at ``path``, building and writing it first if it is absent.
 
     ``path`` should name the inputs' fingerprint, so a table is reused only
@@ -94,7 +96,7 @@ def materialized(spark: SparkSession, path: str, build) -> DataFrame:
     fs = target.getFileSystem(conf)
     if not fs.exists(target):
         staging = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
-        build().write.mode("overwrite").parquet(staging)
+        build().write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
         fs.mkdirs(target.getParent())
         # If another run published the same table first, the rename fails and
         # this copy stays beside it under its staging name.

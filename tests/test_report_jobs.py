@@ -8,6 +8,8 @@ from tests.oracle import check
 CASES = [
     (rj.report_chunks, rj.REPORT_CHUNKS_SQL, ["report_id"], False),
     (rj.search_reports, rj.SEARCH_REPORTS_SQL, ["query", "rank"], False),
+    (rj.supply_briefing, rj.SUPPLY_BRIEFING_SQL, ["chemical", "region", "month_start", "rank"], False),
+    (rj.filtered_vector_search, rj.FILTERED_VECTOR_SEARCH_SQL, ["query_id", "rank"], False),
     (rj.vector_search, rj.VECTOR_SEARCH_SQL, ["query_id", "rank"], False),
     (rj.recent_reports, rj.RECENT_REPORTS_SQL, None, True),
     (rj.report_coverage, rj.REPORT_COVERAGE_SQL, None, True),
