@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match, safe_ratio
-from pricewell.operators.relational import latest_per_key
+from pricewell.operators.relational import in_period, latest_per_key
 
 
 def with_guidance(df: DataFrame, customers: DataFrame, guidance: DataFrame) -> DataFrame:
@@ -24,8 +24,7 @@ def price_realization(lines: DataFrame, customers: DataFrame, guidance: DataFram
     Covers clean lines of the ``days`` before ``as_of`` that have a net
     revenue; credit lines count. Pairs on target come back too.
     """
-    sold = (lines.filter((F.col("order_date") >= F.date_sub(as_of, days))
-                         & (F.col("order_date") <= as_of) & F.col("net_revenue").isNotNull())
+    sold = (in_period(lines, F.date_sub(as_of, days), as_of).where("net_revenue IS NOT NULL")
             .groupBy("customer_id", "product_id")
             .agg(F.sum("quantity_mt").alias("volume_mt"), F.sum("net_revenue").alias("net_revenue")))
     real, floor, target = F.col("realized_price"), F.col("floor_price"), F.col("target_price")
@@ -51,8 +50,7 @@ def contract_renewals(terms: DataFrame, margins: DataFrame, customers: DataFrame
     contract its lines name. Overlapping terms each keep a row.
     """
     costed = F.col("margin").isNotNull()
-    year = (margins.filter((F.col("order_date") > F.date_sub(as_of, 365))
-                           & (F.col("order_date") <= as_of))
+    year = (in_period(margins, F.date_sub(as_of, 364), as_of)
             .groupBy("customer_id", "product_id")
             .agg(F.sum("quantity_mt").alias("volume_mt"), F.sum("margin").alias("margin"),
                  F.sum(F.when(costed, F.col("net_revenue"))).alias("_revenue"),
@@ -87,7 +85,7 @@ def price_volume_mix(margins: DataFrame, as_of: Column) -> DataFrame:
     def total(c: str, period: Column) -> Column:
         return F.coalesce(F.sum(F.when(period, F.col(c))), F.lit(0.0))
 
-    sums = (margins.filter(F.col("margin").isNotNull() & (now | before))
+    sums = (in_period(margins, F.add_months(start, -12), as_of).filter(F.col("margin").isNotNull() & (now | before))
             .groupBy("product_id", "sales_region")
             .agg(*(total(c, period).alias(f"{name}{i}") for i, period in enumerate((before, now))
                    for name, c in (("q", "quantity_mt"), ("r", "net_revenue"), ("m", "margin")))))

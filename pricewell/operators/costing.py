@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricewell.functions.columns import feedstock_trend, safe_ratio
 from pricewell.operators.contracts import active_terms
 from pricewell.operators.margins import latest_run_order
-from pricewell.operators.relational import latest_per_key
+from pricewell.operators.relational import in_period, latest_per_key
 
 COST_TO_SERVE_COLUMNS = [
     "product_id", "site_id", "mapping_id", "feedstock_index_code", "cost_id",
@@ -175,8 +175,7 @@ def product_feedstock_change(mapping: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def recent_prices(clean: DataFrame, as_of: Column, days: int = 30) -> DataFrame:
-    return (clean.filter((F.col("order_date") >= F.date_sub(as_of, days))
-                         & (F.col("order_date") <= as_of))
+    return (in_period(clean, F.date_sub(as_of, days), as_of)
             .groupBy("product_id", F.col("sales_region").alias("destination_region"))
             .agg(F.avg("unit_price").alias("avg_price_30d"),
                  F.min("unit_price").alias("min_price_30d"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match, month_start, safe_ratio, week_start
-from pricewell.operators.relational import latest_per_key
+from pricewell.operators.relational import in_period, latest_per_key
 
 MARGIN_COLUMNS = [
     "order_id", "order_line_id", "order_date", "customer_id", "customer_segment",
@@ -290,8 +290,7 @@ def compare_regions(margins: DataFrame, family: str = "POLYOLEFINS",
 
 def price_history(margins: DataFrame, days: int = 90, as_of: Column | None = None) -> DataFrame:
     anchor = as_of if as_of is not None else latest_date(margins, "order_date")
-    return (margins.filter((F.col("order_date") >= F.date_sub(anchor, days))
-                           & (F.col("order_date") <= anchor))
+    return (in_period(margins, F.date_sub(anchor, days), anchor)
             .groupBy("product_id", "sales_region")
             .agg(F.avg("unit_price").alias("avg_price"),
                  F.min("unit_price").alias("min_price"),

@@ -36,7 +36,12 @@ def current_lines(raw: DataFrame) -> DataFrame:
 
 
 def clean_order_lines(raw: DataFrame) -> DataFrame:
-    """Sales order lines: current rows, derived discount and net revenue.
+    """Sales order lines of a raw extract: each line's current row with derived columns."""
+    return with_net_revenue(current_lines(raw))
+
+
+def with_net_revenue(current: DataFrame) -> DataFrame:
+    """Current raw lines as sales order lines, with discount and net revenue.
 
     Besides the sales order columns this keeps ``line_customer_segment`` and
     ``currency`` from the raw line for the demand history and for callers
@@ -44,7 +49,7 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     """
     total = F.col("total_amount")
     discount = total * F.col("discount_pct") / 100
-    return current_lines(raw).select(
+    return current.select(
         "order_id", "order_line_id", "order_date", "ship_date", "customer_id", "product_id",
         F.col("ship_from_site").alias("site_id"), "quantity_mt", "unit_price",
         total.alias("total_revenue"), discount.alias("discount_amount"), "rebate_amount",

@@ -80,3 +80,15 @@ def slice_rows(df: DataFrame, where: dict | None = None, not_null: Sequence[str]
     for name in positive:
         out = out.filter(F.col(name) > 0)
     return out
+
+
+def in_period(lines: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Lines ordered from ``first`` to ``last``, both included.
+
+    Where the lines are stored by ``order_month``, only those months are read.
+    """
+    day = F.col("order_date")
+    if "order_month" in lines.columns:
+        month = F.col("order_month")
+        lines = lines.where((month >= F.trunc(first, "month")) & (month <= F.trunc(last, "month")))
+    return lines.where((day >= first) & (day <= last))

@@ -1,8 +1,8 @@
 """Shared inputs of the named jobs and the SQL statement of their common steps.
 
-Each job reads the raw tables under ``base_dir`` and rebuilds the layers it
-needs (clean lines, margin lines, corrected prices) as one lazy plan, so
-Catalyst prunes columns and pushes filters down to the Parquet scans.
+Clean order lines and their margins are stored by month and read by every
+report. The other layers are rebuilt from the raw tables under ``base_dir`` as
+one lazy plan, so Catalyst prunes columns and pushes filters to the scans.
 
 The ``*_SQL`` strings state the same steps in plain SQL over views named
 after the input tables. They are used to check the DataFrame jobs.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators.margins import margin_lines
@@ -27,23 +27,27 @@ def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
 
 
+def by_month(lines: DataFrame) -> DataFrame:
+    """Lines ready to be stored by ``order_month``, in files of even size."""
+    return lines.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+
+
 def clean_lines(t: Tables) -> DataFrame:
-    return clean_order_lines(t.erp_order_line)
+    """The clean order lines, stored by month once per state of the raw table."""
+    return kept(t, "clean-lines-v1", ["erp_order_line"], lambda: by_month(clean_order_lines(t.erp_order_line)), ["order_month"])
 
 
-def margins(t: Tables, clean: DataFrame | None = None) -> DataFrame:
-    c = clean if clean is not None else clean_lines(t)
-    return margin_lines(c, t.customer_master, t.product_master, t.production_run)
+MARGIN_INPUTS = ("erp_order_line", "customer_master", "product_master", "production_run")
 
 
-def latest_order_date(t: Tables):
-    """Greatest order date of the clean lines, as a scalar subquery column.
+def margins(t: Tables) -> DataFrame:
+    """The costed order lines, stored by month once per state of their inputs."""
+    return kept(t, "margins-v1", MARGIN_INPUTS, lambda: by_month(
+        margin_lines(clean_lines(t), t.customer_master, t.product_master, t.production_run)), ["order_month"])
 
-    Jobs that filter clean lines by this anchor already shuffle the order
-    lines for the de-duplication; adaptive execution reuses that exchange
-    for the subquery, so the anchor costs one more aggregate, not a second
-    shuffle (measured: a narrower stand-alone aggregate was slower overall).
-    """
+
+def latest_order_date(t: Tables) -> Column:
+    """Greatest order date of the clean lines, as a scalar subquery column."""
     return clean_lines(t).select(F.max("order_date")).scalar()
 
 

@@ -12,6 +12,7 @@ from pricewell.plans import (account_jobs, cost_jobs, elasticity_jobs, margin_jo
 
 JOBS = {
     "load_order_lines": margin_jobs.load_order_lines_result,
+    "merge_order_lines": margin_jobs.merge_order_lines,
     "refresh_margin_mart": margin_jobs.refresh_margin_mart,
     "compare_regions": margin_jobs.compare_regions,
     "margin_summary": margin_jobs.margin_summary,

@@ -8,11 +8,15 @@ in plain SQL over views named after the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.operators import margins as m
-from pricewell.operators.orders import SALES_ORDER_COLUMNS
+from pricewell.operators.orders import SALES_ORDER_COLUMNS, sales_order_table, with_net_revenue
+from pricewell.operators.relational import null_safe_join
 from pricewell.plans.base import (CLEAN_SQL, MARGINS_SQL, clean_lines, latest_order_date, log_load,
                                   margins, publish, tables, with_ctes)
+from pricewell.session import run_folder
+from pricewell.sources.line_store import merge_lines, read_lines
 
 # Step ctes of the mart.
 _M = with_ctes(CLEAN_SQL, MARGINS_SQL)
@@ -26,7 +30,7 @@ def load_order_lines_result(spark: SparkSession, base_dir: str,
     logged, so every load leaves its counts behind.
     """
     t = tables(spark, base_dir)
-    stored = publish(clean_lines(t).select(*SALES_ORDER_COLUMNS), "sales_order", path)
+    stored = publish(sales_order_table(t.erp_order_line), "sales_order", path)
     log_load(spark, "sales_order", t.erp_order_line, stored)
     return stored
 
@@ -34,6 +38,47 @@ def load_order_lines_result(spark: SparkSession, base_dir: str,
 LOAD_ORDER_LINES_SQL = with_ctes(CLEAN_SQL) + "SELECT " + ", ".join(SALES_ORDER_COLUMNS) + " FROM clean"
 
 
+def merge_order_lines(spark: SparkSession, base_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Merge the order lines loaded after ``cutoff`` into those loaded before, and tell what changed by month.
+
+    The cutoff is a time; by default midnight 30 days before the last order.
+    """
+    raw = tables(spark, base_dir).erp_order_line
+    loaded = F.col("load_timestamp")
+    limit = (F.lit(cutoff) if cutoff else raw.select(F.date_sub(F.max("order_date"), 30)).scalar()).cast("timestamp_ntz")
+    path = run_folder(spark, "order_lines")
+    merge_lines(spark, path, raw.where(loaded.isNull() | (loaded <= limit)))
+    counts = merge_lines(spark, path, raw.where(loaded > limit))
+    revenue = (with_net_revenue(read_lines(spark, path)).groupBy(F.trunc("order_date", "month").alias("month_start"))
+               .agg(F.sum("net_revenue").alias("net_revenue")))
+    return null_safe_join(counts, revenue, ["month_start"], "left").select(
+        "month_start", "lines_before", "inserted", "removed", "updated", "lines_after", "net_revenue", "is_rewritten")
+
+
+def _clean_sql(name: str, lines: str) -> str:
+    return CLEAN_SQL.replace("clean AS", f"{name} AS").replace("FROM erp_order_line", f"FROM {lines}")
+
+
+MERGE_ORDER_LINES_SQL = with_ctes(
+    """cut AS (SELECT CAST(max(order_date) - 30 AS TIMESTAMP) AS cut_time FROM erp_order_line),
+old_rows AS (SELECT * FROM erp_order_line, cut WHERE load_timestamp IS NULL OR load_timestamp <= cut_time),
+extract AS (SELECT DISTINCT order_id, order_line_id, true AS sent FROM erp_order_line, cut WHERE load_timestamp > cut_time)""",
+    _clean_sql("old", "old_rows"), _clean_sql("new", "erp_order_line")) + """,
+both_tables AS (
+  SELECT date_trunc('month', o.order_date) AS old_month, date_trunc('month', n.order_date) AS new_month,
+         o.order_id IS NOT NULL AS was, n.net_revenue, coalesce(e.sent, false) AS sent
+  FROM new n LEFT JOIN old o USING (order_id, order_line_id) LEFT JOIN extract e USING (order_id, order_line_id)),
+months AS (
+  SELECT new_month AS m, 0 AS b, CASE WHEN was AND old_month = new_month THEN 0 ELSE 1 END AS i, 0 AS r,
+         CASE WHEN was AND old_month = new_month AND sent THEN 1 ELSE 0 END AS u, 1 AS a, net_revenue FROM both_tables
+  UNION ALL SELECT old_month, 1, 0, CASE WHEN old_month = new_month THEN 0 ELSE 1 END, 0, 0, NULL FROM both_tables WHERE was)
+SELECT CAST(m AS DATE) AS month_start, CAST(sum(b) AS BIGINT) AS lines_before, CAST(sum(i) AS BIGINT) AS inserted,
+       CAST(sum(r) AS BIGINT) AS removed, CAST(sum(u) AS BIGINT) AS updated, CAST(sum(a) AS BIGINT) AS lines_after,
+       sum(net_revenue) AS net_revenue, sum(i) + sum(r) + sum(u) > 0 AS is_rewritten
+FROM months GROUP BY m
+"""
+
+
 def refresh_margin_mart(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the deal margin table, replacing earlier output."""
     return publish(m.margin_mart(margins(tables(spark, base_dir))), "margin_mart", path)

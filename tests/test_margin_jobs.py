@@ -7,6 +7,7 @@ from tests.oracle import check
 
 CASES = [
     (mj.load_order_lines_result, mj.LOAD_ORDER_LINES_SQL, ["order_id", "order_line_id"], False),
+    (mj.merge_order_lines, mj.MERGE_ORDER_LINES_SQL, ["month_start"], False),
     (mj.refresh_margin_mart, mj.REFRESH_MARGIN_MART_SQL, ["order_id", "order_line_id"], False),
     (mj.compare_regions, mj.COMPARE_REGIONS_SQL, ["sales_region"], False),
     (mj.margin_summary, mj.MARGIN_SUMMARY_SQL, None, False),
@@ -58,3 +59,15 @@ def test_asof_costing_matches_brute_force(spark, sf_mid):
             assert pd.isna(r.unit_cost)
         else:
             assert abs(r.unit_cost - want) <= 1e-9 * max(1.0, abs(want))
+
+
+def test_merge_matches_sql_on_odd_rows(spark, odd_dir):
+    check(mj.merge_order_lines(spark, odd_dir), mj.MERGE_ORDER_LINES_SQL, odd_dir, keys=["month_start"])
+
+
+def test_price_history_reads_its_months_only(spark, sf_mid):
+    history = mj.price_history(spark, sf_mid)
+    history.collect()
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert any("order_month" in part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:])
+    assert "erp_order_line" not in plan and "SortMergeJoin" not in plan
