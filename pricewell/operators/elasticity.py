@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import clip_log, elasticity_class, first_match, pricing_strategy
 from pricewell.functions.columns import significance_stars
-from pricewell.functions.stats import chi2_p_value
-from pricewell.operators.regression import fit_summary, fitted, grouped_ols
+from pricewell.functions.stats import chi2_p_value, f_p_value
+from pricewell.operators.regression import fit_summary, fitted, grouped_ols, nested_ols, two_stage_ols
 
 CONTROLS = (("fuel_cpi", "cpi_z"), ("indust_prod", "ip_z"))
 MONTHS = tuple(range(1, 13))
@@ -37,7 +37,7 @@ CROSS_COLUMNS = [
 ]
 
 
-def own_design(training: DataFrame) -> DataFrame:
+def own_design(training: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Regressors of the own-price model per training row.
 
     Per product, a control is kept when over half its values are present;
@@ -47,7 +47,7 @@ def own_design(training: DataFrame) -> DataFrame:
     of count, mean and population variance gives the filled column's
     deviation. A dropped or constant control becomes 0 on every row and so
     drops out of the fit. The lowest month seen in a product is the base
-    month and gets no dummy.
+    month and gets no dummy. Columns in ``also`` are kept as they are.
     """
     aggs = [F.count(F.lit(1)).alias("_rows"), F.min("month").alias("_m0"),
             F.min("order_date").alias("training_start_date"),
@@ -61,11 +61,11 @@ def own_design(training: DataFrame) -> DataFrame:
         keep = (F.col(f"_c_{src}") > 0.5 * F.col("_rows")) & (F.col("_rows") > 1) & (sd > 0)
         stats = stats.withColumn(f"_sd_{src}", F.when(keep, sd))
     rows = training.select("product_id", "order_date", "month", "ln_price", "ln_quantity",
-                           *[src for src, _ in CONTROLS])
+                           *[src for src, _ in CONTROLS], *also)
     # One row of statistics per product.
     j = rows.join(stats, "product_id")
     cols = [F.col("product_id"), F.col("ln_quantity"), F.col("ln_price"),
-            F.col("training_start_date"), F.col("training_end_date")]
+            F.col("training_start_date"), F.col("training_end_date"), *map(F.col, also)]
     for src, z in CONTROLS:
         mu, sd = F.col(f"_mu_{src}"), F.col(f"_sd_{src}")
         zval = (F.coalesce(F.col(src), mu) - mu) / sd
@@ -102,7 +102,6 @@ def own_elasticity(fits: DataFrame) -> DataFrame:
 
 def own_inference(fits: DataFrame) -> DataFrame:
     """Overall F test and information criteria of each own-price fit."""
-    from pricewell.functions.stats import f_p_value
     s = fit_summary(F.col("n"), F.col("rank"), F.col("ssr"), F.col("sst"))
     d1 = (F.col("rank") - 1).cast("double")
     d2 = (F.col("n") - F.col("rank")).cast("double")
@@ -114,6 +113,53 @@ def own_inference(fits: DataFrame) -> DataFrame:
                        s["bic"].alias("bic"))
 
 
+# Demand models from the simplest to the fullest, and how many of the regressors each has.
+DEMAND_MODELS = {"PRICE": 1, "CONTROLS": 1 + len(CONTROLS), "SEASONAL": len(OWN_X)}
+
+
+def compare_demand_models(design: DataFrame, min_rows: int = MIN_OWN_ROWS) -> DataFrame:
+    """Fit statistics of three nested own-price models per product, and which has the smallest BIC."""
+    fits = nested_ols(design, "product_id", OWN_X, DEMAND_MODELS, "ln_quantity", min_rows)
+    s = fit_summary(F.col("n"), F.col("rank"), F.col("ssr"), F.col("sst"))
+    order = F.array_position(F.array(*[F.lit(m) for m in DEMAND_MODELS]), F.col("model"))
+    w = Window.partitionBy("product_id").orderBy(s["bic"].asc_nulls_last(), order)  # three rows per product
+    return fits.select(
+        "product_id", F.col("model").alias("specification"), F.col("n").alias("n_observations"), F.col("rank").alias("k"),
+        F.col("first").alias("elasticity"), s["r_squared"].alias("r_squared"), "f_statistic", "f_pvalue", s["bic"].alias("bic"),
+        ((F.row_number().over(w) == 1) & s["bic"].isNotNull()).alias("is_best"))
+
+
+def feedstock_instrument(mapping: DataFrame, corrected: DataFrame, last: Column) -> DataFrame:
+    """Mean log price of each product's feedstocks on every day until ``last``.
+
+    Each index keeps its price until the next one. Prices that aren't positive
+    are left out of the mean. One row per product and day.
+    """
+    w = Window.partitionBy("index_code").orderBy("price_date")
+    until = F.coalesce(F.date_sub(F.lead("price_date").over(w), 1), F.greatest(last, F.col("price_date")))
+    daily = (corrected.select("index_code", "price_value", "price_date", until.alias("_until"))
+             .select("index_code", F.when(F.col("price_value") > 0, F.log("price_value")).alias("_ln"),
+                     F.explode(F.sequence("price_date", "_until")).alias("order_date")))
+    return (mapping.select("product_id", F.col("feedstock_index_code").alias("index_code")).distinct()
+            .join(daily, "index_code").groupBy("product_id", "order_date").agg(F.avg("_ln").alias("ln_feedstock")))
+
+
+def instrumented_elasticity(training: DataFrame, instrument: DataFrame, min_rows: int = MIN_OWN_ROWS) -> DataFrame:
+    """Own-price elasticity corrected for prices that follow demand.
+
+    Feedstock prices move selling prices but not demand, so they serve as
+    instrument. The Hausman statistic tells whether the correction matters.
+    """
+    known = training.join(instrument.where("ln_feedstock IS NOT NULL"), ["product_id", "order_date"])
+    fits = two_stage_ols(own_design(known, ["ln_feedstock"]), "product_id", "ln_price", "ln_feedstock", OWN_X[1:], "ln_quantity", min_rows)
+    gap = F.pow("iv_error", F.lit(2)) - F.pow("ols_error", F.lit(2))
+    hausman = F.when(gap > 0, F.pow(F.col("iv") - F.col("ols"), 2) / gap)
+    return fits.select(
+        "product_id", F.col("n").alias("n_observations"), F.col("iv").alias("iv_elasticity"), F.col("iv_error").alias("std_error"),
+        F.col("ols").alias("ols_elasticity"), "first_stage_f", (F.col("first_stage_f") <= 10).alias("is_weak"),
+        hausman.alias("hausman_stat"), F.when(hausman.isNotNull(), chi2_p_value(hausman, F.lit(1.0))).alias("hausman_pvalue"))
+
+
 def breusch_pagan(design: DataFrame, fits: DataFrame) -> DataFrame:
     """Regress each product's squared residuals on its regressors: LM = n R^2.
 

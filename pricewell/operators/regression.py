@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StructField,
                                StructType)
 
-from pricewell.functions.stats import t_quantile, t_two_sided_p
+from pricewell.functions.stats import f_sf, t_quantile, t_two_sided_p
 from pricewell.session import ship_package
 
 # Eigenvalues of the scaled cross-product matrix below this share of the
@@ -120,21 +120,22 @@ def _nullable(a: np.ndarray) -> list:
     return [None if not np.isfinite(v) else float(v) for v in a]
 
 
-def _solver(keys: list[str], p: int):
-    pairs = _pairs(p)
+def _unpacked(r: dict, p: int) -> tuple:
+    """n, sums of x and y, and cross products xx, xy and yy of one row of moments."""
+    sxx = np.zeros((p, p))
+    for (i, j), v in zip(_pairs(p), r["_sxx"]):
+        sxx[i, j] = sxx[j, i] = 0.0 if v is None else v
+    return int(r["_n"]), np.asarray(r["_sx"], float), float(r["_sy"]), sxx, np.asarray(r["_sxy"], float), float(r["_syy"])
+
 
+def _solver(keys: list[str], p: int):
     def solve(batches):
         for pdf in batches:
             out = []
             records = pdf.to_dict("records")
             fits = []
             for r in records:
-                sxx = np.zeros((p, p))
-                for (i, j), v in zip(pairs, r["_sxx"]):
-                    sxx[i, j] = sxx[j, i] = 0.0 if v is None else v
-                fits.append(solve_moments(int(r["_n"]), np.asarray(r["_sx"], float),
-                                          float(r["_sy"]), sxx, np.asarray(r["_sxy"], float),
-                                          float(r["_syy"])))
+                fits.append(solve_moments(*_unpacked(r, p)))
             add_inference(fits)
             for r, fit in zip(records, fits):
                 rec = {k: r[k] for k in keys}
@@ -151,6 +152,108 @@ def _solver(keys: list[str], p: int):
     return solve
 
 
+def grouped_moments(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str, min_rows: int = 1) -> DataFrame:
+    """Counts, sums and cross products of each group's complete rows, one row per group."""
+    ship_package(df.sparkSession)
+    complete = df
+    for c in [y, *xs]:  # one simple filter each, which Spark removes where a column is never null
+        complete = complete.filter(F.col(c).isNotNull())
+    return complete.groupBy(*keys).agg(*moment_columns(xs, y)).filter(F.col("_n") >= min_rows)
+
+
+def nested_ols(df: DataFrame, key: str, xs: Sequence[str], models: dict[str, int], y: str, min_rows: int = 1) -> DataFrame:
+    """Several least-squares fits per group from one matrix of sums.
+
+    ``models`` names each model and how many of the first ``xs`` it uses. The
+    result has ``key``, ``model``, ``n``, ``rank`` (with the intercept), ``first``
+    (coefficient of the first regressor, null where the others determine
+    it), ``ssr``, ``sst``, and the overall F test in ``f_statistic`` and
+    ``f_pvalue``. Sums of squares that are mere rounding become 0.
+    """
+    p = len(xs)
+
+    def solve(batches):
+        for rows in batches:
+            out = []
+            for r in rows.to_dict("records"):
+                n, sx, sy, sxx, sxy, syy = _unpacked(r, p)
+                for name, m in models.items():
+                    fit = solve_moments(n, sx[:m], sy, sxx[:m, :m], sxy[:m], syy)
+                    others = solve_moments(n, sx[1:m], sy, sxx[1:m, 1:m], sxy[1:m], syy)
+                    first = float(fit["coef"][0]) if fit["rank"] > others["rank"] else None
+                    ssr = fit["ssr"] if fit["ssr"] > 1e-12 * fit["sst"] else 0.0
+                    d1, d2 = fit["rank"] - 1, n - fit["rank"]
+                    f = (fit["sst"] - ssr) / d1 / (ssr / d2) if d1 > 0 and d2 > 0 and ssr > 0 else None
+                    p_value = None if f is None else float(f_sf(np.array([f]), np.array([float(d1)]), np.array([float(d2)]))[0])
+                    out.append((r[key], name, n, fit["rank"], first, ssr, fit["sst"], f, p_value))
+            yield pd.DataFrame(out, columns=[key, "model", "n", "rank", "first", "ssr", "sst", "f_statistic", "f_pvalue"])
+
+    kind = df.schema[key].dataType.simpleString()
+    return grouped_moments(df, [key], xs, y, min_rows).mapInPandas(
+        solve, f"{key} {kind}, model string, n bigint, rank int, first double, ssr double, sst double, "
+               "f_statistic double, f_pvalue double")
+
+
+def partialled(s: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """Cross products of the first ``k`` variables without what the others explain, and the others' rank.
+
+    ``s`` holds centered cross products. A variable that the others explain
+    but for rounding gets exact zeros.
+    """
+    own, rest = s[:k, :k].copy(), np.flatnonzero(np.diag(s)[k:] > 0) + k
+    if not len(rest):
+        return own, 0
+    d = np.sqrt(np.diag(s)[rest])
+    w, v = np.linalg.eigh(s[np.ix_(rest, rest)] / np.outer(d, d))
+    keep = w > w.max() * RANK_TOL
+    shares = (s[:k, rest] / d) @ v[:, keep] / np.sqrt(w[keep])
+    left = own - shares @ shares.T
+    gone = np.diag(left) <= 1e-10 * np.diag(own)
+    left[gone], left[:, gone] = 0.0, 0.0
+    return left, int(keep.sum())
+
+
+def two_stage_ols(df: DataFrame, key: str, price: str, instrument: str, others: Sequence[str], y: str,
+                  min_rows: int = 1) -> DataFrame:
+    """Two-stage least squares per group, with one instrument, from one matrix of sums.
+
+    Estimates the effect of ``price`` on ``y`` where ``others`` are their own
+    instruments, beside ordinary least squares on the same rows. Errors are
+    classical, with the residuals of the actual price. ``first_stage_f`` is the
+    squared t of the instrument. Groups are absent where the other regressors
+    determine the price or the instrument, or the two don't correlate.
+    """
+    xs = [price, instrument, *others]
+
+    def solve(batches):
+        for rows in batches:
+            out = []
+            for r in rows.to_dict("records"):
+                n, sx, sy, sxx, sxy, syy = _unpacked(r, len(xs))
+                # Order: price, instrument, y, others; centered, so the intercept is gone.
+                means = np.array([*sx[:2], sy, *sx[2:]]) / n
+                s = np.block([[sxx[:2, :2], sxy[:2, None], sxx[:2, 2:]], [sxy[None, :2], np.array([[syy]]), sxy[None, 2:]],
+                              [sxx[2:, :2], sxy[2:, None], sxx[2:, 2:]]])
+                raw = np.diag(s).copy()
+                s = s - n * np.outer(means, means)
+                flat = np.diag(s) <= 1e-12 * raw
+                s[flat], s[:, flat] = 0.0, 0.0
+                (pp, pz, py), (_, zz, zy), (_, _, yy) = partialled(s, 3)[0]
+                dof = n - partialled(s, 3)[1] - 2
+                if not (pp > 0 and zz > 0 and pz and dof > 0):
+                    continue
+                ols, iv = py / pp, zy / pz
+                ols_error = np.sqrt(max(yy - ols * py, 0.0) / dof / pp)
+                iv_error = np.sqrt(max(yy - 2 * iv * py + iv * iv * pp, 0.0) / dof * zz) / abs(pz)
+                unexplained = pp - pz * pz / zz
+                out.append((r[key], n, iv, iv_error, ols, ols_error, pz * pz / zz / unexplained * dof if unexplained > 0 else None))
+            yield pd.DataFrame(out, columns=[key, "n", "iv", "iv_error", "ols", "ols_error", "first_stage_f"])
+
+    kind = df.schema[key].dataType.simpleString()
+    return grouped_moments(df, [key], xs, y, min_rows).mapInPandas(
+        solve, f"{key} {kind}, n bigint, iv double, iv_error double, ols double, ols_error double, first_stage_f double")
+
+
 def grouped_ols(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str,
                 min_rows: int = 1) -> DataFrame:
     """One least-squares fit of ``y`` on an intercept and ``xs`` per key group.
@@ -160,12 +263,7 @@ def grouped_ols(df: DataFrame, keys: Sequence[str], xs: Sequence[str], y: str,
     the order of ``xs``.
     """
     keys, xs = list(keys), list(xs)
-    ship_package(df.sparkSession)
-    complete = df
-    for c in [y, *xs]:
-        complete = complete.filter(F.col(c).isNotNull())
-    moments = (complete.groupBy(*keys).agg(*moment_columns(xs, y))
-               .filter(F.col("_n") >= min_rows))
+    moments = grouped_moments(df, keys, xs, y, min_rows)
     key_fields = [df.schema[k] for k in keys]
     schema = StructType([StructField(f.name, f.dataType, True) for f in key_fields] + FIT_FIELDS)
     return moments.mapInPandas(_solver(keys, len(xs)), schema)

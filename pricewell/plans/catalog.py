@@ -7,7 +7,7 @@ command line (``python -m pricewell``) runs a job by name and writes it out.
 from __future__ import annotations
 
 from pricewell.plans import (account_jobs, cost_jobs, elasticity_jobs, margin_jobs,
-                             market_jobs, model_jobs, ops_jobs, pricing_jobs, report_jobs,
+                             market_jobs, model_jobs, ops_jobs, outlook_jobs, pricing_jobs, report_jobs,
                              stream_jobs)
 
 JOBS = {
@@ -76,6 +76,8 @@ JOBS = {
     "demand_trendline": model_jobs.demand_trendline,
     "estimate_own_elasticity": elasticity_jobs.estimate_own_elasticity,
     "estimate_cross_elasticity": elasticity_jobs.estimate_cross_elasticity,
+    "demand_model_comparison": elasticity_jobs.demand_model_comparison,
+    "instrumented_elasticity": elasticity_jobs.instrumented_elasticity,
     "breusch_pagan": elasticity_jobs.breusch_pagan,
     "model_diagnostics": elasticity_jobs.model_diagnostics,
     "classify_elasticity": elasticity_jobs.classify_elasticity,
@@ -96,6 +98,8 @@ JOBS = {
     "forecast_demand": ops_jobs.forecast_demand,
     "forecast_accuracy": ops_jobs.forecast_accuracy,
     "demand_drivers": ops_jobs.demand_drivers,
+    "demand_outlook": outlook_jobs.demand_outlook,
+    "outlook_by_model": outlook_jobs.outlook_by_model,
     "recent_reports": report_jobs.recent_reports,
     "report_coverage": report_jobs.report_coverage,
     "pick_lists": report_jobs.pick_lists,

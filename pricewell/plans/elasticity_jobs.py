@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewell.operators import elasticity as el
+from pricewell.operators import market as mk
 from pricewell.plans.base import stage, tables
 from pricewell.plans.model_jobs import training
 from pricewell.session import shared_dir
@@ -57,6 +58,20 @@ def estimate_own_elasticity(spark: SparkSession, base_dir: str, version: str = O
     return read_version(spark, path, version).select(*el.OWN_COLUMNS)
 
 
+def demand_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether price alone, economic controls or the season too describe each product's demand best."""
+    return el.compare_demand_models(el.own_design(training(tables(spark, base_dir))))
+
+
+def instrumented_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Own-price elasticities with feedstock prices as instrument, beside the plain estimates."""
+    t = tables(spark, base_dir)
+    rows = training(t)
+    instrument = el.feedstock_instrument(t.feedstock_mapping, mk.corrected_prices(t.market_price),
+                                         rows.select(F.max("order_date")).scalar())
+    return el.instrumented_elasticity(rows, instrument)
+
+
 def estimate_cross_elasticity(spark: SparkSession, base_dir: str, version: str = CROSS_VERSION,
                               store: str | None = None, run_ts=None) -> DataFrame:
     path = store or cross_store(spark)
