@@ -100,7 +100,7 @@ def line_rules(docs: DataFrame, host: str = "source", least_words: int = 50, mos
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``word_chars``
     (code points in words), ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``n_host_words`` (taken out), ``base_failed``, ``kept``. A null text has no
+    ``base_failed``, ``kept``, ``n_host_words`` (taken out). A null text has no
     words; documents without a host count as one host; repeated rows each count.
     """
     measured = stored(python_ready(docs.select(
@@ -123,4 +123,5 @@ def line_rules(docs: DataFrame, host: str = "source", least_words: int = 50, mos
             .withColumn("base_failed", (F.col("n_words") < least_words)
                         | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words")))
             .withColumn("kept", ~F.col("base_failed")
-                        & (F.col("n_words") - F.col("n_host_words") >= least_left * F.col("n_words"))))
+                        & (F.col("n_words") - F.col("n_host_words") >= least_left * F.col("n_words")))
+            .select("doc_id", *MEASURES, "base_failed", "kept", "n_host_words"))
