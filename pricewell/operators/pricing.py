@@ -191,6 +191,53 @@ def _grad(x: np.ndarray, p0, q0, c, e) -> np.ndarray:
     return p * q + ((p - c) * q) @ e
 
 
+def _most(x_low, x_high, p0, q0, c, e) -> np.ndarray:
+    """Upper bounds of the objective over boxes of log prices, one box per row.
+
+    Each family's own price is taken at its best point in the box, and every
+    other price at the end that raises the family's demand most (or, where
+    it sells at a loss, least).
+    """
+    own = np.diag(e)
+    cross = e - np.diag(own)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        peak = np.log(own * c / (p0 * (1 + own)))
+    peak = np.clip(np.where(np.isfinite(peak), peak, x_low), x_low, x_high)
+    best = np.max([(p0 * np.exp(x) - c) * np.exp(own * x) for x in (x_low, x_high, peak)], axis=0)
+    up, down = np.maximum(cross, 0), np.minimum(cross, 0)
+    shift = np.where(best >= 0, x_high @ up.T + x_low @ down.T, x_low @ up.T + x_high @ down.T)
+    return (q0 * best * np.exp(shift)).sum(axis=1)
+
+
+def best_on_grid(grid: np.ndarray, value: float, p0, q0, c, e, at_once: int = 4096) -> np.ndarray | None:
+    """The best combination of one level per family, if better than ``value``; None otherwise.
+
+    Branch and bound: boxes of levels are halved, and dropped once their upper
+    bound is no better than the best point so far. ``grid`` has the log prices,
+    one row per level and one column per family.
+    """
+    m, family = grid.shape[1], np.arange(grid.shape[1])
+    reach = np.abs(e).sum(axis=0) + 1
+    boxes, best = [np.array([[0] * m + [len(grid) - 1] * m])], None
+    while boxes:
+        some = boxes.pop()
+        low, high = some[:, :m], some[:, m:]
+        point = grid[(low + high) // 2, family]
+        values = _objective(point, p0, q0, c, e)[0]
+        if values.max() > value:
+            value, best = values.max(), point[values.argmax()]
+        x_low, x_high = grid[low, family], grid[high, family]
+        open_ = (_most(x_low, x_high, p0, q0, c, e) > value) & (low < high).any(axis=1)
+        some, width = some[open_], ((x_high - x_low) * reach + (high > low) * 1e-9)[open_]
+        row, split = np.arange(len(some)), width.argmax(axis=1)
+        left, right = some.copy(), some.copy()
+        middle = (some[row, split] + some[row, m + split]) // 2
+        left[row, m + split], right[row, split] = middle, middle + 1
+        halves = np.concatenate([left, right])
+        boxes += [halves[i:i + at_once] for i in range(0, len(halves), at_once)]
+    return best
+
+
 def solve_box(p0, q0, c, e, lo, hi, levels: int = GRID_LEVELS, max_iter: int = 3000) -> np.ndarray:
     """Maximize sum (P_i - c_i) Q_i(P) within lo <= P <= hi.
 
@@ -198,8 +245,9 @@ def solve_box(p0, q0, c, e, lo, hi, levels: int = GRID_LEVELS, max_iter: int = 3
     the same one of ``levels`` steps between their bounds. From each start it
     moves one family at a time to its best level until none gains, then runs
     projected gradient ascent in log prices with backtracking from the best
-    few. Work grows with the square of the family count, and every accepted
-    step improves the objective.
+    few and from the best point of the whole grid of levels, which branch and
+    bound finds. Every accepted step improves the objective, so no combination
+    of levels is better than the result.
     """
     xl, xh = np.log(lo / p0), np.log(hi / p0)
     m = len(p0)
@@ -217,6 +265,9 @@ def solve_box(p0, q0, c, e, lo, hi, levels: int = GRID_LEVELS, max_iter: int = 3
                 if values[k] > value:
                     start[:], value, gained = moved[k], values[k], True
     vals, _, _ = _objective(starts, p0, q0, c, e)
+    top = best_on_grid(grid, vals.max(), p0, q0, c, e)
+    if top is not None:
+        starts, vals = np.vstack([starts, top]), np.append(vals, _objective(top[None, :], p0, q0, c, e)[0])
     order = np.argsort(-vals)[:3]
     best_x, best_v = starts[order[0]], vals[order[0]]
     for s in order:

@@ -22,18 +22,22 @@ NULL_TOKENS = ("", "NULL", "null")
 CORRUPT = "_corrupt_record"
 
 
-def load_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:
-    """Read ``path`` as ``table``: (typed accepted rows, rejects with reason and raw line)."""
+def load_csv(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read ``path`` as ``table``: (typed accepted rows, rejects with reason and raw line).
+
+    Texts stay as they are, outer spaces included. With ``multi_line``, quoted
+    texts may hold line breaks; each file is then read by one task.
+    """
     target = schemas.schema(table)
     text_schema = StructType([StructField(f.name, StringType()) for f in target.fields]
                              + [StructField(CORRUPT, StringType())])
     raw = (spark.read.option("header", "true").option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("quote", '"')
+           .option("columnNameOfCorruptRecord", CORRUPT).option("quote", '"').option("multiLine", multi_line)
            .option("escape", '"').schema(text_schema).csv(path))
     cleaned = {}
     bad_rules = [(F.col(CORRUPT).isNotNull(), "MALFORMED_ROW")]
     for f in target.fields:
-        text = F.trim(F.col(f.name))
+        text = F.col(f.name)
         value = F.when(text.isNull() | text.isin(*NULL_TOKENS), F.lit(None)).otherwise(text)
         typed = value.try_cast(f.dataType)
         cleaned[f.name] = typed

@@ -22,3 +22,12 @@ def test_null_tokens_casts_and_rejects(spark, tmp_path):
     assert acc["S-2"]["capacity_mt_year"] is None and acc["S-2"]["is_active"] is False
     rej = {r["raw_line"].split(",")[0]: r["reject_reason"] for r in rejects.collect()}
     assert rej == {"S-3": "MALFORMED_ROW", "S-4": "BAD_CAPACITY_MT_YEAR"}
+
+
+def test_texts_are_kept_as_they_are(spark, tmp_path):
+    header = ROWS.split("\n")[0]
+    (tmp_path / "plant_site.csv").write_text(f'{header}\nS-5,"  Two\nlines, ""quoted"" ",WAREHOUSE,EUROPE,DE, Bonn , 50.7 ,7.1,,,1,true\n')
+    accepted, rejects = load_csv(spark, str(tmp_path / "plant_site.csv"), "plant_site", multi_line=True)
+    row = accepted.first()
+    assert (row.site_name, row.city, row.latitude) == ('  Two\nlines, "quoted" ', " Bonn ", 50.7)
+    assert rejects.count() == 0

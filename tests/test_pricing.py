@@ -169,3 +169,23 @@ def test_optimization_impact_adds_up(spark):
         assert rows.portfolio_profit_uplift_pct.iloc[0] == pytest.approx(
             100 * (profit - base_profit) / abs(base_profit), rel=1e-6)
         assert np.allclose(rows.margin_change, rows.predicted_margin - rows.baseline_margin)
+
+
+def test_no_grid_point_beats_the_optimizer():
+    """Random markets, half of them with very strong effects between families."""
+    from itertools import product
+
+    from pricewell.operators.pricing import GRID_LEVELS, _objective, solve_box
+    rng = np.random.default_rng(11)
+    for k in range(150):
+        m = int(rng.integers(2, 6))
+        p0, q0 = rng.uniform(500, 2000, m), rng.uniform(10, 1000, m)
+        cost = p0 * rng.uniform(0.4, 1.1, m)
+        e = rng.normal(0, 3.0 if k % 2 else 0.5, (m, m))
+        np.fill_diagonal(e, rng.uniform(-4, 0.5, m))
+        low, high = p0 * rng.uniform(0.6, 0.95, m), p0 * rng.uniform(1.0, 1.4, m)
+        grid = np.log(np.linspace(low, high, GRID_LEVELS) / p0)
+        points = np.array(list(product(*grid.T)))
+        best = _objective(points, p0, q0, cost, e)[0].max()
+        found = _objective(np.log(solve_box(p0, q0, cost, e, low, high) / p0)[None, :], p0, q0, cost, e)[0][0]
+        assert found >= best - 1e-9 * abs(best)
