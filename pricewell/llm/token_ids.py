@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 
 # Words whose ids a worker keeps. More words are encoded again where they occur.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 # Texts are split into words in stretches of about so many characters.
 STRETCH = 1 << 20
 
@@ -33,6 +33,11 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 UNCOMMON = "[^!-\u012f\u0131-\u036f\u0400-\u052f]"
 # Stands between the ids of two words; no vocabulary has it.
 BETWEEN = 0xFFFFFFFF
+# Characters that stand for single bytes in byte-level vocabularies: the printable ones of
+# Latin-1 for themselves, and those from 256 on for the others in order. Space stays here.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = dict(zip([b for b in range(256) if b not in PRINTABLE], range(256, 512)))
+del BYTE_CHARACTERS[32]
 UNSPACED = re.compile(f"(?:\\S|[{SEPARATORS}])+")
 
 
@@ -120,22 +125,26 @@ def word_bpe(path: str) -> WordTable:
     def encode_whole(words: list[str]) -> list[bytes]:
         return [id_bytes(e.ids) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
+    # Runs are normalised, cut and written as bytes already, so only the merges are left to do.
+    merges = Tokenizer.from_str(json.dumps(settings | {"normalizer": None, "pre_tokenizer": None}))
+
     def encode_runs(runs: list[str]) -> list[bytes]:
         out = []
+        as_bytes = " ".join(runs).encode().decode("latin-1").translate(BYTE_CHARACTERS).split(" ")
         for i in range(0, len(runs), 1000):
-            some = runs[i:i + 1000]
-            ids = np.array(tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+            some = as_bytes[i:i + 1000]
+            ids = np.array(merges.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
             stops = (4 * np.flatnonzero(ends[ids]) + 4).tolist()
             data = ids.tobytes()
             out += ([data[a:b] for a, b in zip([0, *stops], stops)] if len(stops) == len(some)
-                    else encode_whole(some))
+                    else encode_whole(runs[i:i + 1000]))
         return out
 
     runs = WordTable(cut, AFTER_SPACE, encode_runs)
     runs.known[" "] = id_bytes([BETWEEN])
 
     def encode(words: list[str]) -> list[bytes]:
-        odd = [w for w in words if whole(w)]
+        odd = [w for w in words if whole(w)] if whole("!".join(words)) else []
         made = dict(zip(odd, encode_whole(odd)))
         plain = [w for w in words if w not in made] if odd else words
         if plain:
