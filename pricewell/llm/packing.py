@@ -28,9 +28,6 @@ from pricewell.llm.token_ids import text_groups, tokenizer_file, word_bpe
 NEARLY_FULL = 8
 # So many tasks' leftovers meet in one task.
 FAN_IN = 8
-# At most so many sequences go on from one task, the emptiest ones; the rest
-# stay as they are. This bounds a task's rows where few sequences combine.
-CARRIED = 20_000
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = PIECE + ", sequence_id long, offset long, used long, open boolean"
@@ -95,8 +92,14 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
     return bins, offsets, np.array(used, np.int64)
 
 
-def _round(capacity: int, level: int):
-    """Pack one task's sequences; at level 0 every piece is a sequence of its own."""
+def _round(capacity: int, level: int, tasks: int):
+    """Pack one task's sequences; at level 0 every piece is a sequence of its own.
+
+    Best fit leaves at most one sequence half full or emptier in each of the first
+    ``tasks`` tasks, and any two that still combine include one of those. So only
+    the emptiest ``tasks`` sequences and one more need to go on: others could
+    take nothing that these can't.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
@@ -109,7 +112,7 @@ def _round(capacity: int, level: int):
             item, inner = np.arange(len(sizes)), 0
         bins, offsets, used = best_fit(sizes, capacity)
         going = np.flatnonzero(capacity - used >= NEARLY_FULL)
-        going = going[np.argsort(used[going], kind="stable")[:CARRIED]]
+        going = going[np.argsort(used[going], kind="stable")[:tasks + 1]]
         is_open = np.zeros(len(used), bool)
         is_open[going] = True
         own = bins[item]
@@ -132,10 +135,11 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     # The checksum deals out pieces without a doc_id; the order makes equal runs pack alike.
     key = ("doc_id", "piece", "ids_crc32")
-    placed = stored(pieces.repartition(max(pieces.rdd.getNumPartitions(), 1), *key).sortWithinPartitions(*key).mapInArrow(_round(capacity, 0), PLACED))
+    first = max(pieces.rdd.getNumPartitions(), 1)
+    placed = stored(pieces.repartition(first, *key).sortWithinPartitions(*key).mapInArrow(_round(capacity, 0, first), PLACED))
     tasks, level, done = placed.rdd.getNumPartitions(), 0, []
     while tasks > 1:
         done.append(placed.where("NOT open"))
         tasks, level = -(-tasks // FAN_IN), level + 1
-        placed = stored(placed.where("open").coalesce(tasks).mapInArrow(_round(capacity, level), PLACED))
+        placed = stored(placed.where("open").coalesce(tasks).mapInArrow(_round(capacity, level, first), PLACED))
     return reduce(DataFrame.union, [*done, placed]).drop("used", "open")
