@@ -2,9 +2,10 @@
 
 import pytest
 
+from pricewell.operators.margins import margin_lines
 from pricewell.plans import margin_jobs as mj
 from pricewell.plans import model_jobs as md
-from pricewell.plans.base import clean_lines, margins, tables
+from pricewell.plans.base import clean_lines, tables
 from tests.oracle import assert_same
 
 
@@ -82,8 +83,9 @@ def test_scenarios_replace_only_themselves(spark, sf_small, tmp_path):
 
 
 def test_margin_mart_joins_never_shuffle_the_order_lines(spark, sf_mid):
-    physical = margins(tables(spark, sf_mid))._jdf.queryExecution().executedPlan().toString()
-    # Customers (after the bounded count), products and per-product run costs
-    # are all broadcast; the only shuffle of order lines is the de-duplication.
+    t = tables(spark, sf_mid)
+    costed = margin_lines(clean_lines(t), t.customer_master, t.product_master, t.production_run)
+    physical = costed._jdf.queryExecution().executedPlan().toString()
+    # Customers, products and per-product run costs are all broadcast.
     assert physical.count("BroadcastHashJoin") >= 3, physical
     assert "SortMergeJoin" not in physical, physical
