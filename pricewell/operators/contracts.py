@@ -1,9 +1,7 @@
 """Contract terms on order lines: which term applies and the price it implies.
 
-Both jobs start from the clean order lines, which are already hash
-partitioned by (order_id, order_line_id) after the re-extract collapse.
-Terms are broadcast after a size check, so choosing one term per line
-reuses that partitioning and the lines are not shuffled again.
+The terms of a customer and product become one row before they meet the order
+lines, so every line is joined once and never multiplied by its terms.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import first_match
-from pricewell.operators.relational import latest_per_key, numbered
+from pricewell.operators.relational import numbered
 
 LOOKUP_COLUMNS = ["order_id", "order_line_id", "term_id", "contract_id", "contract_type",
                   "floor_price", "ceiling_price", "pricing_basis"]
@@ -23,24 +21,37 @@ TERM_COLUMNS = ["term_id", "contract_id", "contract_type", "effective_date", "fl
                 "volume_tier_2_discount"]
 
 
+def terms_by_deal(terms: DataFrame) -> DataFrame:
+    """The ACTIVE terms of each customer and product as one array, by expiration date.
+
+    Of the terms valid on a day, the one with the latest effective date applies,
+    then the greatest term id. A term that ends no later than a better one never
+    applies and is left out, so the first term of the array that is still valid
+    on a day is the one that applies.
+    """
+    deal = ["customer_id", "product_id"]
+    end = F.struct(F.col("expiration_date").isNull().alias("open"), F.col("expiration_date").alias("day"))
+    better = (Window.partitionBy(*deal).orderBy(F.col("effective_date").desc_nulls_last(), F.col("term_id").desc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    useful = (terms.filter(F.col("contract_status") == "ACTIVE").withColumn("_end", end)
+              .withColumn("_longest", F.max("_end").over(better))
+              .filter(F.col("_longest").isNull() | (F.col("_end") > F.col("_longest"))))
+    return useful.groupBy(*deal).agg(F.array_sort(F.collect_list(F.struct("_end", *TERM_COLUMNS))).alias("_terms"))
+
+
 def active_terms(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Every line with its chosen ACTIVE, unexpired term (or nulls for spot pricing).
 
     The effective date is not checked. The latest effective date wins, then
     the greatest term id.
     """
-    t = terms.filter(F.col("contract_status") == "ACTIVE").select(
-        F.col("customer_id").alias("_c"), F.col("product_id").alias("_p"),
-        F.col("expiration_date").alias("_exp"), *TERM_COLUMNS)
     lines = lines.drop(*[c for c in TERM_COLUMNS if c in lines.columns])
-    cond = ((lines["customer_id"] == t["_c"]) & (lines["product_id"] == t["_p"])
-            & (t["_exp"].isNull() | (t["_exp"] >= lines["order_date"])))
-    joined = lines.join(t, cond, "left").drop("_c", "_p", "_exp")
-    chosen = latest_per_key(joined, ["order_id", "order_line_id"],
-                            [F.col("effective_date").desc_nulls_last(),
-                             F.col("term_id").desc_nulls_last()])
-    return chosen.withColumn("pricing_basis", F.when(F.col("term_id").isNotNull(),
-                                                     F.lit("CONTRACT")).otherwise(F.lit("SPOT")))
+    valid = F.filter("_terms", lambda t: t["_end"]["open"] | (t["_end"]["day"] >= F.col("order_date")))
+    return (lines.join(terms_by_deal(terms), ["customer_id", "product_id"], "left")
+            .withColumn("_term", F.get(valid, F.lit(0)))
+            .select(*lines.columns, *[F.col(f"_term.{c}").alias(c) for c in TERM_COLUMNS])
+            .withColumn("pricing_basis", F.when(F.col("term_id").isNotNull(), F.lit("CONTRACT"))
+                        .otherwise(F.lit("SPOT"))))
 
 
 def active_contract_lookup(lines: DataFrame, terms: DataFrame) -> DataFrame:

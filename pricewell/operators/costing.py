@@ -10,7 +10,9 @@ small results meet the cross product.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewell.functions.columns import feedstock_trend, safe_ratio
@@ -237,3 +239,55 @@ def price_quotes(requests: DataFrame, customers: DataFrame, guidance: DataFrame,
                     quoted.alias("quoted_price"), F.col("floor_price").alias("contract_floor"),
                     F.col("ceiling_price").alias("contract_ceiling"),
                     (F.col("quantity_mt") * quoted).alias("quote_value")))
+
+
+def _monthly_change(values: DataFrame, value: str) -> DataFrame:
+    """``change`` against the calendar month before, null where either month has no value."""
+    w = Window.partitionBy("product_id").orderBy("month")
+    follows = F.lag("month").over(w) == F.add_months("month", -1)
+    return values.withColumn("change", F.when(follows, F.col(value) - F.lag(value).over(w)))
+
+
+def monthly_feedstock_cost(mapping: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Feedstock cost per product and month at the month's mean index prices.
+
+    Months in which a mapped feedstock has no price are left out.
+    """
+    prices = (corrected.groupBy(F.col("index_code").alias("feedstock_index_code"), F.trunc("price_date", "month").alias("month"))
+              .agg(F.avg("price_value").alias("_price")))
+    parts = mapping.groupBy("product_id").agg(F.count("*").alias("_parts"))
+    part = F.col("cost_weight_pct") / 100 * F.col("conversion_factor") * F.col("_price")
+    return (mapping.join(prices, "feedstock_index_code").groupBy("product_id", "month")
+            .agg(F.sum(part).alias("cost"), F.count(part).alias("_priced"))
+            .join(parts, "product_id").filter(F.col("_priced") == F.col("_parts"))
+            .select("product_id", "month", "cost"))
+
+
+def realized_pass_through(lines: DataFrame, mapping: DataFrame, corrected: DataFrame,
+                          lags: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:
+    """How much of past feedstock cost changes reached selling prices, and after how many months.
+
+    For each product and lag, ``pass_through`` is the slope of monthly price
+    changes on the cost changes ``lag`` months earlier: 0.6 means 60 cents of
+    every dollar. The best lag has the greatest correlation.
+    """
+    prices = (lines.filter(F.col("quantity_mt") > 0).groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+              .agg((F.sum(F.col("quantity_mt") * F.col("unit_price")) / F.sum("quantity_mt")).alias("price")))
+    costs = _monthly_change(monthly_feedstock_cost(mapping, corrected), "cost").select(
+        "product_id", F.col("month").alias("_cost_month"), F.col("change").alias("x"))
+    pairs = (_monthly_change(prices, "price")
+             .select("product_id", "month", F.col("change").alias("y"), F.explode(F.array(*map(F.lit, lags))).alias("lag_months"))
+             .withColumn("_cost_month", F.add_months("month", -F.col("lag_months")))
+             .join(costs, ["product_id", "_cost_month"], "left"))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    sums = pairs.groupBy("product_id", "lag_months").agg(
+        F.count(x).alias("n"), F.covar_pop(x, y).alias("_xy"), F.var_pop(x).alias("_xx"), F.var_pop(y).alias("_yy"),
+        (F.min(x) < F.max(x)).alias("_x_varies"), (F.min(y) < F.max(y)).alias("_y_varies"))
+    fits = (F.col("n") >= 3) & F.col("_x_varies")
+    r = F.greatest(F.least(F.col("_xy") / F.sqrt(F.col("_xx") * F.col("_yy")), F.lit(1.0)), F.lit(-1.0))
+    best = Window.partitionBy("product_id").orderBy(F.col("r").desc_nulls_last(), "lag_months")
+    return (sums.withColumn("pass_through", F.when(fits, F.col("_xy") / F.col("_xx")))
+            .withColumn("r", F.when(fits & F.col("_y_varies"), r))
+            .select("product_id", "lag_months", "n", "pass_through", "r",
+                    ((F.row_number().over(best) == 1) & F.col("r").isNotNull()).alias("is_best_lag")))

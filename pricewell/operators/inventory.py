@@ -11,6 +11,8 @@ from pricewell.functions.columns import first_match, month_start, safe_ratio
 REORDER_DAYS = 14
 SAFETY_DAYS = 7
 EXCESS_DAYS = 60
+# Weeks whose mean demand a forecast change is applied to.
+BASE_WEEKS = 12
 # Storage cost per tonne and day.
 STORAGE_COST_PER_MT_DAY = 0.5
 
@@ -82,6 +84,41 @@ def inventory_at_risk(health: DataFrame, k: int = 10) -> DataFrame:
                     "days_of_supply", "available_mt"))
 
 
+def inventory_positioning(correlation: DataFrame, demand: DataFrame, driver: DataFrame,
+                          health: DataFrame, sites: DataFrame) -> DataFrame:
+    """Stock to build per product and region before the demand that the driver's price signals.
+
+    ``correlation`` tells how many weeks demand follows the driver and by how
+    much; pairs whose best lag is not significant are left out. The driver's
+    change over that many weeks up to the newest week of ``demand`` gives the
+    change to expect, on top of the mean of the ``BASE_WEEKS`` weeks before it.
+    What the region's sites have available is taken off.
+    """
+    pair = ["product_id", "sales_region"]
+    newest = demand.select(F.max("week_start")).scalar()
+    signals = (correlation.filter(F.col("is_best_lag") & F.col("is_significant") & F.col("sales_region").isNotNull())
+               .select(*pair, "lag_weeks", "demand_change_pct_10", newest.alias("_now"))
+               .withColumn("_then", F.date_sub("_now", 7 * F.col("lag_weeks"))))
+    base = (demand.filter((F.col("week_start") < newest) & (F.col("week_start") >= F.date_sub(newest, 7 * BASE_WEEKS)))
+            .groupBy(*pair).agg((F.sum("demand") / BASE_WEEKS).alias("_base")))
+    regions = sites.select("site_id", F.col("region").alias("sales_region")).distinct()
+    stock = health.join(regions, "site_id").groupBy(*pair).agg(F.sum("available_mt").alias("_available"))
+    change, expected = F.col("expected_change_pct"), F.col("expected_weekly_mt")
+    return (signals.join(driver.select(F.col("week_start").alias("_now"), F.col("driver").alias("_price")), "_now", "left")
+            .join(driver.select(F.col("week_start").alias("_then"), F.col("driver").alias("_before")), "_then", "left")
+            .join(base, pair, "left").join(stock, pair, "left")
+            .withColumn("driver_change_pct", F.try_divide(100 * (F.col("_price") - F.col("_before")), F.col("_before")))
+            .withColumn("expected_change_pct", F.col("demand_change_pct_10") / 10 * F.col("driver_change_pct"))
+            .withColumn("base_weekly_mt", F.coalesce("_base", F.lit(0.0)))
+            .withColumn("expected_weekly_mt", F.when(change.isNotNull(), F.greatest(
+                F.col("base_weekly_mt") * (1 + change / 100), F.lit(0.0))))
+            .withColumn("available_mt", F.coalesce("_available", F.lit(0.0)))
+            .withColumn("build_mt", F.when(expected.isNotNull(), F.greatest(
+                expected * F.col("lag_weeks") - F.col("available_mt"), F.lit(0.0))))
+            .select(*pair, "lag_weeks", "driver_change_pct", "expected_change_pct", "base_weekly_mt",
+                    "expected_weekly_mt", "available_mt", "build_mt"))
+
+
 def run_costs(runs: DataFrame) -> DataFrame:
     variable = F.col("feedstock_cost") + F.col("energy_cost")
     fixed = F.col("labor_cost") + F.col("overhead_cost")

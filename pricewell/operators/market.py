@@ -8,7 +8,7 @@ the work spreads over as many tasks as there are series. Counts such as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ CRUDE = "CRUDE_LIGHT"
 GAS = "NATGAS_HUB"
 DRIVER_CODES = ("CRUDE_LIGHT", "CRUDE_HEAVY", "NATGAS_HUB")
 
+# Series that reports use under the project's own codes.
+SERIES_CODES = {
+    "CRUDE_LIGHT": "WTI_CRUDE",
+    "NATGAS_HUB": "NATURAL_GAS",
+    "IND_INDPROD": "Industrial_Production_Index",
+    "IND_CORE_CPI": "Consumer_Price_Index",
+}
+
 MARKET_INDEX_COLUMNS = [
     "index_code", "price_date", "index_name", "price_value", "price_unit", "source",
     "price_change_1d", "price_change_7d", "price_change_30d", "price_change_pct_1d",
@@ -122,6 +130,25 @@ def unified_price_series(prices: DataFrame) -> DataFrame:
                     group.alias("feed_group")))
 
 
+def select_series(prices: DataFrame, code_map: Mapping[str, str], years: int = 3,
+                  as_of: Column | None = None) -> DataFrame:
+    """The series named in ``code_map`` under their new codes, over the last ``years`` years.
+
+    The span ends at ``as_of``, by default the newest price date of the table.
+    Each code and date has the row loaded last; where two series share a new
+    code, the one loaded last counts.
+    """
+    end = as_of if as_of is not None else prices.select(F.max("price_date")).scalar()
+    new = F.create_map(*[F.lit(x) for pair in code_map.items() for x in pair])
+    chosen = (prices.filter(F.col("index_code").isin(*code_map))
+              .filter((F.col("price_date") >= F.add_months(end, -12 * years)) & (F.col("price_date") <= end))
+              .withColumn("series_code", F.try_element_at(new, F.col("index_code"))))
+    return latest_per_key(chosen, ["series_code", "price_date"],
+                          [F.col("load_timestamp").desc_nulls_last(), F.col("record_id").desc_nulls_last()]).select(
+        "series_code", "price_date", F.col("index_code").alias("source_code"), "price_value",
+        F.upper(F.trim("price_unit")).alias("unit"), "source")
+
+
 def monthly_indicators(corrected: DataFrame) -> DataFrame:
     """Indicators as columns, one row per date of the fuel CPI series."""
     codes = list(INDICATOR_CODES)

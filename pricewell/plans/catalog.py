@@ -31,6 +31,7 @@ JOBS = {
     "market_trends": market_jobs.market_trends,
     "feedstock_alerts": market_jobs.feedstock_alerts,
     "unified_price_series": market_jobs.unified_price_series,
+    "select_series": market_jobs.select_series,
     "monthly_indicators": market_jobs.monthly_indicators,
     "indicator_yoy": market_jobs.indicator_yoy,
     "indicator_spreads": market_jobs.indicator_spreads,
@@ -53,6 +54,7 @@ JOBS = {
     "run_costs": cost_jobs.run_costs,
     "carbon_intensity": cost_jobs.carbon_intensity,
     "plant_cost_rollup": cost_jobs.plant_cost_rollup,
+    "realized_pass_through": cost_jobs.realized_pass_through,
     "market_index": market_jobs.market_index_result,
     "ingest_market_feed": stream_jobs.ingest_market_feed,
     "refresh_search_index": stream_jobs.refresh_search_index,
@@ -95,6 +97,7 @@ JOBS = {
     "margin_at_risk": pricing_jobs.margin_at_risk,
     "price_recommendations": pricing_jobs.price_recommendations,
     "lagged_correlation": ops_jobs.lagged_correlation,
+    "inventory_positioning": ops_jobs.inventory_positioning,
     "forecast_demand": ops_jobs.forecast_demand,
     "forecast_accuracy": ops_jobs.forecast_accuracy,
     "demand_drivers": ops_jobs.demand_drivers,

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewell.operators import market as mk
 from pricewell.operators.margins import weekly_demand
@@ -69,6 +73,26 @@ WHERE price_type IN ('SPOT', 'CONTRACT', 'ASSESSMENT') AND index_code IS NOT NUL
 """
 
 
+def select_series(spark: SparkSession, base_dir: str, code_map: Mapping[str, str] = mk.SERIES_CODES,
+                  years: int = 3, as_of: dt.date | None = None) -> DataFrame:
+    """Chosen price and indicator series in one table under the project's own codes."""
+    return mk.select_series(tables(spark, base_dir).market_price, code_map, years,
+                            None if as_of is None else F.lit(as_of))
+
+
+SELECT_SERIES_SQL = """
+WITH codes (source_code, series_code) AS (VALUES
+  ('CRUDE_LIGHT', 'WTI_CRUDE'), ('NATGAS_HUB', 'NATURAL_GAS'),
+  ('IND_INDPROD', 'Industrial_Production_Index'), ('IND_CORE_CPI', 'Consumer_Price_Index')),
+newest AS (SELECT max(price_date) AS d FROM market_price)
+SELECT series_code, price_date, source_code, price_value, upper(trim(price_unit)) AS unit, source
+FROM market_price JOIN codes ON index_code = source_code, newest
+WHERE price_date BETWEEN newest.d - INTERVAL 3 YEAR AND newest.d
+QUALIFY row_number() OVER (PARTITION BY series_code, price_date
+                           ORDER BY load_timestamp DESC NULLS LAST, record_id DESC NULLS LAST) = 1
+"""
+
+
 def monthly_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return mk.monthly_indicators(mk.corrected_prices(tables(spark, base_dir).market_price))
 

@@ -10,6 +10,7 @@ CASES = [
     (mj.market_trends, mj.MARKET_TRENDS_SQL, ["index_code", "price_date"], False),
     (mj.feedstock_alerts, mj.FEEDSTOCK_ALERTS_SQL, ["index_code"], False),
     (mj.unified_price_series, mj.UNIFIED_PRICE_SERIES_SQL, ["record_id"], False),
+    (mj.select_series, mj.SELECT_SERIES_SQL, ["series_code", "price_date"], False),
     (mj.monthly_indicators, mj.MONTHLY_INDICATORS_SQL, ["month_date"], False),
     (mj.indicator_yoy, mj.INDICATOR_YOY_SQL, ["index_code", "price_date"], False),
     (mj.indicator_spreads, mj.INDICATOR_SPREADS_SQL, ["month_date"], False),
