@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewell.llm.arrow_text import (GOLDEN, LOWER, U64, blocks, counts_to_rows, mix, span_hashes,
@@ -272,13 +272,26 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         # Where all sets with a token are of one group there is nothing to find.
         main = (tokens.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("other"))
                 .where("main < other").drop("other"))
-        apart = tokens.join(main, "token").where("component <> main")
-        common = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / (100 + percent) - 1e-9)
-        across = (tokens.alias("x").join(apart.alias("y"), (F.col("x.token") == F.col("y.token"))
-                                         & (F.col("x.component") != F.col("y.component"))
-                                         & (F.col("x.rank") <= F.col("x.n") - common + 1)
-                                         & (F.col("y.rank") <= F.col("y.n") - common + 1))
-                  .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+        placed = stored(tokens.join(main, "token").withColumn("apart", F.col("component") != F.col("main")))
+
+        def least_common(total: Column) -> Column:
+            """Shingles that two sets of ``total`` shingles together must have in common."""
+            return F.ceil(percent * total / (100 + percent) - 1e-9)
+
+        # The smaller set of a pair has one in common with the other among even fewer of
+        # its rarest shingles. Those of a template that many texts share are not among them.
+        fewer = placed.where(F.col("rank") <= F.col("n") - least_common(2 * F.col("n")) + 1)
+        common = least_common(F.col("x.n") + F.col("y.n"))
+
+        def met(small: DataFrame, large: DataFrame) -> DataFrame:
+            return (small.alias("x").join(large.alias("y"), (F.col("x.token") == F.col("y.token"))
+                                          & (F.struct("x.n", "x.id") < F.struct("y.n", "y.id"))
+                                          & (F.col("x.component") != F.col("y.component"))
+                                          & (F.col("x.rank") <= F.col("x.n") - common + 1)
+                                          & (F.col("y.rank") <= F.col("y.n") - common + 1))
+                    .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")))
+
+        across = met(fewer.where("apart"), placed).union(met(fewer.where("NOT apart"), placed.where("apart"))).distinct()
         more = confirmed(similar_bits(across), rest)
         if not more.isEmpty():
             group = stored(components(links.union(more)))
