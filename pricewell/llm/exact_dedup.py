@@ -28,6 +28,8 @@ from pricewell.llm.stages import python_ready, stored
 # than 1 KiB, and none is longer than 32 KiB.
 MEAN_BITS, LEAST, MOST = 12, 1 << 10, 1 << 15
 STRETCH = 1 << 20
+# Tasks over which the copies of one text are spread.
+SHARES = 64
 
 
 def cuts(data: np.ndarray) -> list[int]:
@@ -93,11 +95,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
                  .agg(F.min("chunk").alias("a"), F.max("chunk").alias("b")).where("a <> b"))
         if width == 32 or clash.isEmpty():
             break
-    recipe = made.select("doc_id", "text_sha256", "row",
+    recipe = made.select("doc_id", "text_sha256", "row", F.pmod(F.xxhash64("row"), F.lit(SHARES)).alias("share"),
                          F.transform("chunks", lambda c: F.substring(c, 1, width)).alias("recipe"))
-    group = recipe.groupBy("recipe").agg(F.max(F.struct("doc_id", "row")).alias("keep"),
-                                         F.count("*").alias("group_size"))
-    return (recipe.join(group, "recipe")
+    # The copies of a text are spread over up to SHARES tasks, each of which gets the group's row.
+    group = (recipe.groupBy("recipe", "share").agg(F.max(F.struct("doc_id", "row")).alias("keep"), F.count("*").alias("copies"))
+             .groupBy("recipe").agg(F.max("keep").alias("keep"), F.sum("copies").alias("group_size"),
+                                    F.collect_list("share").alias("shares"))
+             .select("recipe", "keep", "group_size", F.explode("shares").alias("share")))
+    return (recipe.join(group, ["recipe", "share"])
             .select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
                     (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"))
 
