@@ -10,6 +10,8 @@ this is column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ START = ord("@") - FIRST
 # A string is random where that is e^12 times as likely as an identifier.
 LEAST_RATIO = 12.0
 
+# Matches of a text that are placed together.
+BLOCK = 256
+
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -74,6 +79,17 @@ def train_markov(samples: DataFrame) -> np.ndarray:
     return (chance[1] - chance[0]).ravel()
 
 
+def _with(value: Column, make: Callable[[Column], Column]) -> Column:
+    """``make(value)`` with the value computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), make), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items, so that work on a long one grows in proportion."""
+    firsts = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+    return F.transform(firsts, lambda first: F.slice(items, first, BLOCK))
+
+
 def _found(text: Column, pattern: str, group: int, is_secret) -> Column:
     """Spans of a pattern's matches whose ``group`` passes, in code points.
 
@@ -94,9 +110,25 @@ def _found(text: Column, pattern: str, group: int, is_secret) -> Column:
         return F.struct(end.alias("at"), F.when(m["ok"], F.array_append(
             acc["spans"], F.struct(start.alias("start"), end.alias("end")))).otherwise(acc["spans"]).alias("spans"))
 
+    def spans(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda acc, b: F.array_append(acc, F.element_at(acc, -1) + b["at"]))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda b, at: F.transform(
+            b["spans"], lambda s: F.struct((s["start"] + at).alias("start"), (s["end"] + at).alias("end")))))
+
+    # Places count from the start of their block, then from where the blocks before it end.
     none = F.array().cast(SPANS)
-    spans = F.aggregate(placed, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    found = _with(placed, lambda items: _with(F.transform(_blocks(items), lambda block: F.aggregate(
+        block, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)), spans))
+    return F.when(text.rlike(pattern), found).otherwise(none)
+
+
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that touch none of the others; each block is compared with those in its reach."""
+    blocks = _blocks(spans)
+    near = F.transform(blocks, lambda block: F.filter(others, lambda o: (
+        (o["start"] < F.element_at(block, -1)["end"]) & (F.element_at(block, 1)["start"] < o["end"]))))
+    return F.flatten(F.zip_with(blocks, near, lambda block, some: F.filter(
+        block, lambda s: ~F.exists(some, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))))
 
 
 def secret_spans(docs: DataFrame, model: np.ndarray, into: str = "secrets") -> DataFrame:
@@ -125,7 +157,7 @@ def secret_spans(docs: DataFrame, model: np.ndarray, into: str = "secrets") -> D
             .withColumn("_secrets_hex", _found(column, HEX, 0, any_length))
             .withColumn("_secrets_random", _found(column, IDENTIFIER, 0, random)))
     base = F.concat("_secrets_assign", "_secrets_access", "_secrets_hex")
-    apart = F.filter("_secrets_random", lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    apart = _with(base, lambda others: _apart(F.col("_secrets_random"), others))
 
     def of_kind(spans: Column, kind: int) -> Column:
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(kind).alias("kind"),
@@ -144,14 +176,23 @@ def span_text(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by ``mark``."""
-    def step(acc: Column, s: Column) -> Column:
-        new = s["start"] >= acc["at"]
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(new, F.concat(
-            acc["out"], F.array(F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))))
+    """The text with every span, or run of overlapping spans, replaced by ``mark``.
+
+    Spans come in order of their starts. The text is taken apart block by block,
+    so no span makes the whole text be read again.
+    """
+    def in_piece(acc: Column, s: Column, piece: Column, origin: Column) -> Column:
+        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(s["start"] >= acc["at"], F.concat(
+            acc["out"], F.array(F.substring(piece, acc["at"] - origin + 1, s["start"] - acc["at"]), F.lit(mark))))
             .otherwise(acc["out"]).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    whole = F.aggregate(spans, start, step, lambda acc: F.concat(
+    def block_step(acc: Column, block: Column) -> Column:
+        piece = F.substring(text, acc["at"] + 1, F.greatest(F.element_at(block, -1)["start"] - acc["at"], F.lit(0)))
+        return F.element_at(F.transform(F.array(piece), lambda p: F.aggregate(
+            block, F.struct(acc["at"].alias("at"), none.alias("out")), lambda a, s: in_piece(a, s, p, acc["at"]),
+            lambda a: F.struct(a["at"].alias("at"), F.array_append(acc["out"], F.array_join(a["out"], "")).alias("out")))), 1)
+
+    none = F.array().cast("array<string>")
+    whole = F.aggregate(_blocks(spans), F.struct(F.lit(0).alias("at"), none.alias("out")), block_step, lambda acc: F.concat(
         F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
