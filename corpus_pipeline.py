@@ -32,9 +32,14 @@ def drop_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies; rows without a doc_id stay."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies.
+
+    Documents are told apart by doc_id and text, so of different texts with the
+    same doc_id, or without one, only the near copies go.
+    """
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    dropped = near_duplicates(docs.select(key.alias("doc_id"), "text")).where("NOT kept").select(F.col("doc_id").alias("_key"))
+    return docs.join(dropped, key == F.col("_key"), "left_anti")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
