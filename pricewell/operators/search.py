@@ -118,9 +118,10 @@ def search(index: DataFrame, chunks: DataFrame, requests: DataFrame, k: int = 10
     scored = (reduce(DataFrame.union, hits).groupBy("request", "report_id").agg(F.sum("impact").alias("score"))
               .where("score > 0"))
     top = latest_per_key(scored, ["request"], [F.col("score").desc(), F.col("report_id").asc()], n=k, rank_col="rank")
-    return (top.join(chunks.select("report_id", "report_date", "chunk_text"), "report_id")
-            .select("request", F.col("rank").cast("int").alias("rank"), "report_id", "report_date", "score",
-                    snippet("chunk_text", 500).alias("snippet")))
+    # Texts take far more memory than their compressed files suggest, so they are never broadcast.
+    texts = chunks.select("report_id", "report_date", snippet("chunk_text", 500).alias("snippet")).hint("merge")
+    return (top.join(texts, "report_id")
+            .select("request", F.col("rank").cast("int").alias("rank"), "report_id", "report_date", "score", "snippet"))
 
 
 def any_of(requests: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Report listings, coverage and search against their SQL statements."""
 
+import itertools
+
 import pytest
 
 from pricewell.plans import report_jobs as rj
@@ -25,3 +27,17 @@ def test_matches_sql(spark, sf_mid, job, sql, keys, ordered):
 @pytest.mark.parametrize("job,sql,keys,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, job, sql, keys, ordered):
     check(job(spark, odd_dir), sql, odd_dir, keys=keys, ordered=ordered)
+
+
+@pytest.mark.parametrize("job", [rj.search_reports, rj.supply_briefing], ids=lambda job: job.__name__)
+def test_report_texts_are_not_broadcast(spark, sf_mid, job):
+    found = job(spark, sf_mid)
+    found.collect()
+    # The line break that joins the parts of a text stands in the plan as it is.
+    plan = found._jdf.queryExecution().executedPlan().toString().replace("(\n,", "(,").splitlines()
+    assert any("report_content" in line for line in plan)
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            below = itertools.takewhile(lambda x: len(x) - len(x.lstrip(" :+-*")) > depth, plan[i + 1:])
+            assert not any("report_content" in x for x in below)
