@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from pricewell.operators import search as se
 from pricewell.session import run_folder
+from pricewell.sources.tables import stream_path
 from pricewell.streaming import refresh as rf
 
 
 def ingest_market_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "market_index")
-    rf.ingest_market_feed(spark, base_dir, out, pattern="market_price.parquet",
+    rf.ingest_market_feed(spark, stream_path(base_dir, "market_price"), out, pattern="*",
                           reference_dir=base_dir)
     return rf.read_market_index(spark, out)
 

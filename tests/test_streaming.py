@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from pricewell.operators import market as mk
-from pricewell.plans import cost_jobs
+from pricewell.plans import cost_jobs, stream_jobs
 from pricewell.operators import search as se
 from pricewell.sources.tables import read_table
 from pricewell.streaming import refresh as rf
@@ -96,3 +96,22 @@ def test_search_index_runs_as_a_scheduled_query(spark, sf_mid, tmp_path):
         query.stop()
     assert rf.read_chunks(spark, str(out)).count() == pq.read_metadata(
         source / "market_report_a.parquet").num_rows
+
+
+def _in_parts(src: str, dest, tables: list[str]) -> str:
+    """A copy of the tables in which some are folders of two files."""
+    for name in os.listdir(src):
+        if name.removesuffix(".parquet") not in tables:
+            os.symlink(os.path.join(src, name), dest / name)
+            continue
+        rows = pq.read_table(os.path.join(src, name))
+        (dest / name).mkdir()
+        pq.write_table(rows.slice(0, 50), dest / name / "part-0.parquet")
+        pq.write_table(rows.slice(50), dest / name / "part-1.parquet")
+    return str(dest)
+
+
+def test_market_feed_reads_a_table_of_several_files(spark, sf_mid, tmp_path):
+    made = stream_jobs.ingest_market_feed(spark, _in_parts(sf_mid, tmp_path, ["market_price"]))
+    expected = stream_jobs.ingest_market_feed(spark, sf_mid)
+    assert_same(made.toPandas(), expected.toPandas(), keys=["index_code", "price_date"])
