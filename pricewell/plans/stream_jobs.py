@@ -25,14 +25,14 @@ def ingest_market_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def refresh_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "search_index")
-    rf.refresh_search_index(spark, base_dir, out, pattern="market_report.parquet")
+    rf.refresh_search_index(spark, stream_path(base_dir, "market_report"), out, pattern="*")
     return rf.read_chunks(spark, out)
 
 
 def search_indexed_reports(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Keyword search over the streamed index, using its stored postings."""
     out = run_folder(spark, "search_index")
-    rf.refresh_search_index(spark, base_dir, out, pattern="market_report.parquet")
+    rf.refresh_search_index(spark, stream_path(base_dir, "market_report"), out, pattern="*")
     chunks = rf.read_chunks(spark, out)
     index = se.search_index(chunks, rf.read_postings(spark, out))
     return (se.search(index, chunks, se.chemical_requests(chunks), k)

@@ -115,3 +115,9 @@ def test_market_feed_reads_a_table_of_several_files(spark, sf_mid, tmp_path):
     made = stream_jobs.ingest_market_feed(spark, _in_parts(sf_mid, tmp_path, ["market_price"]))
     expected = stream_jobs.ingest_market_feed(spark, sf_mid)
     assert_same(made.toPandas(), expected.toPandas(), keys=["index_code", "price_date"])
+
+
+def test_search_index_reads_a_table_of_several_files(spark, sf_mid, tmp_path):
+    made = stream_jobs.refresh_search_index(spark, _in_parts(sf_mid, tmp_path, ["market_report"]))
+    expected = stream_jobs.refresh_search_index(spark, sf_mid)
+    assert_same(made.toPandas(), expected.toPandas(), keys=["report_id"])
