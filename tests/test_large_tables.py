@@ -19,6 +19,13 @@ def test_rows_are_dealt_to_enough_tasks(spark, monkeypatch):
     assert dealt(spark.range(1_000), "id").rdd.getNumPartitions() == 101
 
 
+@pytest.mark.parametrize("job", [margin_jobs.margin_by_segment, margin_jobs.margin_summary, margin_jobs.daily_sales],
+                         ids=lambda job: job.__name__)
+def test_distinct_orders_are_counted_where_they_were_dealt(spark, sf_small, job):
+    plan = plan_of(job(spark, sf_small))
+    assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
+
+
 def test_training_rows_are_made_where_lines_were_dealt(spark, sf_small):
     plan = plan_of(model_jobs.training_plan(tables(spark, sf_small)))
     assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
