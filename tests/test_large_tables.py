@@ -14,6 +14,21 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as where every table is too large to broadcast by its size."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_run_costs_reach_the_lines_without_a_shuffle(spark, sf_small, no_small_tables):
+    t = tables(spark, sf_small)
+    costed = m.margin_lines(clean_lines(t), t.customer_master, t.product_master, t.production_run)
+    assert plan_of(costed).count("BroadcastHashJoin") == 1
+
+
 def test_rows_are_dealt_to_enough_tasks(spark, monkeypatch):
     monkeypatch.setattr("pricewell.operators.relational.ROWS_PER_TASK", 10)
     assert dealt(spark.range(1_000), "id").rdd.getNumPartitions() == 101
