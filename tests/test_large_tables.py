@@ -29,6 +29,11 @@ def test_run_costs_reach_the_lines_without_a_shuffle(spark, sf_small, no_small_t
     assert plan_of(costed).count("BroadcastHashJoin") == 1
 
 
+def test_margins_are_derived_from_the_stored_clean_lines(spark, sf_small):
+    t = tables(spark, sf_small)
+    assert set(clean_lines(t).inputFiles()) <= set(margins(t).inputFiles())
+
+
 def test_rows_are_dealt_to_enough_tasks(spark, monkeypatch):
     monkeypatch.setattr("pricewell.operators.relational.ROWS_PER_TASK", 10)
     assert dealt(spark.range(1_000), "id").rdd.getNumPartitions() == 101
