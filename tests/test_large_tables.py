@@ -66,3 +66,12 @@ def test_distinct_orders_are_counted_where_they_were_dealt(spark, sf_small, job)
 def test_training_rows_are_made_where_lines_were_dealt(spark, sf_small):
     plan = plan_of(model_jobs.training_plan(tables(spark, sf_small)))
     assert "REPARTITION_BY_NUM" in plan and "Expand" not in plan
+
+
+def test_training_rows_are_made_without_storing_order_lines(spark, sf_small, tmp_path):
+    spark.conf.set("spark.pricewell.cacheDir", str(tmp_path))
+    try:
+        model_jobs.training(tables(spark, sf_small))
+    finally:
+        spark.conf.unset("spark.pricewell.cacheDir")
+    assert [p.name.split("-")[0] for p in tmp_path.iterdir()] == ["training"]
